@@ -124,3 +124,31 @@ def keyed_payload_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     return nested_documents(load(spark, folder, "calendars"), load(spark, folder, "calendar_grades"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+
+CALENDAR_CLEANED_PAYLOAD_SQL = """
+WITH c AS (
+  SELECT NULLIF(trim(calendarCode, ' '), '') AS calendarCode, schoolId, schoolYear,
+         NULLIF(trim(calendarTypeDescriptor, ' '), '') AS calendarTypeDescriptor
+  FROM calendars
+  WHERE NULLIF(trim(calendarCode, ' '), '') IS NOT NULL AND NULLIF(trim(calendarTypeDescriptor, ' '), '') IS NOT NULL
+    AND schoolId IS NOT NULL AND schoolYear IS NOT NULL)
+SELECT json_object('calendarCode', c.calendarCode,
+                   'schoolReference', json_object('schoolId', c.schoolId)::VARCHAR,
+                   'schoolYearTypeReference', json_object('schoolYear', c.schoolYear)::VARCHAR,
+                   'calendarTypeDescriptor', c.calendarTypeDescriptor,
+                   'gradeLevels', g.gradeLevelDescriptor) AS PAYLOAD
+FROM c LEFT JOIN calendar_grades g ON c.calendarCode = g.calendarCode
+"""
+
+CALENDAR_KEYED_PAYLOAD_SQL = """
+SELECT json_object('schoolId', c.schoolId, 'calendarCode', c.calendarCode) AS PrimaryKey,
+       json_object('calendarCode', c.calendarCode,
+                   'schoolReference', json_object('schoolId', c.schoolId)::VARCHAR,
+                   'schoolYearTypeReference', json_object('schoolYear', c.schoolYear)::VARCHAR,
+                   'calendarTypeDescriptor', c.calendarTypeDescriptor,
+                   'gradeLevels', g.gradeLevelDescriptor) AS PAYLOAD
+FROM calendars c JOIN calendar_grades g ON c.Operation = g.Operation AND c.calendarCode = g.calendarCode
+"""

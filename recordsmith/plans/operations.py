@@ -161,3 +161,119 @@ def unnest_encoded_json_job(spark: SparkSession, folder: str) -> DataFrame:
 def prune_empty_json_job(spark: SparkSession, folder: str) -> DataFrame:
     unnested = unnest_encoded_json_job(spark, folder)
     return unnested.select("studentUniqueId", "Operation", prune_json_text("payload").alias("payload"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# Each statement states the result of the job of the same name over views named
+# after the tables; the test suite compares the Spark jobs with them.
+
+BLANK_TO_NULL_SQL = """
+SELECT NULLIF(trim(Operation, ' '), '') AS Operation,
+       NULLIF(trim(calendarCode, ' '), '') AS calendarCode,
+       schoolId, schoolYear,
+       NULLIF(trim(calendarTypeDescriptor, ' '), '') AS calendarTypeDescriptor
+FROM calendars
+"""
+
+TRIM_COLUMNS_SQL = """
+SELECT trim(Operation, ' ') AS Operation, trim(studentUniqueId, ' ') AS studentUniqueId,
+       trim(otherNameTypeDescriptor, ' ') AS otherNameTypeDescriptor, trim(firstName, ' ') AS firstName,
+       trim(generationCodeSuffix, ' ') AS generationCodeSuffix, trim(lastSurname, ' ') AS lastSurname,
+       trim(middleName, ' ') AS middleName, trim(personalTitlePrefix, ' ') AS personalTitlePrefix
+FROM student_other_names
+"""
+
+REQUIRE_FIELDS_SQL = """
+SELECT * FROM calendars
+WHERE schoolId IS NOT NULL AND schoolYear IS NOT NULL
+  AND length(trim(calendarCode, ' ')) > 0 AND length(trim(calendarTypeDescriptor, ' ')) > 0
+"""
+
+NULL_TO_EMPTY_SQL = """
+SELECT Operation, studentUniqueId,
+       COLUMNS(* EXCLUDE (Operation, studentUniqueId))
+FROM (SELECT Operation, studentUniqueId,
+             coalesce(COLUMNS(* EXCLUDE (Operation, studentUniqueId)), '')
+      FROM students)
+"""
+
+PROJECT_EXCEPT_SQL = "SELECT * EXCLUDE (Operation, webSite) FROM schools"
+
+NULL_PROFILE_SQL = """
+WITH c AS (SELECT count(*) - count(COLUMNS(*)) FROM students),
+     n AS (SELECT count(*) AS rows FROM students)
+SELECT u.name AS column_name, u.value AS null_count, n.rows
+FROM (UNPIVOT c ON COLUMNS(*) INTO NAME name VALUE value) u, n
+"""
+
+JOIN_INNER_SQL = """
+SELECT s.schoolId, s.Operation, s.* EXCLUDE (schoolId, Operation), a.* EXCLUDE (schoolId, Operation)
+FROM schools s JOIN school_addresses a ON s.schoolId = a.schoolId AND s.Operation = a.Operation
+"""
+
+JOIN_LEFT_SQL = """
+SELECT c.*, g.gradeLevelDescriptor
+FROM calendars c LEFT JOIN calendar_grades g ON c.Operation = g.Operation AND c.calendarCode = g.calendarCode
+"""
+
+JOIN_CHAIN_SQL = """
+SELECT l.studentUniqueId, l.schoolRef_schoolId, c.calendarCode, c.calendarTypeDescriptor, s.nameOfInstitution
+FROM ssa_links l
+LEFT JOIN calendars c ON l.calendarCode = c.calendarCode
+LEFT JOIN schools s ON c.schoolId = CAST(s.schoolId AS VARCHAR)
+"""
+
+MAP_TO_JSON_SQL = """
+SELECT *, json_object('schoolId', schoolId) AS schoolReference,
+       json_object('schoolYear', schoolYear) AS schoolYearTypeReference
+FROM calendars
+"""
+
+PRIMARY_KEY_JSON_SQL = """
+SELECT *, json_merge_patch('{}', json_object('Operation', Operation, 'calendarCode', calendarCode)) AS PrimaryKey
+FROM calendars
+"""
+
+REFERENCE_OBJECT_SQL = """
+SELECT * EXCLUDE (calendarCode, calendarReference_schoolYear, calendarReference_schoolId),
+       json_merge_patch('{}', json_object('calendarCode', calendarCode,
+                                          'schoolYear', calendarReference_schoolYear,
+                                          'schoolId', calendarReference_schoolId)) AS calendarReference
+FROM ssa_links
+"""
+
+PAYLOAD_JSON_SQL = """
+SELECT schoolId, Operation,
+       json_merge_patch('{}', to_json(COLUMNS_STRUCT)) AS payload
+FROM (SELECT schoolId, Operation,
+             struct_pack(nameOfInstitution, localEducationAgencyId, administrativeFundingControlDescriptor,
+                         schoolYearTypeReference_schoolYear, charterStatusDescriptor, operationalStatusDescriptor,
+                         schoolTypeDescriptor, tx_NumberOfBullyingIncidents,
+                         tx_NumberOfCyberbullyingIncidentsc) AS COLUMNS_STRUCT
+      FROM schools)
+"""
+
+WRAP_CHILD_ROW_SQL = """
+SELECT Operation, calendarCode,
+       [json_merge_patch('{}', json_object('gradeLevelDescriptor', gradeLevelDescriptor))] AS as_array,
+       json_merge_patch('{}', json_object('gradeLevelDescriptor', gradeLevelDescriptor)) AS as_text,
+       json_array(json_merge_patch('{}', json_object('gradeLevelDescriptor', gradeLevelDescriptor))) AS as_array_text
+FROM calendar_grades
+"""
+
+COLLECT_CHILDREN_SQL = """
+SELECT schoolId, Operation,
+       list({'addressTypeDescriptor': addressTypeDescriptor, 'streetNumberName': streetNumberName,
+             'city': city, 'postalCode': postalCode}
+            ORDER BY addressTypeDescriptor NULLS FIRST, streetNumberName NULLS FIRST,
+                     city NULLS FIRST, postalCode NULLS FIRST) AS addresses
+FROM school_addresses GROUP BY schoolId, Operation
+"""
+
+SQL_OVER_VIEWS_SQL = """
+SELECT NULLIF(trim(Operation, ' '), '') AS operation, NULLIF(trim(calendarCode, ' '), '') AS calendarCode,
+       schoolId, schoolYear, NULLIF(trim(calendarTypeDescriptor, ' '), '') AS calendarTypeDescriptor
+FROM calendars
+WHERE NULLIF(trim(calendarCode, ' '), '') IS NOT NULL AND NULLIF(trim(calendarTypeDescriptor, ' '), '') IS NOT NULL
+  AND schoolId IS NOT NULL AND schoolYear IS NOT NULL
+"""

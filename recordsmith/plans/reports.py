@@ -112,3 +112,65 @@ def payload_row_count_job(spark: SparkSession, folder: str) -> DataFrame:
     from recordsmith.plans.school import staged_payload_job
 
     return payload_row_count(staged_payload_job(spark, folder), load(spark, folder, "schools"), ["schoolId", "Operation"])
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+
+JOIN_ALL_OUTER_SQL = """
+SELECT coalesce(s.studentUniqueId, o.studentUniqueId, v.studentUniqueId) AS studentUniqueId,
+       coalesce(s.Operation, o.Operation, v.Operation) AS Operation,
+       s.birthCity, o.otherNameTypeDescriptor, v.visaDescriptor
+FROM students s
+FULL JOIN student_other_names o ON s.studentUniqueId = o.studentUniqueId AND s.Operation = o.Operation
+FULL JOIN student_visas v
+  ON coalesce(s.studentUniqueId, o.studentUniqueId) = v.studentUniqueId
+ AND coalesce(s.Operation, o.Operation) = v.Operation
+"""
+
+JOIN_ALL_INNER_SQL = """
+SELECT s.studentUniqueId, s.Operation, s.birthCity, o.otherNameTypeDescriptor, v.visaDescriptor
+FROM students s
+JOIN student_other_names o ON s.studentUniqueId = o.studentUniqueId AND s.Operation = o.Operation
+JOIN student_visas v ON s.studentUniqueId = v.studentUniqueId AND s.Operation = v.Operation
+"""
+
+ORPHAN_CHILDREN_REPORT_SQL = """
+SELECT 'school_addresses' AS child_table, 'schools' AS base_table, count(*) AS child_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM schools b WHERE b.schoolId = c.schoolId AND b.Operation = c.Operation)) AS orphan_rows,
+       count(DISTINCT (c.schoolId, c.Operation)) FILTER (WHERE NOT EXISTS (SELECT 1 FROM schools b WHERE b.schoolId = c.schoolId AND b.Operation = c.Operation)) AS orphan_keys
+FROM school_addresses c
+UNION ALL
+SELECT 'calendar_grades', 'calendars', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM calendars b WHERE b.calendarCode = c.calendarCode AND b.Operation = c.Operation)),
+       count(DISTINCT (c.calendarCode, c.Operation)) FILTER (WHERE NOT EXISTS (SELECT 1 FROM calendars b WHERE b.calendarCode = c.calendarCode AND b.Operation = c.Operation))
+FROM calendar_grades c
+UNION ALL
+SELECT 'student_other_names', 'students', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM students b WHERE b.studentUniqueId = c.studentUniqueId AND b.Operation = c.Operation)),
+       count(DISTINCT (c.studentUniqueId, c.Operation)) FILTER (WHERE NOT EXISTS (SELECT 1 FROM students b WHERE b.studentUniqueId = c.studentUniqueId AND b.Operation = c.Operation))
+FROM student_other_names c
+UNION ALL
+SELECT 'student_visas', 'students', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM students b WHERE b.studentUniqueId = c.studentUniqueId AND b.Operation = c.Operation)),
+       count(DISTINCT (c.studentUniqueId, c.Operation)) FILTER (WHERE NOT EXISTS (SELECT 1 FROM students b WHERE b.studentUniqueId = c.studentUniqueId AND b.Operation = c.Operation))
+FROM student_visas c
+UNION ALL
+SELECT 'ssa_grad_plans', 'ssa_links', count(*),
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM ssa_links b WHERE b.studentUniqueId = c.studentUniqueId AND b.Operation = c.Operation AND b.schoolRef_schoolId = c.schoolRef_schoolId)),
+       count(DISTINCT (c.studentUniqueId, c.Operation, c.schoolRef_schoolId)) FILTER (WHERE NOT EXISTS (SELECT 1 FROM ssa_links b WHERE b.studentUniqueId = c.studentUniqueId AND b.Operation = c.Operation AND b.schoolRef_schoolId = c.schoolRef_schoolId))
+FROM ssa_grad_plans c
+"""
+
+PAYLOAD_FANOUT_REPORT_SQL = """
+WITH j AS (""" + JOIN_ALL_OUTER_SQL + """),
+     r AS (SELECT studentUniqueId, Operation, count(*) AS rows FROM j GROUP BY ALL),
+     b AS (SELECT studentUniqueId, Operation, count(*) AS n FROM students GROUP BY ALL),
+     o AS (SELECT studentUniqueId, Operation, count(*) AS n FROM student_other_names GROUP BY ALL),
+     v AS (SELECT studentUniqueId, Operation, count(*) AS n FROM student_visas GROUP BY ALL)
+SELECT r.studentUniqueId, r.Operation, r.rows, coalesce(b.n, 0) AS base_rows,
+       coalesce(o.n, 0) AS other_name_rows, coalesce(v.n, 0) AS visa_rows
+FROM r
+LEFT JOIN b ON r.studentUniqueId IS NOT DISTINCT FROM b.studentUniqueId AND r.Operation IS NOT DISTINCT FROM b.Operation
+LEFT JOIN o ON r.studentUniqueId IS NOT DISTINCT FROM o.studentUniqueId AND r.Operation IS NOT DISTINCT FROM o.Operation
+LEFT JOIN v ON r.studentUniqueId IS NOT DISTINCT FROM v.studentUniqueId AND r.Operation IS NOT DISTINCT FROM v.Operation
+"""

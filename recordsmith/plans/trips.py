@@ -177,3 +177,42 @@ def trip_topic_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     quarantine.write.parquet(f"{root}/quarantine")
     trips.write.parquet(f"{root}/trips")
     return spark.read.parquet(f"{root}/trips")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+
+PARQUET_SCAN_SQL = "SELECT * FROM trips"
+
+FORMAT_TIMESTAMPS_SQL = """
+SELECT * REPLACE (strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,
+                  strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime)
+FROM trips
+"""
+
+DENSE_ROW_IDS_SQL = """
+SELECT row_number() OVER (ORDER BY
+         VendorID NULLS FIRST, lpep_pickup_datetime NULLS FIRST, lpep_dropoff_datetime NULLS FIRST,
+         store_and_fwd_flag NULLS FIRST, RatecodeID NULLS FIRST, PULocationID NULLS FIRST,
+         DOLocationID NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST,
+         fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST,
+         tolls_amount NULLS FIRST, ehail_fee NULLS FIRST, improvement_surcharge NULLS FIRST,
+         total_amount NULLS FIRST, payment_type NULLS FIRST, trip_type NULLS FIRST,
+         congestion_surcharge NULLS FIRST) - 1 AS id, *
+FROM trips
+"""
+
+FIRST_N_ROWS_SQL = "SELECT * FROM (" + DENSE_ROW_IDS_SQL + ") WHERE id < 1000"
+
+TOPIC_BATCH_SCAN_SQL = """
+SELECT "partition", "offset", decode(value) AS json FROM trip_topic WHERE topic = 'trips.green.v1'
+"""
+
+TRIP_TOPIC_DEDUP_SQL = """
+SELECT decode(key) AS key_text, "partition", "offset", "timestamp", decode(value) AS json
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS rn
+      FROM trip_topic WHERE topic = 'trips.green.v1' AND key IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT decode(key), "partition", "offset", "timestamp", decode(value)
+FROM trip_topic WHERE topic = 'trips.green.v1' AND key IS NULL
+"""

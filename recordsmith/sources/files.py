@@ -51,3 +51,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 def file_stem(path: str) -> str:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return name.rsplit(".", 1)[0] if "." in name else name
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """A streaming file source watches folders: a single file becomes its folder plus a name filter."""
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return folder, {"pathGlobFilter": name}
+    return path, {}

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsmith.sources.files import stream_location
+
 _POSITION_BITS = 33
 
 MESSAGE_SCHEMA = T.StructType(
@@ -74,10 +76,11 @@ class Topics:
         if self.format == "kafka":
             return (spark.readStream.format("kafka").options(**self.options).option("subscribe", topic)
                     .option("startingOffsets", "earliest").load())
-        reader = spark.readStream.format(self.format).schema(MESSAGE_SCHEMA)
+        location, options = stream_location(spark, self._table(topic))
+        reader = spark.readStream.format(self.format).schema(MESSAGE_SCHEMA).options(**options)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.load(self._table(topic)).where(F.col("topic") == F.lit(topic))
+        return reader.load(location).where(F.col("topic") == F.lit(topic))
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Write ``key, value`` rows to ``topic``; returns when the write has completed."""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from recordsmith.operators.ledger import new_only
 from recordsmith.plans import releases as P
 from recordsmith.session import scratch_path, table_path
-from recordsmith.sources.files import exists
+from recordsmith.sources.files import exists, stream_location
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -36,10 +36,11 @@ SENT_COLUMNS = ["schedule_text", "event_key", "page_id", "row_pos", "actual", "p
 
 
 def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(PAGE_SCHEMA)
+    location, options = stream_location(spark, path)
+    reader = spark.readStream.schema(PAGE_SCHEMA).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(location)
 
 
 def _earlier_ledger(spark: SparkSession, ledger_root: str, batch_id: int) -> DataFrame | None:
