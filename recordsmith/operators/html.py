@@ -130,6 +130,17 @@ class _TreeBuilder(HTMLParser):
             children.append(data)
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the Python parse every core: a page table read as fewer partitions than
+    the session's parallelism (a few large files or row groups) is redistributed
+    round-robin first; a table that already has enough partitions is left alone."""
+    spark = pages.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
 def parse_html(html: str) -> Node:
     """Parse a page leniently; unclosed and cut-off markup keeps what was read."""
     builder = _TreeBuilder()
@@ -217,9 +228,9 @@ def extract_release_rows(pages: DataFrame) -> DataFrame:
     schedule_text, country, importance, event_text, actual_text, previous_text,
     forecast_text.
     """
-    prepared = pages.where(F.col("html").isNotNull() & F.col("html").contains("eventRowId")).select(
+    prepared = spread(pages.where(F.col("html").isNotNull() & F.col("html").contains("eventRowId")).select(
         "page_id", F.unix_micros("fetched_ts").alias("fetched_us"), "html"
-    )
+    ))
     rows = prepared.mapInPandas(_release_batches, RELEASE_ROW_SCHEMA)
     return rows.select(
         "page_id",
@@ -276,7 +287,7 @@ def _quote_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_quote_blocks(pages: DataFrame) -> DataFrame:
     """page_id, position, author, raw_quote (as on the page) and tags of every quote block."""
-    prepared = pages.where(F.col("html").isNotNull() & F.col("html").contains("quote")).select("page_id", "html")
+    prepared = spread(pages.where(F.col("html").isNotNull() & F.col("html").contains("quote")).select("page_id", "html"))
     return prepared.mapInPandas(_quote_batches, QUOTE_SCHEMA)
 
 
@@ -327,5 +338,5 @@ def _link_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def extract_next_links(pages: DataFrame) -> DataFrame:
     """src_page_id, src_url, dst_url (absolute) and dst_host of each page's next link."""
-    prepared = pages.where(F.col("html").isNotNull() & F.col("html").contains("next")).select("page_id", "url", "html")
+    prepared = spread(pages.where(F.col("html").isNotNull() & F.col("html").contains("next")).select("page_id", "url", "html"))
     return prepared.mapInPandas(_link_batches, LINK_SCHEMA)

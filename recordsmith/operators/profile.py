@@ -52,37 +52,39 @@ def drop_null_columns(df: DataFrame, max_nulls: int = 0, keep: Iterable[str] = (
     return df.select(*names), names
 
 
-def text_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Null, ``NA``, blank and padded counts of every column of one table.
+def text_profile_rows(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per (input row, column): table_name, column_name, the value as text and
+    whether the column is text. Feeding several tables' rows into one aggregate
+    profiles them all with a single shuffle of pre-aggregated counts."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
+                 F.lit(isinstance(types[c], T.StringType)).alias("is_text"))
+        for c in df.columns
+    ])
+    return df.select(F.lit(table_name).alias("table_name"), F.inline(cells))
+
+
+def profile_cells(cells: DataFrame) -> DataFrame:
+    """Null, ``NA``, blank and padded counts per (table_name, column_name) of profile rows.
 
     ``blanks`` counts empty or all-U+0020 values; ``padded`` counts values that
     change when leading and trailing whitespace (tab and U+00A0 included) is
     removed. Non-text columns count only nulls.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    entries = []
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        is_text = isinstance(types[c], T.StringType)
-        aggs.append(F.count(F.when(col.isNull(), 1)).alias(f"__n{i}"))
-        if is_text:
-            aggs.append(F.count(F.when(col == F.lit("NA"), 1)).alias(f"__a{i}"))
-            aggs.append(F.count(F.when(F.btrim(col, F.lit(" ")) == F.lit(""), 1)).alias(f"__b{i}"))
-            aggs.append(F.count(F.when(F.btrim(col, F.lit(WHITESPACE)) != col, 1)).alias(f"__p{i}"))
-        zero = F.lit(0).cast("bigint")
-        entries.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"__n{i}").alias("nulls"),
-                (F.col(f"__a{i}") if is_text else zero).alias("na_text"),
-                (F.col(f"__b{i}") if is_text else zero).alias("blanks"),
-                (F.col(f"__p{i}") if is_text else zero).alias("padded"),
-            )
-        )
-    return df.agg(*aggs).select(
-        F.lit(table_name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(F.array(*entries))
-    ).select("table_name", "column_name", "rows", "nulls", "na_text", "blanks", "padded")
+    v, text = F.col("value"), F.col("is_text")
+    return cells.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(v.isNull(), 1)).alias("nulls"),
+        F.count(F.when(text & (v == F.lit("NA")), 1)).alias("na_text"),
+        F.count(F.when(text & (F.btrim(v, F.lit(" ")) == F.lit("")), 1)).alias("blanks"),
+        F.count(F.when(text & (F.btrim(v, F.lit(WHITESPACE)) != v), 1)).alias("padded"),
+    )
+
+
+def text_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Null, ``NA``, blank and padded counts of every column of one table."""
+    return profile_cells(text_profile_rows(df, table_name))
 
 
 def orphan_counts(child: DataFrame, base: DataFrame, keys: Sequence[str], child_name: str, base_name: str) -> DataFrame:

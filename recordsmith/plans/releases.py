@@ -27,7 +27,7 @@ from recordsmith.functions import releases as R
 from recordsmith.operators.html import extract_release_rows
 from recordsmith.operators.ledger import LedgerStore, merge_ledger, new_only
 from recordsmith.operators.rows import first_per_key
-from recordsmith.session import load, scratch_path
+from recordsmith.session import cut_lineage, load, scratch_path
 from recordsmith.sources.topics import Topics
 
 KEY = ["schedule_text", "event_key"]
@@ -145,7 +145,7 @@ def snapshot_pivot(spark: SparkSession, pages: DataFrame, **allow) -> DataFrame:
 def indicator_messages(spark: SparkSession, pages: DataFrame, **allow) -> tuple[DataFrame, DataFrame]:
     """(messages, ledger): one message per poll with only never-sent releases, and the sent keys."""
     table = release_table(pages)
-    sends = first_sends(poll_winners(candidates(table, **allow)))
+    sends = cut_lineage(first_sends(poll_winners(candidates(table, **allow))))
     snaps = with_snapshots(polls(pages), sends)
     messages = snaps.select("page_id", "fetched_ts", message_text(spark, F.col("fetched_ts"), F.col("snapshot")).alias("message"))
     ledger = sends.select(*KEY, F.col("fetched_ts").alias("first_sent_ts"))
@@ -225,13 +225,13 @@ def dedup_first_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_keys_only_job(spark: SparkSession, folder: str) -> DataFrame:
-    before, after = split_at(release_table(_pages(spark, folder)), LEDGER_CUTOFF)
+    before, after = split_at(cut_lineage(release_table(_pages(spark, folder))), LEDGER_CUTOFF)
     return new_only(after, before, KEY).select("page_id", "row_pos", *KEY, "actual")
 
 
 def ledger_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the pre-cutoff ledger, merge the later rows into it, and replace it; return the stored result."""
-    before, after = split_at(release_table(_pages(spark, folder)), LEDGER_CUTOFF)
+    before, after = split_at(cut_lineage(release_table(_pages(spark, folder))), LEDGER_CUTOFF)
     store = LedgerStore(spark, scratch_path(spark, "release-ledger"), LEDGER_SCHEMA)
     store.replace(merge_ledger(store.read(), before, KEY, "fetched_ts"))
     fresh = new_only(after, store.read(), KEY)

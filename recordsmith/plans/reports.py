@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.operators.joins import join_all
-from recordsmith.operators.profile import fanout, orphan_counts, text_profile
+from recordsmith.operators.profile import fanout, orphan_counts, profile_cells, text_profile_rows
 from recordsmith.session import load
 
 ENTITY_TABLES = [
@@ -32,8 +32,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def entity_null_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """table_name, column_name, rows, nulls, na_text, blanks, padded: one aggregate pass per table."""
-    return _union([text_profile(df, name) for name, df in tables.items()])
+    """table_name, column_name, rows, nulls, na_text, blanks, padded for every column of every table.
+
+    All tables feed one aggregate, which counts map-side before its single shuffle.
+    """
+    return profile_cells(_union([text_profile_rows(df, name) for name, df in tables.items()]))
 
 
 def orphan_children_report(tables: dict[str, DataFrame]) -> DataFrame:
