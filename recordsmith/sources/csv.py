@@ -45,9 +45,13 @@ def read_csv_dir(spark: SparkSession, folder: str, infer: bool = False,
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with header CSV; quotes inside values are escaped by doubling."""
+    """Overwrite ``path`` with header CSV; quotes inside values are escaped by doubling.
+
+    Spark's CSV writer trims values by default; that is switched off so padded
+    text round-trips unchanged.
+    """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-       .option("quoteAll", False).csv(path))
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def csv_directory_summary(spark: SparkSession, folder: str) -> DataFrame:
