@@ -129,12 +129,18 @@ def nested_documents(students: DataFrame, other_names: DataFrame, visas: DataFra
 
 
 def read_extracts(spark: SparkSession, folder: str, names=("students", "student_other_names", "student_visas"),
-                  null_value: str = "NA") -> dict[str, DataFrame]:
-    """Read ``NAME.csv`` extracts with their declared schemas; exact ``NA`` and empty cells are null."""
+                  null_value: str = "NA", empty_as_null: bool = False) -> dict[str, DataFrame]:
+    """Read ``NAME.csv`` extracts with their declared schemas, bound by header name.
+
+    Exact ``NA`` cells and empty unquoted cells read as null; quoted empty text
+    stays empty unless ``empty_as_null``.
+    """
     out = {}
     for name in names:
         df = read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", schema=SCHEMAS[name], null_value=null_value)
-        out[name] = df.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
+        if empty_as_null:
+            df = df.select([F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns])
+        out[name] = df
     return out
 
 
@@ -189,7 +195,7 @@ def full_payload_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
 
 def csv_ingest_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
     """Ingest the three extracts; return the clean students table as written."""
-    paths = csv_ingest(spark, read_extracts(spark, csv_folder), scratch_path(spark, "student-ingest"))
+    paths = csv_ingest(spark, read_extracts(spark, csv_folder, empty_as_null=True), scratch_path(spark, "student-ingest"))
     return spark.read.parquet(paths["students"])
 
 

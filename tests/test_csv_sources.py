@@ -23,8 +23,10 @@ def test_declared_schema_reads_na_and_empty_as_null_but_not_padded_na(spark):
     root = folder(spark)
     write_text(f"{root}/student_visas.csv",
                'Operation,studentUniqueId,visaDescriptor\n"I","1","NA"\n"I","2",""\n"I","3"," NA "\n"I","4",\n')
-    df = student.read_extracts(spark, root, names=("student_visas",))["student_visas"]
+    df = student.read_extracts(spark, root, names=("student_visas",), empty_as_null=True)["student_visas"]
     assert [r.visaDescriptor for r in df.orderBy("studentUniqueId").collect()] == [None, None, " NA ", None]
+    kept = student.read_extracts(spark, root, names=("student_visas",))["student_visas"]
+    assert [r.visaDescriptor for r in kept.orderBy("studentUniqueId").collect()] == [None, "", " NA ", None]
 
 
 def test_header_that_differs_from_the_schema_fails(spark):
