@@ -254,3 +254,25 @@ def indicator_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     topics.publish(feed.select(F.lit(None).cast("binary").alias("key"), F.col("message").cast("binary").alias("value")),
                    SNAPSHOT_TOPIC)
     return feed
+
+
+def revisions(table: DataFrame) -> DataFrame:
+    """Later fetches whose actual value differs from the value first published for the key.
+
+    The ledger suppresses these by design; this lists them for review. Each
+    released row is compared with its key's first release (the earliest fetch by
+    ``(fetched_ts, page_id)``, first ``row_pos`` within it), joined on the key.
+    """
+    released = table.where(F.col("actual").isNotNull() & F.col("schedule_text").isNotNull()
+                           & F.col("event_key").isNotNull())
+    firsts = first_per_key(released.select(*KEY, "fetched_ts", "page_id", "row_pos", "actual"), KEY,
+                           ["fetched_ts", "page_id", "row_pos"])
+    firsts = firsts.select(*KEY, F.col("page_id").alias("first_page_id"), F.col("fetched_ts").alias("first_fetched_ts"),
+                           F.col("actual").alias("first_actual"))
+    later = released.join(firsts, on=KEY, how="inner").where(F.col("actual") != F.col("first_actual"))
+    return later.select(*KEY, "first_page_id", "first_fetched_ts", "first_actual", "page_id", "fetched_ts", "row_pos",
+                        "actual", (F.col("actual") - F.col("first_actual")).alias("change"))
+
+
+def release_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions(release_table(_pages(spark, folder)))

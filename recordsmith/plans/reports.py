@@ -177,3 +177,52 @@ LEFT JOIN b ON r.studentUniqueId IS NOT DISTINCT FROM b.studentUniqueId AND r.Op
 LEFT JOIN o ON r.studentUniqueId IS NOT DISTINCT FROM o.studentUniqueId AND r.Operation IS NOT DISTINCT FROM o.Operation
 LEFT JOIN v ON r.studentUniqueId IS NOT DISTINCT FROM v.studentUniqueId AND r.Operation IS NOT DISTINCT FROM v.Operation
 """
+
+
+# Business key of each entity extract.
+ENTITY_KEYS = {
+    "calendars": ["calendarCode", "Operation"],
+    "calendar_grades": ["calendarCode", "Operation"],
+    "schools": ["schoolId", "Operation"],
+    "school_addresses": ["schoolId", "Operation"],
+    "students": ["studentUniqueId", "Operation"],
+    "student_other_names": ["studentUniqueId", "Operation"],
+    "student_visas": ["studentUniqueId", "Operation"],
+    "ssa_links": ["studentUniqueId", "Operation", "schoolRef_schoolId"],
+    "ssa_grad_plans": ["studentUniqueId", "Operation", "schoolRef_schoolId"],
+}
+
+
+def duplicate_counts(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
+    """rows, distinct_rows, repeated_rows, keys and keys_with_variants (keys holding more than one
+    distinct row) of one table; nulls count as values. Two aggregations, each partial map-side."""
+    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_key = distinct_rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("variants"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count(F.when(F.col("variants") > 1, 1)).alias("keys_with_variants"),
+    ).select(F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
+             (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "keys", "keys_with_variants")
+
+
+def entity_duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Repeated rows and multi-version keys of every entity extract."""
+    return _union([duplicate_counts(df, ENTITY_KEYS[name], name) for name, df in tables.items()])
+
+
+def entity_duplicate_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return entity_duplicate_report(_tables(spark, folder, ENTITY_TABLES))
+
+
+ENTITY_DUPLICATE_REPORT_SQL = "\n UNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {name})) AS keys,
+       (SELECT count(*) FROM (SELECT {', '.join(keys)} FROM (SELECT DISTINCT * FROM {name})
+                              GROUP BY ALL HAVING count(*) > 1)) AS keys_with_variants
+FROM {name}"""
+    for name, keys in ENTITY_KEYS.items()
+)

@@ -73,3 +73,9 @@ def test_stream_new_releases_emits_each_key_once(spark):
     rows = spark.read.parquet(handler.out_root).collect()
     assert [(r.schedule_text, r.event_key, r.page_id, r.actual) for r in rows] == [
         ("2024/07/01 08:30:00", "Core_CPI", 12, 0.3)]
+
+
+def test_revisions_list_changed_values_after_the_first_release(spark):
+    table = P.release_table(polls_df(spark, scenario()))
+    got = [(r.event_key, r.first_page_id, r.first_actual, r.page_id, r.actual) for r in P.revisions(table).collect()]
+    assert got == [("Core_CPI", 12, 0.3, 13, 0.4)]
