@@ -35,19 +35,35 @@ def _replace(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     return df.select([exprs[n].alias(n) if n in exprs else F.col(n) for n in df.columns])
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _replace_sql(df: DataFrame, cols: Iterable[str], template: str) -> DataFrame:
+    """Replace ``cols`` in place by ``template`` (SQL with ``{c}`` for the column), in one projection.
+
+    Building the projection as SQL text keeps planning cost flat for wide tables.
+    """
+    wanted = set(cols)
+    return df.selectExpr(*[
+        f"{template.format(c=_quote(n))} AS {_quote(n)}" if n in wanted else _quote(n) for n in df.columns
+    ])
+
+
 def blank_to_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Trim the named columns of spaces and make empty results null."""
-    return _replace(df, {c: blank_to_null_expr(c) for c in cols})
+    return _replace_sql(df, cols, "nullif(btrim({c}, ' '), '')")
 
 
 def trim_columns(df: DataFrame) -> DataFrame:
     """Trim U+0020 from both ends of every string column."""
-    return _replace(df, {c: trim_spaces(c) for c in string_columns(df)})
+    return _replace_sql(df, string_columns(df), "btrim({c}, ' ')")
 
 
 def na_to_null(df: DataFrame, na_text: str = "NA") -> DataFrame:
     """Turn the exact text ``na_text`` into null in every string column."""
-    return _replace(df, {c: F.nullif(F.col(c), F.lit(na_text)) for c in string_columns(df)})
+    literal = "'" + na_text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return _replace_sql(df, string_columns(df), "nullif({c}, " + literal.replace("{", "{{").replace("}", "}}") + ")")
 
 
 def clean_text(df: DataFrame) -> DataFrame:
@@ -56,8 +72,7 @@ def clean_text(df: DataFrame) -> DataFrame:
     The order matters: ``NA`` is tested before trimming, so `` NA `` becomes
     ``NA`` and stays as a value.
     """
-    exprs = {c: F.nullif(trim_spaces(F.nullif(F.col(c), F.lit("NA"))), F.lit("")) for c in string_columns(df)}
-    return _replace(df, exprs)
+    return _replace_sql(df, string_columns(df), "nullif(btrim(nullif({c}, 'NA'), ' '), '')")
 
 
 def require(df: DataFrame, non_null: Sequence[str] = (), non_blank: Sequence[str] = ()) -> DataFrame:

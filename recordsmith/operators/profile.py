@@ -17,26 +17,28 @@ from pyspark.sql import types as T
 WHITESPACE = " \t\r\n\u00a0"
 
 
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_counts_row(df: DataFrame) -> DataFrame:
     """One row with the null count of every column (empty text and NaN are not null)."""
-    return df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in df.columns])
+    return df.selectExpr(*[f"count_if({_sql_name(c)} IS NULL) AS {_sql_name(c)}" for c in df.columns])
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """column_name, null_count and rows (the table's row count), one row per column.
 
-    One aggregate pass; the wide result is unpivoted with ``stack``.
+    One aggregate pass; the wide result is unpivoted with ``inline``.
     """
-    counts = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"__n{i}") for i, c in enumerate(df.columns)],
-    )
-    stacked = counts.select(
-        F.col("__rows").alias("rows"),
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_count"))
-                           for i, c in enumerate(df.columns)])),
-    )
-    return stacked.select("column_name", "null_count", "rows")
+    counts = [f"count_if({_sql_name(c)} IS NULL) AS __n{i}" for i, c in enumerate(df.columns)]
+    entries = ", ".join(f"named_struct('column_name', {_sql_text(c)}, 'null_count', __n{i})"
+                        for i, c in enumerate(df.columns))
+    return df.selectExpr("count(1) AS __rows", *counts).selectExpr(f"inline(array({entries}))", "__rows AS rows")
 
 
 def columns_within(df: DataFrame, max_nulls: int = 0, keep: Iterable[str] = ()) -> list[str]:
@@ -55,14 +57,17 @@ def drop_null_columns(df: DataFrame, max_nulls: int = 0, keep: Iterable[str] = (
 def text_profile_rows(df: DataFrame, table_name: str) -> DataFrame:
     """One row per (input row, column): table_name, column_name, the value as text and
     whether the column is text. Feeding several tables' rows into one aggregate
-    profiles them all with a single shuffle of pre-aggregated counts."""
+    profiles them all with a single shuffle of pre-aggregated counts.
+
+    The unpivot is one SQL expression, however wide the table.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                 F.lit(isinstance(types[c], T.StringType)).alias("is_text"))
+    cells = ", ".join(
+        f"named_struct('column_name', {_sql_text(c)}, 'value', CAST({_sql_name(c)} AS STRING), "
+        f"'is_text', {'true' if isinstance(types[c], T.StringType) else 'false'})"
         for c in df.columns
-    ])
-    return df.select(F.lit(table_name).alias("table_name"), F.inline(cells))
+    )
+    return df.selectExpr(f"{_sql_text(table_name)} AS table_name", f"inline(array({cells}))")
 
 
 def profile_cells(cells: DataFrame) -> DataFrame:

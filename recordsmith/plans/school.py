@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.functions.json import non_key_columns, object_json, to_payload, with_reference, wrap_child_expr
-from recordsmith.functions.prune import document_json
+from recordsmith.functions.prune import with_document_json
 from recordsmith.operators.joins import join_all
 from recordsmith.operators.rows import collect_distinct_children
 from recordsmith.session import load
@@ -83,7 +83,7 @@ def nested_documents(schools: DataFrame, addresses: DataFrame) -> DataFrame:
         F.struct(F.col("schoolYearTypeReference_schoolYear").alias("schoolYear")).alias("schoolYearTypeReference"),
         F.col("addresses"),
     )
-    return joined.select(*KEYS, document_json(joined, document).alias("document"))
+    return with_document_json(joined, document, keep=KEYS)
 
 
 # ------------------------------------------------------------------ jobs over a folder of tables

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from recordsmith.functions.cleaning import clean_text, na_to_null, trim_columns
 from recordsmith.functions.json import non_key_columns, with_reference, wrap_child_expr
-from recordsmith.functions.prune import document_json
+from recordsmith.functions.prune import with_document_json
 from recordsmith.operators.joins import join_all
 from recordsmith.operators.profile import columns_within
 from recordsmith.operators.rows import collect_distinct_children
@@ -125,7 +125,7 @@ def nested_documents(students: DataFrame, other_names: DataFrame, visas: DataFra
         F.struct(*[F.col(c) for c in PERSON_REFERENCE]).alias("personReference"),
         *[F.col(n) for n in children],
     )
-    return joined.select(*KEYS, document_json(joined, document).alias("document"))
+    return with_document_json(joined, document, keep=KEYS)
 
 
 def read_extracts(spark: SparkSession, folder: str, names=("students", "student_other_names", "student_visas"),

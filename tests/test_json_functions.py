@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsmith.functions import json as J
-from recordsmith.functions.prune import document_json, prune_tree, unnest_tree
+from recordsmith.functions.prune import prune_tree, unnest_tree, with_document_json
 
 
 def test_reference_object_omits_nulls(spark):
@@ -61,13 +61,20 @@ def test_native_prune_matches_the_documented_example(spark):
     schema = "a struct<b: array<struct<x: int>>>, c string, d int, e boolean, f array<int>"
     df = spark.createDataFrame([({"b": [None, {"x": None}]}, "", 0, False, [])], schema)
     doc = F.struct(*[F.col(c) for c in df.columns])
-    assert json.loads(df.select(document_json(df, doc).alias("j")).first().j) == {"c": "", "d": 0, "e": False}
+    assert json.loads(with_document_json(df, doc, "j").first().j) == {"c": "", "d": 0, "e": False}
 
 
 def test_native_prune_keeps_the_root_as_empty_object(spark):
     df = spark.createDataFrame([(None, None)], "a string, b array<string>")
     doc = F.struct("a", "b")
-    assert df.select(document_json(df, doc).alias("j")).first().j == "{}"
+    assert with_document_json(df, doc, "j").first().j == "{}"
+
+
+def test_native_prune_handles_maps_and_nested_arrays(spark):
+    schema = "k string, m map<string, struct<a: int, b: array<string>>>, l array<array<string>>"
+    df = spark.createDataFrame([("x", {"p": {"a": None, "b": [None]}, "q": {"a": 1, "b": []}}, [[None], ["s"], []])], schema)
+    out = with_document_json(df, F.struct("m", "l"), "j", keep=["k"]).first()
+    assert out.k == "x" and json.loads(out.j) == {"m": {"q": {"a": 1}}, "l": [["s"]]}
 
 
 def test_unnest_and_prune_text_examples():
