@@ -86,7 +86,8 @@ def keyed_payload(calendars: DataFrame, grades: DataFrame) -> DataFrame:
 def cleaned_calendars(calendars: DataFrame) -> DataFrame:
     """Calendars with trimmed keys and descriptor, complete ones only, repeats removed."""
     cleaned = blank_to_null(calendars, CLEANED_TEXT_COLUMNS)
-    return require(cleaned, non_null=["calendarCode", "calendarTypeDescriptor", "schoolId", "schoolYear"]).dropDuplicates()
+    complete = require(cleaned, non_null=["calendarCode", "calendarTypeDescriptor", "schoolId", "schoolYear"])
+    return complete.repartition("calendarCode").dropDuplicates()
 
 
 def cleaned_grades(grades: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def directory_payload(tables: Mapping[str, DataFrame], base_name: str = "schools
 
 def nested_documents(schools: DataFrame, addresses: DataFrame) -> DataFrame:
     """``schoolId, Operation, document`` for every key in either table (orphans included)."""
-    base = schools.dropDuplicates()
+    base = schools.repartition(*KEYS).dropDuplicates()
     address_fields = non_key_columns(addresses, KEYS)
     per_key = collect_distinct_children(addresses, KEYS, "addresses", address_fields)
     joined = base.join(per_key, on=KEYS, how="full")

@@ -111,7 +111,7 @@ def full_payload(students: DataFrame, other_names: DataFrame, visas: DataFrame)
 
 def nested_documents(students: DataFrame, other_names: DataFrame, visas: DataFrame) -> DataFrame:
     """``studentUniqueId, Operation, document`` per distinct cleaned student row."""
-    base = clean_text(students).dropDuplicates()
+    base = clean_text(students).repartition(*KEYS).dropDuplicates()
     children = {}
     for name, child in (("otherNames", other_names), ("visas", visas)):
         cleaned = clean_text(child)
