@@ -131,13 +131,17 @@ class _TreeBuilder(HTMLParser):
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Give the Python parse every core: a page table read as fewer partitions than
-    the session's parallelism (a few large files or row groups) is redistributed
-    round-robin first; a table that already has enough partitions is left alone."""
-    spark = pages.sparkSession
-    target = spark.sparkContext.defaultParallelism
+    """Give the Python parse every core.
+
+    A page table read as fewer partitions than the session's parallelism (a few
+    large files or row groups) is hash-partitioned on ``page_id`` first; page ids
+    are unique, so the pages spread evenly, and hashing (unlike round-robin) needs
+    no sort of the raw HTML to stay deterministic when a task is retried. A table
+    that already has enough partitions is left alone.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target)
+        return pages.repartition(target, "page_id")
     return pages
 
 
