@@ -4,7 +4,7 @@ import datetime as dt
 
 from recordsmith.operators import html as H
 
-NBSP = " "
+NBSP = "\u00a0"
 
 ROW = (
     "<tr id='eventRowId_{n}' data-event-datetime='{ts}'>"
