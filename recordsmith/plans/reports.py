@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.operators.joins import join_all
 from recordsmith.operators.profile import fanout, orphan_counts, profile_cells, text_profile_rows
+from recordsmith.plans.school import SCHOOL_STAGED_PAYLOAD_SQL, staged_payload_job
 from recordsmith.session import load
 
 ENTITY_TABLES = [
@@ -112,8 +113,6 @@ def join_all_inner_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_row_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    from recordsmith.plans.school import staged_payload_job
-
     return payload_row_count(staged_payload_job(spark, folder), load(spark, folder, "schools"), ["schoolId", "Operation"])
 
 
@@ -226,3 +225,10 @@ ENTITY_DUPLICATE_REPORT_SQL = "\n UNION ALL\n".join(
 FROM {name}"""
     for name, keys in ENTITY_KEYS.items()
 )
+
+
+PAYLOAD_ROW_COUNT_SQL = (
+    "WITH p AS (" + SCHOOL_STAGED_PAYLOAD_SQL + ")\n"
+    "SELECT count(*) AS payload_rows, (SELECT count(*) FROM schools) AS base_rows,\n"
+    "       (SELECT count(*) FROM (SELECT DISTINCT schoolId, Operation FROM p)) AS distinct_keys\nFROM p"
+)

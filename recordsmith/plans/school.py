@@ -99,3 +99,66 @@ def directory_payload_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     return nested_documents(load(spark, folder, "schools"), load(spark, folder, "school_addresses"))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB dialect)
+# json_merge_patch('{}', ...) drops null members, as Spark's to_json does for struct fields.
+
+SCHOOL_STAGED_PAYLOAD_SQL = """
+WITH b AS (
+  SELECT * EXCLUDE (localEducationAgencyId, schoolYearTypeReference_schoolYear),
+         json_merge_patch('{}', json_object('localEducationAgencyId', localEducationAgencyId))::VARCHAR
+           AS localEducationAgencyReference,
+         json_merge_patch('{}', json_object('schoolYear', schoolYearTypeReference_schoolYear))::VARCHAR
+           AS schoolYearTypeReference
+  FROM schools),
+a AS (
+  SELECT schoolId, Operation,
+         [json_merge_patch('{}', json_object(
+            'addressTypeDescriptor', addressTypeDescriptor, 'streetNumberName', streetNumberName, 'city', city,
+            'stateAbbreviationDescriptor', stateAbbreviationDescriptor, 'postalCode', postalCode,
+            'nameOfCounty', nameOfCounty))::VARCHAR] AS addresses
+  FROM school_addresses)
+SELECT coalesce(b.schoolId, a.schoolId) AS schoolId, coalesce(b.Operation, a.Operation) AS Operation,
+       json_merge_patch('{}', json_object(
+         'nameOfInstitution', b.nameOfInstitution, 'shortNameOfInstitution', b.shortNameOfInstitution,
+         'administrativeFundingControlDescriptor', b.administrativeFundingControlDescriptor,
+         'charterStatusDescriptor', b.charterStatusDescriptor,
+         'operationalStatusDescriptor', b.operationalStatusDescriptor, 'schoolTypeDescriptor', b.schoolTypeDescriptor,
+         'webSite', b.webSite, 'tx_NumberOfBullyingIncidents', b.tx_NumberOfBullyingIncidents,
+         'tx_NumberOfCyberbullyingIncidentsc', b.tx_NumberOfCyberbullyingIncidentsc,
+         'localEducationAgencyReference', b.localEducationAgencyReference,
+         'schoolYearTypeReference', b.schoolYearTypeReference, 'addresses', a.addresses)) AS payload
+FROM b FULL JOIN a ON b.schoolId = a.schoolId AND b.Operation = a.Operation
+"""
+
+SCHOOL_DIRECTORY_PAYLOAD_SQL = """
+WITH b AS (
+  SELECT *, json_merge_patch('{}', json_object('localEducationAgencyId', localEducationAgencyId))::VARCHAR
+              AS localEducationAgencyReference
+  FROM schools),
+a AS (
+  SELECT *,
+         [json_merge_patch('{}', json_object(
+            'addressTypeDescriptor', addressTypeDescriptor, 'streetNumberName', streetNumberName, 'city', city,
+            'stateAbbreviationDescriptor', stateAbbreviationDescriptor, 'postalCode', postalCode,
+            'nameOfCounty', nameOfCounty))::VARCHAR] AS addresses
+  FROM school_addresses)
+SELECT coalesce(b.schoolId, a.schoolId) AS schoolId,
+       json_merge_patch('{}', json_object('schoolId', coalesce(b.schoolId, a.schoolId),
+                                          'Operation', coalesce(b.Operation, a.Operation))) AS primaryKey,
+       json_merge_patch('{}', json_object(
+         'nameOfInstitution', b.nameOfInstitution, 'shortNameOfInstitution', b.shortNameOfInstitution,
+         'localEducationAgencyId', b.localEducationAgencyId,
+         'administrativeFundingControlDescriptor', b.administrativeFundingControlDescriptor,
+         'schoolYearTypeReference_schoolYear', b.schoolYearTypeReference_schoolYear,
+         'charterStatusDescriptor', b.charterStatusDescriptor,
+         'operationalStatusDescriptor', b.operationalStatusDescriptor, 'schoolTypeDescriptor', b.schoolTypeDescriptor,
+         'webSite', b.webSite, 'tx_NumberOfBullyingIncidents', b.tx_NumberOfBullyingIncidents,
+         'tx_NumberOfCyberbullyingIncidentsc', b.tx_NumberOfCyberbullyingIncidentsc,
+         'localEducationAgencyReference', b.localEducationAgencyReference,
+         'addressTypeDescriptor', a.addressTypeDescriptor, 'streetNumberName', a.streetNumberName, 'city', a.city,
+         'stateAbbreviationDescriptor', a.stateAbbreviationDescriptor, 'postalCode', a.postalCode,
+         'nameOfCounty', a.nameOfCounty, 'addresses', a.addresses)) AS payload
+FROM b FULL JOIN a ON b.schoolId = a.schoolId AND b.Operation = a.Operation
+"""
