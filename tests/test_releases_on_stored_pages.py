@@ -2,6 +2,7 @@
 polls in order (a set of sent keys standing in for the ledger)."""
 
 import datetime as dt
+from collections import Counter
 import json
 import os
 import re
@@ -133,3 +134,30 @@ def test_dedup_first_matches_a_sort(spark, data_dir, scale):
             want.setdefault((r["schedule_text"], r["key"]), (r["page_id"], r["row_pos"], r["actual"]))
     got = {(r.schedule_text, r.event_key): (r.page_id, r.row_pos, r.actual) for r in P.dedup_first_job(spark, folder).collect()}
     assert got == want
+
+
+CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_new_keys_and_ledger_merge_match_a_split_at_the_cutoff(spark, data_dir, scale):
+    folder = folder_for(data_dir, scale)
+    rows, _ = load_rows(folder)
+    released = [r for r in rows if r["actual"] is not None]
+    ledger = {}
+    for r in released:
+        if r["fetched"] < CUTOFF:
+            key = (r["schedule_text"], r["key"])
+            ledger[key] = min(ledger.get(key, r["fetched"]), r["fetched"])
+    fresh = [r for r in released if r["fetched"] >= CUTOFF
+             and (None in (r["schedule_text"], r["key"]) or (r["schedule_text"], r["key"]) not in ledger)]
+    got = Counter((r.page_id, r.row_pos) for r in P.new_keys_only_job(spark, folder).collect())
+    assert got == Counter((r["page_id"], r["row_pos"]) for r in fresh)
+    merged = dict(ledger)
+    for r in fresh:
+        key = (r["schedule_text"], r["key"])
+        if key not in ledger:
+            merged[key] = min(merged.get(key, r["fetched"]), r["fetched"])
+    got_ledger = {(r.schedule_text, r.event_key): r.first_sent_ts.replace(tzinfo=dt.timezone.utc)
+                  for r in P.ledger_merge_job(spark, folder).collect()}
+    assert got_ledger == merged
