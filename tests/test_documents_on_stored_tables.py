@@ -153,3 +153,42 @@ def test_ssa_documents(spark, data_dir, scale):
     got = Counter(((r.studentUniqueId, r.Operation, r.schoolRef_schoolId), canon(json.loads(r.document)))
                   for r in ssa.nested_documents_job(spark, folder).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_student_full_payload(spark, data_dir, scale):
+    from recordsmith.session import load
+
+    folder = folder_for(data_dir, scale)
+    keys = ("studentUniqueId", "Operation")
+
+    def prep(r):
+        return {k: trim(None if v == "NA" else v) for k, v in r.items()}
+
+    base = [prep(r) for r in rows(folder, "students")]
+    packed = {}
+    for name, table in (("otherNames", "student_other_names"), ("visas", "student_visas")):
+        child = [prep(r) for r in rows(folder, table)]
+        cols = [c for c in (child[0] if child else {}) if c not in keys and all(r[c] is not None for r in child)]
+        if cols:
+            packed[name] = [((r["studentUniqueId"], r["Operation"]),
+                             [json.dumps({c: r[c] for c in cols}, separators=(",", ":"))]) for r in child]
+    excluded = {"Operation", "visaDescriptor", "firstName", "generationCodeSuffix", "lastSurname",
+                "personalTitlePrefix", "middleName", "otherNameTypeDescriptor"}
+    want = Counter()
+    for b in base:
+        key = (b["studentUniqueId"], b["Operation"])
+        doc = {k: v for k, v in b.items() if k not in excluded and k not in ("personId", "sourceSystemDescriptor")}
+        doc["personReference"] = json.dumps({k: b[k] for k in ("personId", "sourceSystemDescriptor") if b[k] is not None})
+        combos = [doc]
+        for name, items in packed.items():
+            combos = [dict(d, **{name: arr}) for d in combos for k2, arr in items if k2 == key]
+        for d in combos:
+            want[(key, canon(prune_tree({k: (json.loads(v) if k == "personReference" else v) for k, v in d.items()})))] += 1
+    tables = {n: load(spark, folder, n) for n in ("students", "student_other_names", "student_visas")}
+    got = Counter()
+    for r in student.full_payload(tables["students"], tables["student_other_names"], tables["student_visas"]).collect():
+        doc = json.loads(r.payload)
+        doc["personReference"] = json.loads(doc["personReference"])
+        got[((r.studentUniqueId, r.Operation), canon(prune_tree(doc)))] += 1
+    assert got == want
