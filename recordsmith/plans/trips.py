@@ -171,11 +171,17 @@ def trip_topic_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_topic_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write typed trips and the quarantine table; return the typed trips as stored."""
-    trips, quarantine = ingest(_topic(folder).read(spark, TRIP_TOPIC))
+    """Write typed trips and the quarantine table; return the typed trips as stored.
+
+    Both outputs come from one de-duplicated, classified pass over the topic,
+    kept for the two writes instead of being recomputed for each.
+    """
+    marked = classify(dedup_messages(_topic(folder).read(spark, TRIP_TOPIC))).persist()
     root = scratch_path(spark, "trip-ingest")
-    quarantine.write.parquet(f"{root}/quarantine")
-    trips.write.parquet(f"{root}/trips")
+    marked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value").write.parquet(
+        f"{root}/quarantine")
+    typed_trips(decode_trip_messages(marked.where(F.col("reason").isNull()), keep=[])).write.parquet(f"{root}/trips")
+    marked.unpersist()
     return spark.read.parquet(f"{root}/trips")
 
 

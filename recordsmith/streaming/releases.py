@@ -86,12 +86,13 @@ class SnapshotBatches:
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         spark = pages.sparkSession
         pages = pages.persist()
-        fresh = _fresh_sends(spark, pages, self.ledger_root, batch_id)
+        fresh = _fresh_sends(spark, pages, self.ledger_root, batch_id).persist()
         snaps = P.with_snapshots(P.polls(pages), fresh)
         messages = snaps.select("page_id", "fetched_ts",
                                 P.message_text(spark, F.col("fetched_ts"), F.col("snapshot")).alias("message"))
         _write_partition(messages, self.out_root, batch_id)
         _write_partition(fresh.select(*P.KEY, F.col("fetched_ts").alias("first_sent_ts")), self.ledger_root, batch_id)
+        fresh.unpersist()
         pages.unpersist()
 
 
