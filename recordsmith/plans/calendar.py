@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from recordsmith.functions.cleaning import blank_to_null, require
 from recordsmith.functions.json import map_json
-from recordsmith.functions.prune import with_document_json
-from recordsmith.operators.rows import collect_distinct_children
+from recordsmith.operators.entity import Child, EntitySpec, Reference
+from recordsmith.operators.entity import nested_documents as entity_documents
 from recordsmith.session import load, scratch_path
 from recordsmith.sources.csv import read_csv, write_csv
 from recordsmith.sources.sql import run_sql
@@ -83,11 +83,21 @@ def keyed_payload(calendars: DataFrame, grades: DataFrame) -> DataFrame:
     )
 
 
+# The nested calendar document: code, two references and the array of grade levels.
+CALENDAR_DOCUMENT = EntitySpec(
+    keys=["Operation", "calendarCode"],
+    join_keys=["calendarCode"],
+    omit=["Operation"],
+    references=[Reference("schoolReference", {"schoolId": "schoolId"}),
+                Reference("schoolYearTypeReference", {"schoolYear": "schoolYear"})],
+    children=[Child("calendar_grades", "gradeLevels", {"gradeLevelDescriptor": "gradeLevelDescriptor"})],
+)
+
+
 def cleaned_calendars(calendars: DataFrame) -> DataFrame:
-    """Calendars with trimmed keys and descriptor, complete ones only, repeats removed."""
+    """Calendars with trimmed keys and descriptor, complete ones only."""
     cleaned = blank_to_null(calendars, CLEANED_TEXT_COLUMNS)
-    complete = require(cleaned, non_null=["calendarCode", "calendarTypeDescriptor", "schoolId", "schoolYear"])
-    return complete.repartition("calendarCode").dropDuplicates()
+    return require(cleaned, non_null=["calendarCode", "calendarTypeDescriptor", "schoolId", "schoolYear"])
 
 
 def cleaned_grades(grades: DataFrame) -> DataFrame:
@@ -96,18 +106,8 @@ def cleaned_grades(grades: DataFrame) -> DataFrame:
 
 
 def nested_documents(calendars: DataFrame, grades: DataFrame) -> DataFrame:
-    """``Operation, calendarCode, document`` with grade levels as a real array."""
-    base = cleaned_calendars(calendars)
-    levels = collect_distinct_children(cleaned_grades(grades), ["calendarCode"], "gradeLevels", ["gradeLevelDescriptor"])
-    joined = base.join(levels, on="calendarCode", how="left")
-    document = F.struct(
-        F.col("calendarCode"),
-        F.struct(F.col("schoolId")).alias("schoolReference"),
-        F.struct(F.col("schoolYear")).alias("schoolYearTypeReference"),
-        F.col("calendarTypeDescriptor"),
-        F.col("gradeLevels"),
-    )
-    return with_document_json(joined, document, keep=["Operation", "calendarCode"])
+    """``Operation, calendarCode, document`` per distinct cleaned calendar, grade levels as a real array."""
+    return entity_documents(CALENDAR_DOCUMENT, cleaned_calendars(calendars), {"calendar_grades": cleaned_grades(grades)})
 
 
 # ------------------------------------------------------------------ jobs over a folder of tables

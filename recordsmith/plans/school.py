@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.functions.json import non_key_columns, object_json, to_payload, with_reference, wrap_child_expr
-from recordsmith.functions.prune import with_document_json
 from recordsmith.operators.joins import join_all
-from recordsmith.operators.rows import collect_distinct_children
+from recordsmith.operators.entity import Child, EntitySpec, Reference
+from recordsmith.operators.entity import nested_documents as entity_documents
 from recordsmith.session import load
 from recordsmith.sources.tables import read_table_dir
 
@@ -69,21 +69,19 @@ def directory_payload(tables: Mapping[str, DataFrame], base_name: str = "schools
     )
 
 
+# The nested school document: school columns, two references and every address.
+SCHOOL_DOCUMENT = EntitySpec(
+    keys=KEYS,
+    references=[Reference("localEducationAgencyReference", AGENCY_REFERENCE),
+                Reference("schoolYearTypeReference", SCHOOL_YEAR_REFERENCE)],
+    children=[Child("school_addresses", "addresses")],
+    orphans=True,
+)
+
+
 def nested_documents(schools: DataFrame, addresses: DataFrame) -> DataFrame:
     """``schoolId, Operation, document`` for every key in either table (orphans included)."""
-    base = schools.repartition(*KEYS).dropDuplicates()
-    address_fields = non_key_columns(addresses, KEYS)
-    per_key = collect_distinct_children(addresses, KEYS, "addresses", address_fields)
-    joined = base.join(per_key, on=KEYS, how="full")
-    plain = [c for c in non_key_columns(schools, KEYS)
-             if c not in AGENCY_REFERENCE and c not in SCHOOL_YEAR_REFERENCE]
-    document = F.struct(
-        *[F.col(c) for c in plain],
-        F.struct(F.col("localEducationAgencyId")).alias("localEducationAgencyReference"),
-        F.struct(F.col("schoolYearTypeReference_schoolYear").alias("schoolYear")).alias("schoolYearTypeReference"),
-        F.col("addresses"),
-    )
-    return with_document_json(joined, document, keep=KEYS)
+    return entity_documents(SCHOOL_DOCUMENT, schools, {"school_addresses": addresses})
 
 
 # ------------------------------------------------------------------ jobs over a folder of tables

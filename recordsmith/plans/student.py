@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 
 from recordsmith.functions.cleaning import clean_text, na_to_null, trim_columns
 from recordsmith.functions.json import non_key_columns, with_reference, wrap_child_expr
-from recordsmith.functions.prune import with_document_json
 from recordsmith.operators.joins import join_all
 from recordsmith.operators.profile import columns_within
-from recordsmith.operators.rows import collect_distinct_children
+from recordsmith.operators.entity import Child, EntitySpec, Reference
+from recordsmith.operators.entity import nested_documents as entity_documents
 from recordsmith.session import load, scratch_path
 from recordsmith.sources.csv import read_csv
 
@@ -109,23 +109,18 @@ def full_payload(students: DataFrame, other_names: DataFrame, visas: DataFrame)
     )
 
 
+# The nested student document: base columns, the person reference and both child arrays.
+STUDENT_DOCUMENT = EntitySpec(
+    keys=KEYS,
+    references=[Reference("personReference", {c: c for c in PERSON_REFERENCE})],
+    children=[Child("student_other_names", "otherNames"), Child("student_visas", "visas")],
+)
+
+
 def nested_documents(students: DataFrame, other_names: DataFrame, visas: DataFrame) -> DataFrame:
-    """``studentUniqueId, Operation, document`` per distinct cleaned student row."""
-    base = clean_text(students).repartition(*KEYS).dropDuplicates()
-    children = {}
-    for name, child in (("otherNames", other_names), ("visas", visas)):
-        cleaned = clean_text(child)
-        children[name] = collect_distinct_children(cleaned, KEYS, name, non_key_columns(cleaned, KEYS))
-    joined = base
-    for child in children.values():
-        joined = joined.join(child, on=KEYS, how="left")
-    plain = [c for c in students.columns if c not in KEYS and c not in PERSON_REFERENCE]
-    document = F.struct(
-        *[F.col(c) for c in plain],
-        F.struct(*[F.col(c) for c in PERSON_REFERENCE]).alias("personReference"),
-        *[F.col(n) for n in children],
-    )
-    return with_document_json(joined, document, keep=KEYS)
+    """``studentUniqueId, Operation, document`` per distinct cleaned student row; students without children kept."""
+    return entity_documents(STUDENT_DOCUMENT, clean_text(students),
+                            {"student_other_names": clean_text(other_names), "student_visas": clean_text(visas)})
 
 
 def read_extracts(spark: SparkSession, folder: str, names=("students", "student_other_names", "student_visas"),

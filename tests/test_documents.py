@@ -110,3 +110,20 @@ def test_ssa_literal_and_nested(spark):
                        "alternativeGraduationPlans": [{"educationOrganizationId": 100,
                                                        "graduationPlanTypeDescriptor": "Plan",
                                                        "graduationSchoolYear": 2027}]}]
+
+
+def test_entity_spec_renders_any_base_and_children(spark):
+    from recordsmith.operators.entity import Child, EntitySpec, Reference, nested_documents
+
+    # a made-up entity: orders with a customer reference, line items and notes
+    spec = EntitySpec(keys=["order_id"], references=[Reference("customer", {"cust": "id"})],
+                      children=[Child("lines", "lines", {"part": "partId", "qty": "quantity"}), Child("notes", "notes")],
+                      orphans=True)
+    orders = spark.createDataFrame([(1, 7, "open"), (1, 7, "open"), (2, None, None)], "order_id int, cust int, status string")
+    lines = spark.createDataFrame([(1, 10, 2), (1, 10, 2), (1, 11, None), (3, 12, 1)], "order_id int, part int, qty int")
+    notes = spark.createDataFrame([(2, None)], "order_id int, note string")
+    docs = {r.order_id: json.loads(r.document) for r in nested_documents(spec, orders, {"lines": lines, "notes": notes}).collect()}
+    assert docs[1]["customer"] == {"id": 7} and docs[1]["status"] == "open"
+    assert sorted(docs[1]["lines"], key=lambda x: x["partId"]) == [{"partId": 10, "quantity": 2}, {"partId": 11}]
+    assert docs[2] == {}
+    assert docs[3] == {"lines": [{"partId": 12, "quantity": 1}]}
