@@ -28,12 +28,17 @@ def with_row_ids(df: DataFrame, order_by: Sequence[Column], id_col: str = "id")
 
     The range-partitioned sort is checkpointed first, because its partition
     boundaries come from sampling and must not change between the counting pass
-    and the numbering pass. Per-partition row counts (one row per partition,
-    however large the table) give each partition its starting offset, which is
-    broadcast and added to the row's position inside its partition.
+    and the numbering pass. The input's row id is the last sort key, so a large
+    group of identical rows is spread over several ranges instead of one task.
+    Per-partition row counts (one row per partition, however large the table)
+    give each partition its starting offset, which is broadcast and added to the
+    row's position inside its partition.
     """
     spark = df.sparkSession
-    ordered = cut_lineage(df.orderBy(*order_by))
+    # Rows equal in every sort column are interchangeable; the scan's row id breaks
+    # their ties so that range boundaries can split even a huge group of copies.
+    tie = F.monotonically_increasing_id().alias("__tie")
+    ordered = cut_lineage(df.select("*", tie).orderBy(*order_by, F.col("__tie")))
     pid = F.spark_partition_id()
     position = F.monotonically_increasing_id() - pid.cast("long") * F.lit(1 << _POSITION_BITS)
     tagged = ordered.select(pid.alias("__pid"), position.alias("__pos"), *[F.col(c) for c in ordered.columns])

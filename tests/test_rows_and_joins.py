@@ -70,3 +70,17 @@ def test_join_chain_joins_the_third_table_to_the_second(spark):
                              JoinStep(schools, F.col("c.school") == F.col("s.id").cast("string"))])
     got = sorted((r.student, r.name) for r in out.select("l.student", "s.name").collect())
     assert got == [("s1", "Ten"), ("s2", None)]
+
+
+def test_row_ids_spread_a_large_group_of_identical_rows(spark):
+    # a third of the rows are copies of one row
+    rows = [(1, "same")] * 600 + [(i, f"v{i}") for i in range(1200)]
+    df = spark.createDataFrame(rows, "a int, b string").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep the range partitions visible
+    try:
+        out = with_row_ids(df, ascending_nulls_first(df.columns))
+        assert sorted(r.id for r in out.collect()) == list(range(1800))
+        per_partition = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(per_partition) < 600
