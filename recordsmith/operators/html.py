@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordsmith.session import ship_package
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
@@ -139,6 +141,7 @@ def spread(pages: DataFrame) -> DataFrame:
     no sort of the raw HTML to stay deterministic when a task is retried. A table
     that already has enough partitions is left alone.
     """
+    ship_package(pages.sparkSession)
     target = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < target:
         return pages.repartition(target, "page_id")

@@ -8,8 +8,10 @@ gets a private folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +59,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Steps that run Python on executors (page parsing, JSON repair) pickle
+    functions of this package by reference, so the workers must be able to import
+    it. When the package is loaded from a source folder, it is zipped once per
+    Spark application and added with ``addPyFile``, which Spark distributes to
+    every executor itself (as ``--py-files`` would).
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package_dir):
+        archive = os.path.join(tempfile.mkdtemp(prefix="recordsmith-pkg-"), "recordsmith.zip")
+        root = os.path.dirname(package_dir)
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _dirs, files in os.walk(package_dir):
+                if "__pycache__" in folder:
+                    continue
+                for name in files:
+                    if name.endswith(".py"):
+                        path = os.path.join(folder, name)
+                        zf.write(path, os.path.relpath(path, root))
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
