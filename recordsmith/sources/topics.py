@@ -33,10 +33,9 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 
-def json_value(cols: list[str] | None = None, df: DataFrame | None = None) -> Column:
-    """UTF-8 JSON object of the row (or of ``cols``), null fields kept as JSON null."""
-    names = cols if cols is not None else df.columns
-    return F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"}).cast("binary")
+def json_value(cols: list[str]) -> Column:
+    """UTF-8 JSON object of ``cols``, null fields kept as JSON null."""
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}).cast("binary")
 
 
 def json_key(col: str) -> Column:
@@ -47,7 +46,7 @@ def json_key(col: str) -> Column:
 def to_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:
     """``key, value`` binary rows: one JSON message per row, keyed by the JSON text of ``key_col``."""
     key = json_key(key_col) if key_col is not None else F.lit(None).cast("binary")
-    return df.select(key.alias("key"), json_value(df=df).alias("value"))
+    return df.select(key.alias("key"), json_value(df.columns).alias("value"))
 
 
 @dataclass
@@ -96,7 +95,3 @@ class Topics:
         )
         rows.write.mode("append").format(self.format).save(self._table(topic))
 
-
-def value_text(df: DataFrame, value_col: str = "value") -> Column:
-    """The message value decoded as UTF-8 text; null stays null, empty stays empty."""
-    return F.col(value_col).cast("string")

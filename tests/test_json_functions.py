@@ -3,7 +3,6 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recordsmith.functions import json as J
 from recordsmith.functions.prune import prune_tree, unnest_tree, with_document_json
