@@ -70,11 +70,19 @@ class Topics:
         rows = spark.read.format(self.format).schema(MESSAGE_SCHEMA).load(self._table(topic))
         return rows.where(F.col("topic") == F.lit(topic))
 
-    def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Unbounded read of ``topic`` from the earliest offset."""
+    def read_stream(self, spark: SparkSession, topic: str, max_files_per_trigger: int | None = None,
+                    max_offsets_per_trigger: int | None = None) -> DataFrame:
+        """Unbounded read of ``topic`` from the earliest offset.
+
+        ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger`` (file
+        transport) bound the size of one micro-batch.
+        """
         if self.format == "kafka":
-            return (spark.readStream.format("kafka").options(**self.options).option("subscribe", topic)
-                    .option("startingOffsets", "earliest").load())
+            reader = (spark.readStream.format("kafka").options(**self.options).option("subscribe", topic)
+                      .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
+            if max_offsets_per_trigger:
+                reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+            return reader.load()
         location, options = stream_location(spark, self._table(topic))
         reader = spark.readStream.format(self.format).schema(MESSAGE_SCHEMA).options(**options)
         if max_files_per_trigger:
