@@ -79,7 +79,7 @@ class Topics:
         """
         if self.format == "kafka":
             reader = (spark.readStream.format("kafka").options(**self.options).option("subscribe", topic)
-                      .option("startingOffsets", "earliest").option("failOnDataLoss", "false"))
+                      .option("startingOffsets", "earliest"))
             if max_offsets_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
             return reader.load()
