@@ -251,7 +251,10 @@ def extract_release_rows(pages: DataFrame) -> DataFrame:
 
 def quote_blocks(html: str) -> list[dict]:
     """Quote blocks of a page: ``div`` with class exactly ``quote``."""
-    root = parse_html(html)
+    return _quote_blocks_of(parse_html(html))
+
+
+def _quote_blocks_of(root: Node) -> list[dict]:
     out = []
     blocks = [e for e in root.elements() if e.tag == "div" and e.has_class("quote")]
     for position, block in enumerate(blocks):
@@ -302,13 +305,7 @@ def extract_quote_blocks(pages: DataFrame) -> DataFrame:
 
 def next_link(html: str) -> str | None:
     """``href`` of the first ``a`` directly in an ``li`` with class exactly ``next``."""
-    root = parse_html(html)
-    for e in root.elements():
-        if e.tag == "li" and e.has_class("next"):
-            for a in e.child_elements("a"):
-                if "href" in a.attrs:
-                    return a.attrs["href"]
-    return None
+    return _next_link_of(parse_html(html))
 
 
 def resolve(base: str, href: str | None) -> str | None:
@@ -347,3 +344,43 @@ def extract_next_links(pages: DataFrame) -> DataFrame:
     """src_page_id, src_url, dst_url (absolute) and dst_host of each page's next link."""
     prepared = spread(pages.where(F.col("html").isNotNull() & F.col("html").contains("next")).select("page_id", "url", "html"))
     return prepared.mapInPandas(_link_batches, LINK_SCHEMA)
+
+
+# ---------------------------------------------------------------- quote pages (one parse, both records)
+
+QUOTE_PAGE_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("dst_url", T.StringType()),
+        T.StructField("dst_host", T.StringType()),
+        T.StructField("quotes", T.ArrayType(T.StructType([f for f in QUOTE_SCHEMA.fields if f.name != "page_id"]))),
+    ]
+)
+
+
+def _next_link_of(root: Node) -> str | None:
+    for e in root.elements():
+        if e.tag == "li" and e.has_class("next"):
+            for a in e.child_elements("a"):
+                if "href" in a.attrs:
+                    return a.attrs["href"]
+    return None
+
+
+def _quote_page_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [f.name for f in QUOTE_PAGE_SCHEMA.fields]
+    for pdf in batches:
+        out = []
+        for page_id, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
+            root = parse_html(html)
+            dst = resolve(url, _next_link_of(root))
+            out.append({"page_id": page_id, "url": url, "dst_url": dst, "dst_host": host_of(dst),
+                        "quotes": _quote_blocks_of(root)})
+        yield pd.DataFrame(out, columns=names)
+
+
+def extract_quote_pages(pages: DataFrame) -> DataFrame:
+    """page_id, url, the absolute next link (dst_url, dst_host) and all quote blocks of each page, in one parse."""
+    prepared = spread(pages.where(F.col("html").isNotNull()).select("page_id", "url", "html"))
+    return prepared.mapInPandas(_quote_page_batches, QUOTE_PAGE_SCHEMA)
