@@ -21,6 +21,7 @@ def write_text(path, text):
 
 def test_declared_schema_reads_na_and_empty_as_null_but_not_padded_na(spark):
     root = folder(spark)
+    # made-up rows for the test
     write_text(f"{root}/student_visas.csv",
                'Operation,studentUniqueId,visaDescriptor\n"I","1","NA"\n"I","2",""\n"I","3"," NA "\n"I","4",\n')
     df = student.read_extracts(spark, root, names=("student_visas",), empty_as_null=True)["student_visas"]
@@ -31,6 +32,7 @@ def test_declared_schema_reads_na_and_empty_as_null_but_not_padded_na(spark):
 
 def test_header_that_differs_from_the_schema_fails(spark):
     root = folder(spark)
+    # a made-up extract whose header names a wrong column
     write_text(f"{root}/student_visas.csv", "Operation,studentId,visaDescriptor\nI,1,F1\n")
     with pytest.raises(Exception):
         student.read_extracts(spark, root, names=("student_visas",))["student_visas"].collect()
