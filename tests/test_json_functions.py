@@ -79,6 +79,7 @@ def test_native_prune_handles_maps_and_nested_arrays(spark):
 def test_unnest_and_prune_text_examples():
     text = {"r": '{"a":1}', "l": ['{"b":2}'], "z": "123"}
     assert unnest_tree(text) == {"r": {"a": 1}, "l": [{"b": 2}], "z": "123"}
+    assert unnest_tree({"n": '{"a": NaN}', "t": "[1, 2", "s": ' ["x"] '}) == {"n": '{"a": NaN}', "t": "[1, 2", "s": ["x"]}
     assert prune_tree({"a": {"b": [None, {}]}, "c": "", "d": 0, "e": False}) == {"c": "", "d": 0, "e": False}
 
 
