@@ -126,3 +126,31 @@ def test_text_udfs_on_spark(spark):
     assert json.loads(row[0].p2) == {"r": '{"a": null, "b": []}', "z": "123"}
     assert json.loads(row[0].r) == {"z": "123"}
     assert row[1].u is None
+
+
+ROW_SCHEMA = ("a string, n bigint, b boolean, s struct<x: string, y: array<int>>, "
+              "l array<struct<p: string, q: map<string, int>>>")
+
+leaf_text = st.one_of(st.none(), st.sampled_from(["", "v", "0"]))
+small_int = st.one_of(st.none(), st.integers(-1, 1))
+typed_rows = st.tuples(
+    leaf_text,
+    small_int,
+    st.one_of(st.none(), st.booleans()),
+    st.one_of(st.none(), st.fixed_dictionaries({"x": leaf_text, "y": st.one_of(st.none(), st.lists(small_int, max_size=2))})),
+    st.one_of(st.none(), st.lists(st.one_of(st.none(), st.fixed_dictionaries({
+        "p": leaf_text,
+        "q": st.one_of(st.none(), st.dictionaries(st.sampled_from(["k", "m"]), small_int, max_size=2)),
+    })), max_size=3)),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(typed_rows, min_size=1, max_size=40))
+def test_native_and_schemaless_pruning_agree(spark, rows):
+    df = spark.createDataFrame(rows, ROW_SCHEMA)
+    doc = F.struct(*[F.col(c) for c in df.columns])
+    out = with_document_json(df.withColumn("raw", F.to_json(doc, {"ignoreNullFields": "false"})), doc, "native",
+                             keep=["raw"]).collect()
+    for row in out:
+        assert json.loads(row.native) == prune_tree(json.loads(row.raw))
