@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from comparing import norm
 from recordsmith.operators.profile import null_profile
 from recordsmith.operators.rows import collect_children, first_per_key
 from recordsmith.plans import reports, school
@@ -9,7 +10,7 @@ from recordsmith.session import load
 
 
 def rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    return Counter(tuple(norm(v) for v in r) for r in df.collect())
 
 
 def test_jobs_agree_across_partitionings(spark, sf001):
@@ -22,7 +23,7 @@ def test_jobs_agree_across_partitionings(spark, sf001):
             collect_children(addresses, ["schoolId", "Operation"], "x", ["city", "postalCode"]))
         assert rows(school.nested_documents(s, a)) == rows(school.nested_documents(schools, addresses))
         assert rows(null_profile(st)) == rows(null_profile(students))
-        assert rows(first_per_key(st, ["Operation"], ["studentUniqueId", "birthDate", "firstName"])) == rows(
-            first_per_key(students, ["Operation"], ["studentUniqueId", "birthDate", "firstName"]))
+        order = [c for c in students.columns if c != "Operation"]  # a total order, so the winner is unique
+        assert rows(first_per_key(st, ["Operation"], order)) == rows(first_per_key(students, ["Operation"], order))
         assert rows(reports.duplicate_counts(st, ["studentUniqueId", "Operation"], "students")) == rows(
             reports.duplicate_counts(students, ["studentUniqueId", "Operation"], "students"))
