@@ -27,6 +27,7 @@ def blank_to_null_expr(c: Column | str) -> Column:
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 

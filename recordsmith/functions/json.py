@@ -25,6 +25,7 @@ def _pairs(fields: Fields) -> list[tuple[str, str]]:
 
 
 def object_struct(fields: Fields) -> Column:
+    """A struct of ``fields`` renamed as given."""
     return F.struct(*[F.col(src).alias(name) for src, name in _pairs(fields)])
 
 
@@ -51,6 +52,7 @@ def map_json(pairs: Mapping[str, Column | str]) -> Column:
 
 
 def with_json_map(df: DataFrame, name: str, pairs: Mapping[str, Column | str]) -> DataFrame:
+    """Add ``name`` as a JSON object of key/value pairs that keeps nulls."""
     return df.withColumn(name, map_json(pairs))
 
 
@@ -60,10 +62,12 @@ def key_json(keys: Sequence[str]) -> Column:
 
 
 def with_key_json(df: DataFrame, keys: Sequence[str], name: str = "PrimaryKey") -> DataFrame:
+    """Add ``name`` as the JSON object of the key columns."""
     return df.withColumn(name, key_json(keys))
 
 
 def non_key_columns(df: DataFrame, keys: Iterable[str]) -> list[str]:
+    """Columns of ``df`` outside ``keys``, in order."""
     skip = set(keys)
     return [c for c in df.columns if c not in skip]
 
@@ -103,6 +107,7 @@ def to_payload(df: DataFrame, keys: Sequence[str], exclude: Iterable[str] = (),
 
 
 def text_schema(names: Sequence[str]) -> T.StructType:
+    """A struct schema of text fields."""
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 

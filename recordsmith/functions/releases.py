@@ -70,6 +70,7 @@ def event_name(text: Column | str) -> Column:
 
 
 def event_key(name: Column | str) -> Column:
+    """The event name with spaces replaced by underscores."""
     return F.replace(_c(name), F.lit(" "), F.lit("_"))
 
 
@@ -85,6 +86,7 @@ def is_pending(actual_text: Column | str) -> Column:
 
 
 def importance_level(importance: Column | str) -> Column:
+    """The integer after ``bull`` in an importance label, or null."""
     return F.regexp_extract(_c(importance), r"^bull([0-9]+)$", 1).try_cast("int")
 
 

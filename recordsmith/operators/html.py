@@ -202,6 +202,7 @@ def release_fields(row: Node) -> dict:
 
 
 def release_rows(html: str) -> list[dict]:
+    """The release rows of one page, each with its 0-based position."""
     root = parse_html(html)
     rows = [e for e in root.elements() if e.tag == "tr" and "eventRowId" in e.attrs.get("id", "")]
     return [dict(row_pos=i, **release_fields(r)) for i, r in enumerate(rows)]
@@ -325,6 +326,7 @@ def resolve(base: str, href: str | None) -> str | None:
 
 
 def host_of(url: str | None) -> str | None:
+    """The host name of a URL."""
     return None if url is None else urlsplit(url).hostname
 
 

@@ -20,6 +20,7 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row index in the lo
 
 
 def ascending_nulls_first(cols: Sequence[str]) -> list[Column]:
+    """Ascending sort keys with nulls first."""
     return [F.col(c).asc_nulls_first() for c in cols]
 
 

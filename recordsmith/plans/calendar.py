@@ -101,6 +101,7 @@ def cleaned_calendars(calendars: DataFrame) -> DataFrame:
 
 
 def cleaned_grades(grades: DataFrame) -> DataFrame:
+    """Grade rows trimmed, blanks null, with a code and a grade."""
     cleaned = blank_to_null(grades, ["Operation", "calendarCode", "gradeLevelDescriptor"])
     return require(cleaned, non_null=["calendarCode", "gradeLevelDescriptor"])
 
@@ -120,10 +121,12 @@ def cleaned_payload_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_payload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw calendars joined to raw grades as JSON key and payload."""
     return keyed_payload(load(spark, folder, "calendars"), load(spark, folder, "calendar_grades"))
 
 
 def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested documents built from the tables in ``folder``."""
     return nested_documents(load(spark, folder, "calendars"), load(spark, folder, "calendar_grades"))
 
 

@@ -31,37 +31,45 @@ SQL_CLEAN_STAGE = calendar.CLEAN_CALENDARS_SQL
 
 
 def blank_to_null_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendars with Operation, calendarCode and calendarTypeDescriptor trimmed of spaces and blanks made null."""
     return C.blank_to_null(load(spark, folder, "calendars"), calendar.CLEANED_TEXT_COLUMNS)
 
 
 def trim_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Other-name rows with every text column trimmed of U+0020."""
     return C.trim_columns(load(spark, folder, "student_other_names"))
 
 
 def require_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar rows with school and year set and a non-blank code and descriptor, unchanged."""
     return C.require(load(spark, folder, "calendars"), non_null=["schoolId", "schoolYear"],
                      non_blank=["calendarCode", "calendarTypeDescriptor"])
 
 
 def null_to_empty_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Students with nulls replaced by empty text outside Operation and studentUniqueId."""
     return C.null_to_empty(load(spark, folder, "students"), exclude=["Operation", "studentUniqueId"])
 
 
 def project_except_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools without Operation and webSite (an unknown name in the list is ignored)."""
     return C.project_except(load(spark, folder, "schools"), ["Operation", "webSite", "schoolIdX"])
 
 
 def drop_null_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """School addresses without the columns that hold any null (keys kept); logs the kept names."""
     kept, names = drop_null_columns(load(spark, folder, "school_addresses"), 0, keep=["Operation", "schoolId"])
     log.info("columns kept: %s", ", ".join(names))
     return kept
 
 
 def enforce_not_null_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools with schoolId and nameOfInstitution declared non-null; a null there fails the job."""
     return C.enforce_not_null(load(spark, folder, "schools"), ["schoolId", "nameOfInstitution"])
 
 
 def null_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every students column, with the row count, in one pass."""
     return null_profile(load(spark, folder, "students"))
 
 
@@ -71,16 +79,19 @@ def sql_over_views_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_to_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendars with school and school-year references as JSON objects that keep null values."""
     df = load(spark, folder, "calendars")
     df = J.with_json_map(df, "schoolReference", {"schoolId": "schoolId"})
     return J.with_json_map(df, "schoolYearTypeReference", {"schoolYear": "schoolYear"})
 
 
 def primary_key_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendars with their (Operation, calendarCode) key as one JSON object."""
     return J.with_key_json(load(spark, folder, "calendars"), ["Operation", "calendarCode"])
 
 
 def reference_object_job(spark: SparkSession, folder: str) -> DataFrame:
+    """SSA links with the calendar columns packed into calendarReference (nulls omitted)."""
     return J.with_reference(
         load(spark, folder, "ssa_links"), "calendarReference",
         {"calendarCode": "calendarCode", "calendarReference_schoolYear": "schoolYear",
@@ -89,6 +100,7 @@ def reference_object_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wrap_child_row_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each grade row packed three ways: array of JSON text, JSON text, JSON text of an array."""
     grades = load(spark, folder, "calendar_grades")
     cols = J.non_key_columns(grades, ["Operation", "calendarCode"])
     return grades.select(
@@ -109,20 +121,24 @@ def wrap_complete_fields_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """School keys plus a JSON payload of the other columns, website and short name excluded."""
     return J.to_payload(load(spark, folder, "schools"), ["schoolId", "Operation"],
                         exclude=["webSite", "shortNameOfInstitution"])
 
 
 def collect_children_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per school key with all its addresses as a sorted array of structs."""
     return collect_children(load(spark, folder, "school_addresses"), ["schoolId", "Operation"], "addresses",
                             ["addressTypeDescriptor", "streetNumberName", "city", "postalCode"])
 
 
 def join_inner_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools inner-joined to their addresses on (schoolId, Operation)."""
     return load(spark, folder, "schools").join(load(spark, folder, "school_addresses"), on=["schoolId", "Operation"])
 
 
 def join_left_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendars left-joined to their grade rows on (Operation, calendarCode)."""
     return load(spark, folder, "calendars").join(load(spark, folder, "calendar_grades"),
                                                  on=["Operation", "calendarCode"], how="left")
 
@@ -148,16 +164,19 @@ def csv_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Literal school payloads with embedded JSON text unnested and empty values pruned."""
     staged = school.staged_payload_job(spark, folder)
     return staged.select("schoolId", "Operation", repair_json_text("payload").alias("payload"))
 
 
 def unnest_encoded_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Literal SSA payloads with embedded JSON text turned into real nesting."""
     payloads = ssa.literal_payload(load(spark, folder, "ssa_links"), load(spark, folder, "ssa_grad_plans"))
     return payloads.select("studentUniqueId", "Operation", unnest_json_text("payload").alias("payload"))
 
 
 def prune_empty_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unnested SSA payloads with null members, {} and [] removed bottom-up."""
     unnested = unnest_encoded_json_job(spark, folder)
     return unnested.select("studentUniqueId", "Operation", prune_json_text("payload").alias("payload"))
 

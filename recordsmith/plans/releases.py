@@ -82,6 +82,7 @@ def is_candidate(countries: Sequence[str] = R.DEFAULT_COUNTRIES, levels: Sequenc
 
 
 def candidates(table: DataFrame, **allow) -> DataFrame:
+    """Rows of a release table that a poll may send."""
     return table.where(is_candidate(**allow))
 
 
@@ -102,6 +103,7 @@ def first_sends(winners: DataFrame) -> DataFrame:
 
 
 def measures_struct() -> Column:
+    """The three published measures of a release under their message names."""
     return F.struct(*[F.col(src).alias(dst) for src, dst in MEASURE_NAMES.items()])
 
 
@@ -176,55 +178,66 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_release_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw release rows of every stored calendar page."""
     return extract_release_rows(_pages(spark, folder))
 
 
 def release_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned long table of every release row."""
     return release_table(_pages(spark, folder)).select(*RELEASE_TABLE_COLUMNS)
 
 
 def parse_schedule_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Release schedule text with its instant (US Eastern wall time)."""
     raw = extract_release_rows(_pages(spark, folder))
     return raw.select("page_id", "row_pos", "schedule_text", R.parse_schedule("schedule_text").alias("schedule_ts"))
 
 
 def normalize_event_name_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Release names normalised, with their underscore keys."""
     raw = extract_release_rows(_pages(spark, folder))
     name = R.event_name("event_text")
     return raw.select("page_id", "row_pos", name.alias("event_name"), R.event_key(name).alias("event_key"))
 
 
 def parse_measures_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual, previous and forecast as numbers, without unit scaling."""
     raw = extract_release_rows(_pages(spark, folder))
     return raw.select("page_id", "row_pos", *[R.measure(f"{m}_text").alias(m) for m in ("actual", "previous", "forecast")])
 
 
 def release_differences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Previous minus actual and forecast minus actual per release."""
     return release_table(_pages(spark, folder)).select("page_id", "row_pos", "actual", "prev_actual_diff", "forc_actual_diff")
 
 
 def allowlist_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rows on the country, importance and event allow lists."""
     raw = extract_release_rows(_pages(spark, folder))
     named = raw.select("page_id", "row_pos", "country", "importance", R.event_name("event_text").alias("event_name"))
     return named.where(R.allowed("country", "importance", "event_name"))
 
 
 def released_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rows scheduled at or before their poll time."""
     raw = extract_release_rows(_pages(spark, folder))
     timed = raw.select("page_id", "row_pos", R.parse_schedule("schedule_text").alias("schedule_ts"), "fetched_ts")
     return timed.where(F.col("schedule_ts") <= F.col("fetched_ts"))
 
 
 def drop_pending_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rows whose actual value is published (pending ones dropped)."""
     raw = extract_release_rows(_pages(spark, folder))
     return raw.where(~R.is_pending("actual_text")).select("page_id", "row_pos", "actual_text")
 
 
 def dedup_first_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first release row per (schedule_text, event_key)."""
     return dedup_first(release_table(_pages(spark, folder)))
 
 
 def new_keys_only_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Released rows from July 2024 on whose key was not sent before then."""
     before, after = split_at(cut_lineage(release_table(_pages(spark, folder))), LEDGER_CUTOFF)
     return new_only(after, before, KEY).select("page_id", "row_pos", *KEY, "actual")
 
@@ -240,6 +253,7 @@ def ledger_merge_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One snapshot per poll of all its accepted releases."""
     return snapshot_pivot(spark, _pages(spark, folder))
 
 
@@ -275,4 +289,5 @@ def revisions(table: DataFrame) -> DataFrame:
 
 
 def release_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Later fetches whose actual value differs from the value first released."""
     return revisions(release_table(_pages(spark, folder)))

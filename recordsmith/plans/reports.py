@@ -90,29 +90,35 @@ def _tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, Dat
 
 
 def entity_null_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, NA, blank and padded counts for every column of the nine entity extracts."""
     return entity_null_report(_tables(spark, folder, ENTITY_TABLES))
 
 
 def orphan_children_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Child rows without a base row, per child table."""
     return orphan_children_report(_tables(spark, folder, ENTITY_TABLES))
 
 
 def payload_fanout_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per student key of the outer join next to each table's rows for that key."""
     t = _tables(spark, folder, ["students", "student_other_names", "student_visas"])
     return payload_fanout_report(t["students"], t["student_other_names"], t["student_visas"])
 
 
 def join_all_outer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Students, other names and visas full-outer-joined on (studentUniqueId, Operation)."""
     t = _tables(spark, folder, ["students", "student_other_names", "student_visas"])
     return student_outer_join(t["students"], t["student_other_names"], t["student_visas"])
 
 
 def join_all_inner_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Students, other names and visas inner-joined, an absent input skipped."""
     t = _tables(spark, folder, ["students", "student_other_names", "student_visas"])
     return student_inner_join(t["students"], t["student_other_names"], t["student_visas"])
 
 
 def payload_row_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, base row count and distinct keys of the literal school payloads."""
     return payload_row_count(staged_payload_job(spark, folder), load(spark, folder, "schools"), ["schoolId", "Operation"])
 
 
@@ -212,6 +218,7 @@ def entity_duplicate_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def entity_duplicate_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated rows and multi-version keys of the nine entity extracts."""
     return entity_duplicate_report(_tables(spark, folder, ENTITY_TABLES))
 
 

@@ -87,6 +87,7 @@ def nested_documents(schools: DataFrame, addresses: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ jobs over a folder of tables
 
 def staged_payload_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Literal school payloads: one row per combination of school and address rows."""
     return staged_payload(load(spark, folder, "schools"), {"school_addresses": load(spark, folder, "school_addresses")})
 
 
@@ -96,6 +97,7 @@ def directory_payload_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested documents built from the tables in ``folder``."""
     return nested_documents(load(spark, folder, "schools"), load(spark, folder, "school_addresses"))
 
 

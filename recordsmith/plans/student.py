@@ -82,6 +82,7 @@ def complete_child(child: DataFrame, name: str, keep_columns: bool) -> DataFrame
 
 
 def literal_payload(base: DataFrame, children: list[DataFrame | None]) -> DataFrame:
+    """Base and children inner-joined on the key, with the literal payload."""
     joined = join_all([student_base(base), *children], KEYS, "inner")
     skip = set(PAYLOAD_EXCLUDE)
     kept = [c for c in joined.columns if c not in skip]
@@ -179,11 +180,13 @@ def csv_ingest(spark: SparkSession, extracts: Mapping[str, DataFrame], out_folde
 # ------------------------------------------------------------------ jobs over a folder of extracts
 
 def core_payload_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Core student payloads from the CSV extracts in a folder."""
     t = read_extracts(spark, csv_folder)
     return core_payload(t["students"], t["student_visas"], t["student_other_names"])
 
 
 def full_payload_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Trimmed student payloads from the CSV extracts in a folder."""
     t = read_extracts(spark, csv_folder)
     return full_payload(t["students"], t["student_other_names"], t["student_visas"])
 
@@ -195,5 +198,6 @@ def csv_ingest_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
 
 
 def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested documents built from the tables in ``folder``."""
     return nested_documents(load(spark, folder, "students"), load(spark, folder, "student_other_names"),
                             load(spark, folder, "student_visas"))

@@ -37,10 +37,12 @@ def trip_order(trips: DataFrame) -> list[Column]:
 
 
 def dense_row_ids(trips: DataFrame) -> DataFrame:
+    """Trips numbered 0..n-1 in the order of all their columns."""
     return with_row_ids(trips, trip_order(trips))
 
 
 def first_trips(trips: DataFrame, n: int = 1000) -> DataFrame:
+    """The first ``n`` trips in that order, numbered."""
     return first_n(trips, n, trip_order(trips))
 
 
@@ -81,6 +83,7 @@ def quarantine_reason(value: Column) -> Column:
 
 
 def classify(messages: DataFrame) -> DataFrame:
+    """Messages with a quarantine ``reason`` (null when the message decodes)."""
     return messages.withColumn("reason", quarantine_reason(F.col("value")))
 
 
@@ -119,18 +122,22 @@ def _topic(folder: str) -> Topics:
 
 
 def parquet_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The trip table as stored."""
     return _trips(spark, folder)
 
 
 def format_timestamps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with pick-up and drop-off as yyyy-MM-dd HH:mm:ss text."""
     return format_timestamps(_trips(spark, folder), TIME_COLUMNS)
 
 
 def dense_row_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with its dense id."""
     return dense_row_ids(_trips(spark, folder))
 
 
 def first_n_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 1,000 trips with their ids."""
     return first_trips(_trips(spark, folder))
 
 
@@ -142,19 +149,23 @@ def topic_publish_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roundtrip_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 1,000 trips published to a fresh topic and decoded back as text."""
     return roundtrip(spark, _trips(spark, folder), Topics(path=scratch_path(spark, "trip-roundtrip")), TRIP_TOPIC)
 
 
 def topic_batch_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the trip topic with its value as text."""
     messages = _topic(folder).read(spark, TRIP_TOPIC)
     return messages.select("partition", "offset", F.col("value").cast("string").alias("json"))
 
 
 def json_to_columns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip message decoded into 21 text columns."""
     return decode_trip_messages(_topic(folder).read(spark, TRIP_TOPIC), keep=[])
 
 
 def trip_topic_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest delivery of each keyed message, and every null-key message."""
     kept = dedup_messages(_topic(folder).read(spark, TRIP_TOPIC))
     return kept.select(
         F.col("key").cast("string").alias("key_text"), "partition", "offset", "timestamp",

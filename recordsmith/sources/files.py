@@ -36,6 +36,7 @@ def list_dirs(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -49,11 +50,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def file_stem(path: str) -> str:
+    """A file name without folder and extension."""
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return name.rsplit(".", 1)[0] if "." in name else name
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a regular file."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 

@@ -36,6 +36,7 @@ SENT_COLUMNS = ["schedule_text", "event_key", "page_id", "row_pos", "actual", "p
 
 
 def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Calendar pages as an unbounded DataFrame (a single file is watched through its folder)."""
     location, options = stream_location(spark, path)
     reader = spark.readStream.schema(PAGE_SCHEMA).options(**options)
     if max_files_per_trigger:
@@ -105,12 +106,14 @@ def run(spark: SparkSession, pages_path: str, handler, checkpoint: str, max_file
 
 
 def stream_new_releases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored pages; return every release key emitted, once."""
     root = scratch_path(spark, "release-stream")
     run(spark, table_path(folder, "crawl_pages"), NewReleaseBatches(f"{root}/out", f"{root}/ledger"), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out").select(*SENT_COLUMNS)
 
 
 def stream_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored pages; return the published snapshot per poll."""
     root = scratch_path(spark, "snapshot-stream")
     run(spark, table_path(folder, "crawl_pages"), SnapshotBatches(f"{root}/topic", f"{root}/ledger"), f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/topic").select("page_id", "fetched_ts", "message")
