@@ -42,7 +42,12 @@ def merge_ledger(ledger: DataFrame | None, rows: DataFrame, keys: Sequence[str],
 
 
 class LedgerStore:
-    """A ledger table under ``root`` kept as numbered versions ``v0000000001``, ``v0000000002``, ..."""
+    """A ledger table under ``root`` kept as numbered versions ``v0000000001``, ``v0000000002``, ...
+
+    Readers take the highest complete version. One job at a time replaces a given
+    ledger (as one feed owns its ledger); a second writer racing for the same
+    version number is detected and fails instead of mixing versions.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
