@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from recordsmith.functions import releases as R
 from recordsmith.operators.html import extract_release_rows
+from recordsmith.operators import releases as ops
 from recordsmith.operators.ledger import LedgerStore, merge_ledger, new_only
 from recordsmith.operators.rows import first_per_key
 from recordsmith.session import cut_lineage, load, scratch_path
@@ -190,45 +191,42 @@ def release_table_job(spark: SparkSession, folder: str) -> DataFrame:
 def parse_schedule_time_job(spark: SparkSession, folder: str) -> DataFrame:
     """Release schedule text with its instant (US Eastern wall time)."""
     raw = extract_release_rows(_pages(spark, folder))
-    return raw.select("page_id", "row_pos", "schedule_text", R.parse_schedule("schedule_text").alias("schedule_ts"))
+    return ops.parse_schedule(raw).select("page_id", "row_pos", "schedule_text", "schedule_ts")
 
 
 def normalize_event_name_job(spark: SparkSession, folder: str) -> DataFrame:
     """Release names normalised, with their underscore keys."""
     raw = extract_release_rows(_pages(spark, folder))
-    name = R.event_name("event_text")
-    return raw.select("page_id", "row_pos", name.alias("event_name"), R.event_key(name).alias("event_key"))
+    return ops.normalize_event(raw).select("page_id", "row_pos", "event_name", "event_key")
 
 
 def parse_measures_job(spark: SparkSession, folder: str) -> DataFrame:
     """Actual, previous and forecast as numbers, without unit scaling."""
     raw = extract_release_rows(_pages(spark, folder))
-    return raw.select("page_id", "row_pos", *[R.measure(f"{m}_text").alias(m) for m in ("actual", "previous", "forecast")])
+    return ops.parse_measures(raw).select("page_id", "row_pos", "actual", "previous", "forecast")
 
 
 def release_differences_job(spark: SparkSession, folder: str) -> DataFrame:
     """Previous minus actual and forecast minus actual per release."""
-    return release_table(_pages(spark, folder)).select("page_id", "row_pos", "actual", "prev_actual_diff", "forc_actual_diff")
+    measured = ops.with_differences(ops.parse_measures(extract_release_rows(_pages(spark, folder))))
+    return measured.select("page_id", "row_pos", "actual", "prev_actual_diff", "forc_actual_diff")
 
 
 def allowlist_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Release rows on the country, importance and event allow lists."""
-    raw = extract_release_rows(_pages(spark, folder))
-    named = raw.select("page_id", "row_pos", "country", "importance", R.event_name("event_text").alias("event_name"))
-    return named.where(R.allowed("country", "importance", "event_name"))
+    named = ops.normalize_event(extract_release_rows(_pages(spark, folder)))
+    return ops.filter_releases(named).select("page_id", "row_pos", "country", "importance", "event_name")
 
 
 def released_as_of_job(spark: SparkSession, folder: str) -> DataFrame:
     """Release rows scheduled at or before their poll time."""
-    raw = extract_release_rows(_pages(spark, folder))
-    timed = raw.select("page_id", "row_pos", R.parse_schedule("schedule_text").alias("schedule_ts"), "fetched_ts")
-    return timed.where(F.col("schedule_ts") <= F.col("fetched_ts"))
+    timed = ops.parse_schedule(extract_release_rows(_pages(spark, folder)))
+    return ops.released_as_of(timed).select("page_id", "row_pos", "schedule_ts", "fetched_ts")
 
 
 def drop_pending_job(spark: SparkSession, folder: str) -> DataFrame:
     """Release rows whose actual value is published (pending ones dropped)."""
-    raw = extract_release_rows(_pages(spark, folder))
-    return raw.where(~R.is_pending("actual_text")).select("page_id", "row_pos", "actual_text")
+    return ops.drop_pending(extract_release_rows(_pages(spark, folder))).select("page_id", "row_pos", "actual_text")
 
 
 def dedup_first_job(spark: SparkSession, folder: str) -> DataFrame:
