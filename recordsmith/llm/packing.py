@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +39,11 @@ BATCH = 200_000
 #: Tasks of one round whose leftovers meet in one task of the next.
 FAN_IN = 8
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers at least, if they are in use.
+REMEMBERED = 600_000
+
+#: Texts that are tokenised together.
+TEXTS = 2_000
 
 PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                              ("ids_crc32", pa.int64()), ("offset", pa.int64())]))
@@ -46,33 +52,62 @@ SCHEMA = ("sequence_id long, used int, full boolean, "
 
 #: A single space between two words: no token reaches across its left side.
 GAP = re.compile(r"(?<=\S) (?=\S)")
-WIDE = re.compile(r"\s\s")
+
+#: White space before and after a space, where a cut at every space could part a token.
+WIDE = r"[\s\v\p{Z}\x1c-\x1f\x{85}] (?:[\s\v\p{Z}\x1c-\x1f\x{85}]|$)"
 
 
 class WordEncoder:
-    """Token ids of texts as little-endian bytes, looked up word by word.
+    """Token ids of texts, looked up word by word.
 
     A byte-level vocabulary joins a word with the one space before it, so a text can be cut
-    there and each distinct word needs to be tokenised once.
+    there and each distinct word needs to be tokenised once. Words that have not been used
+    for long are forgotten.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield b"".join([i.to_bytes(WIDTH, "little") for i in found.ids])
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(ids)}I", *ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for ids in (e.ids,)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text."""
-        cut = [GAP.split(t) if WIDE.search(t) else t.split(" ") for t in texts]
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a space."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*(words[1:] for words in cut)) - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + w for w in new])))
-        return [first + b"".join(map(self.known.__getitem__, words[1:])) for first, words in zip(self._ids([words[0] for words in cut]), cut)]
+            self.known, self.older = {}, self.known
+        found = [self.known.get(w) or self.older.get(w) for w in words]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, ids in zip(new, self._ids([" " + words[i] for i in new])):
+            found[i] = ids
+        self.known.update(zip(words, found))
+        return found
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Ids of each text."""
+        if not len(texts):
+            return []
+        words = pc.split_pattern(texts, " ")
+        wide = pc.match_substring_regex(texts, WIDE)
+        if pc.any(wide).as_py():
+            cut = [GAP.split(t.as_py()) if w else None for t, w in zip(texts, wide.to_pylist())]
+            words = pc.if_else(wide, pa.array(cut, words.type), words)
+        offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
+        coded = words.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy().astype(np.int64)
+        first = offsets[:-1]
+        starting = self._ids([coded.dictionary[i].as_py() for i in codes[first].tolist()])
+        following = self._words(coded.dictionary.to_pylist())
+        codes[first] = np.arange(len(first)) + len(following)  # a text's first word has no space before it
+        pool = following + starting
+        size = np.fromiter(map(len, pool), np.int64, len(pool)) // WIDTH
+        start = np.cumsum(size) - size
+        taken = size[codes]
+        ends = np.cumsum(taken)
+        ids = np.frombuffer(b"".join(pool), "<u4")[np.repeat(start[codes] - ends + taken, taken) + np.arange(ends[-1])]
+        return np.split(ids, ends[offsets[1:-1] - 1])
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -139,10 +174,10 @@ def _pack_texts(tokenizer: str, end_id: int, capacity: int) -> Callable[[Iterato
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, waiting = shared_encoder(tokenizer), _Packer(0, capacity), []
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    waiting.extend(_cut(doc_id, ids + ending, capacity))
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
+                    waiting.extend(_cut(doc_id, ids.tobytes() + ending, capacity))
             if len(waiting) > BATCH:
                 yield packer.pack([p[3] for p in waiting], [[p] for p in waiting])
                 waiting = []
