@@ -40,7 +40,7 @@ ENDING = 3
 END = xxh64_intdigest(b"\n") >> CONTEXT_BITS << CONTEXT_BITS
 
 #: Tokens of a shard.
-SHARD = 4_000_000
+SHARD = 1_500_000
 
 SWEEPS, BURN_IN, STRENGTH = 6, 2, 1.0
 
