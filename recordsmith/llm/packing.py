@@ -40,10 +40,10 @@ BATCH = 200_000
 FAN_IN = 8
 
 #: Words whose ids a worker remembers at least, if they are in use.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 
 #: Texts that are tokenised together.
-TEXTS = 2_000
+TEXTS = 500
 
 PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                              ("ids_crc32", pa.int64()), ("offset", pa.int64())]))
@@ -178,6 +178,7 @@ def _pack_texts(tokenizer: str, end_id: int, capacity: int) -> Callable[[Iterato
                 part = batch.slice(at, TEXTS)
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     waiting.extend(_cut(doc_id, ids.tobytes() + ending, capacity))
+                pa.default_memory_pool().release_unused()
             if len(waiting) > BATCH:
                 yield packer.pack([p[3] for p in waiting], [[p] for p in waiting])
                 waiting = []
