@@ -99,18 +99,16 @@ def project_except(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.drop(*names)
 
 
-def not_null_or_fail(c: str, dtype: T.DataType) -> Column:
-    """``c`` unchanged, failing the job on a null and typed as non-nullable.
+def enforce_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """``df`` with ``cols`` declared non-nullable; raises ``ValueError`` naming the columns that hold a null.
 
-    The trailing literal of the ``coalesce`` is never reached (the first branch
-    raises on null); it only tells the analyser the column cannot be null.
+    One aggregate over the whole table checks the columns first, so no count, limit
+    or selection of other columns gets past a null.
     """
-    checked = F.when(F.col(c).isNull(), F.raise_error(F.lit(f"required column {c} holds a null"))).otherwise(F.col(c))
-    filler = F.lit("") if isinstance(dtype, T.StringType) else F.lit(0).cast(dtype)
-    return F.coalesce(checked, filler)
-
-
-def enforce_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Declare ``cols`` non-nullable; any null in them fails the job when evaluated."""
+    cols = list(cols)
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
+    if found := [c for c in cols if nulls[c]]:
+        raise ValueError(f"required columns hold nulls: {', '.join(found)}")
     types = {f.name: f.dataType for f in df.schema.fields}
-    return _replace(df, {c: not_null_or_fail(c, types[c]) for c in cols})
+    filler = {c: F.lit("") if isinstance(types[c], T.StringType) else F.lit(0).cast(types[c]) for c in cols}
+    return _replace(df, {c: F.coalesce(F.col(c), filler[c]) for c in cols})

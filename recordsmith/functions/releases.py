@@ -40,9 +40,9 @@ DEFAULT_EVENTS = [
 MEASURE_STRIP = "%MBK "
 NO_BREAK_SPACE = "\u00a0"
 NAME_STRIP = " \r\n\t\u00a0"
-_SCHEDULE_RE = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_SCHEDULE_RE = r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 _MARKER_RE = r"(?s)^(.*?).\([a-zA-Z]{3}\)"
-_NUMBER_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+_NUMBER_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -322,12 +322,18 @@ def resolve(base: str, href: str | None) -> str | None:
     """``href`` made absolute against ``base`` by standard relative-reference rules."""
     if href is None:
         return None
-    return urljoin(base, href.strip())
+    try:
+        return urljoin(base, href.strip())
+    except ValueError:  # no address at all, such as one with an open bracket
+        return None
 
 
 def host_of(url: str | None) -> str | None:
-    """The host name of a URL."""
-    return None if url is None else urlsplit(url).hostname
+    """The host name of a URL, None for a malformed one."""
+    try:
+        return None if url is None else urlsplit(url).hostname
+    except ValueError:
+        return None
 
 
 LINK_SCHEMA = T.StructType(

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,18 +115,16 @@ def orphan_counts(child: DataFrame, base: DataFrame, keys: Sequence[str], child_
     )
 
 
-def fanout(joined: DataFrame, tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Rows per key of a joined table next to each input's row count for that key.
+def fanout(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Keys, ``rows`` of the tables' full outer join on ``keys``, and each table's own row count per key.
 
-    Each input is aggregated per key first; the counts are then joined on the
-    key with null-safe equality, so a null key part counts as a value.
+    The join's size follows from the counts: their product, each taken as at least one.
+    Keys with a null part never match, so there every row stays on its own. All counts come
+    from one aggregate that reduces each table before its shuffle.
     """
-    out = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    for name, df in tables.items():
-        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-        cond = [out[k].eqNullSafe(counts[k]) for k in keys]
-        out = out.join(counts, on=cond, how="left").select(
-            *[out[k] for k in keys], *[out[c] for c in out.columns if c not in keys],
-            F.coalesce(counts[name], F.lit(0)).alias(name),
-        )
-    return out
+    tagged = [df.select(*keys, F.lit(name).alias("__table")) for name, df in tables.items()]
+    counts = reduce(lambda a, b: a.unionByName(b), tagged).groupBy(*keys).agg(*[F.count_if(F.col("__table") == name).alias(name) for name in tables])
+    product = reduce(lambda a, b: a * b, [F.greatest(F.col(name), F.lit(1)) for name in tables])
+    alone = reduce(lambda a, b: a + b, [F.col(name) for name in tables])
+    matches = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    return counts.select(*keys, F.when(matches, product).otherwise(alone).alias("rows"), *tables)

@@ -28,17 +28,14 @@ CLEANED_TEXT_COLUMNS = ["Operation", "calendarCode", "calendarTypeDescriptor"]
 
 # Stage 1: trim the text keys and descriptor, blank to null, and keep complete calendars.
 CLEAN_CALENDARS_SQL = """
-SELECT
-  NULLIF(BTRIM(Operation, ' '), '') AS operation,
-  NULLIF(BTRIM(calendarCode, ' '), '') AS calendarCode,
-  schoolId,
-  schoolYear,
-  NULLIF(BTRIM(calendarTypeDescriptor, ' '), '') AS calendarTypeDescriptor
-FROM calendars
-WHERE NULLIF(BTRIM(calendarCode, ' '), '') IS NOT NULL
-  AND NULLIF(BTRIM(calendarTypeDescriptor, ' '), '') IS NOT NULL
-  AND schoolId IS NOT NULL
-  AND schoolYear IS NOT NULL
+WITH trimmed AS (
+  SELECT schoolId, schoolYear, trim(BOTH ' ' FROM Operation) AS op, trim(BOTH ' ' FROM calendarCode) AS code,
+         trim(BOTH ' ' FROM calendarTypeDescriptor) AS kind
+  FROM calendars
+)
+SELECT nullif(op, '') AS operation, code AS calendarCode, schoolId, schoolYear, kind AS calendarTypeDescriptor
+FROM trimmed
+WHERE code <> '' AND kind <> '' AND isnotnull(schoolId) AND isnotnull(schoolYear)
 """
 
 # Stage 2: attach raw grade rows by calendar code and build the literal payload;

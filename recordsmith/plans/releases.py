@@ -87,10 +87,15 @@ def candidates(table: DataFrame, **allow) -> DataFrame:
     return table.where(is_candidate(**allow))
 
 
+def poll_pages(pages: DataFrame, calendar_host: str = CALENDAR_HOST) -> DataFrame:
+    """Calendar-site fetches with status 200: one poll each. No other page may send a release."""
+    host = F.try_parse_url(F.col("url"), F.lit("HOST"))
+    return pages.where((F.col("status") == 200) & (host == F.lit(calendar_host)))
+
+
 def polls(pages: DataFrame, calendar_host: str = CALENDAR_HOST) -> DataFrame:
-    """Calendar-site fetches with status 200: one poll each."""
-    host = F.parse_url(F.col("url"), F.lit("HOST"))
-    return pages.where((F.col("status") == 200) & (host == F.lit(calendar_host))).select("page_id", "fetched_ts")
+    """``page_id, fetched_ts`` of every poll."""
+    return poll_pages(pages, calendar_host).select("page_id", "fetched_ts")
 
 
 def poll_winners(cands: DataFrame) -> DataFrame:
@@ -140,14 +145,14 @@ def message_text(spark: SparkSession, ts: Column, snapshot: Column) -> Column:
 
 def snapshot_pivot(spark: SparkSession, pages: DataFrame, **allow) -> DataFrame:
     """``page_id, Timestamp, snapshot`` for every poll over all of its accepted releases."""
-    table = release_table(pages)
+    table = release_table(poll_pages(pages))
     snaps = with_snapshots(polls(pages), candidates(table, **allow))
     return snaps.select("page_id", R.wall_text("fetched_ts", spark).alias("Timestamp"), "snapshot")
 
 
 def indicator_messages(spark: SparkSession, pages: DataFrame, **allow) -> tuple[DataFrame, DataFrame]:
     """(messages, ledger): one message per poll with only never-sent releases, and the sent keys."""
-    table = release_table(pages)
+    table = release_table(poll_pages(pages))
     sends = cut_lineage(first_sends(poll_winners(candidates(table, **allow))))
     snaps = with_snapshots(polls(pages), sends)
     messages = snaps.select("page_id", "fetched_ts", message_text(spark, F.col("fetched_ts"), F.col("snapshot")).alias("message"))
@@ -272,20 +277,21 @@ def revisions(table: DataFrame) -> DataFrame:
     """Later fetches whose actual value differs from the value first published for the key.
 
     The ledger suppresses these by design; this lists them for review. Each
-    released row is compared with its key's first release (the earliest fetch by
-    ``(fetched_ts, page_id)``, first ``row_pos`` within it), joined on the key.
+    fetch counts with its first row per key, and is compared with the key's earliest
+    fetch by ``(fetched_ts, page_id)``.
     """
     released = table.where(F.col("actual").isNotNull() & F.col("schedule_text").isNotNull()
                            & F.col("event_key").isNotNull())
-    firsts = first_per_key(released.select(*KEY, "fetched_ts", "page_id", "row_pos", "actual"), KEY,
-                           ["fetched_ts", "page_id", "row_pos"])
+    released = first_per_key(released.select(*KEY, "fetched_ts", "page_id", "row_pos", "actual"), ["page_id", *KEY], ["row_pos"])
+    firsts = first_per_key(released, KEY, ["fetched_ts", "page_id"])
     firsts = firsts.select(*KEY, F.col("page_id").alias("first_page_id"), F.col("fetched_ts").alias("first_fetched_ts"),
                            F.col("actual").alias("first_actual"))
-    later = released.join(firsts, on=KEY, how="inner").where(F.col("actual") != F.col("first_actual"))
+    later = released.join(firsts, on=KEY, how="inner").where(
+        (F.struct("fetched_ts", "page_id") > F.struct("first_fetched_ts", "first_page_id")) & (F.col("actual") != F.col("first_actual")))
     return later.select(*KEY, "first_page_id", "first_fetched_ts", "first_actual", "page_id", "fetched_ts", "row_pos",
                         "actual", (F.col("actual") - F.col("first_actual")).alias("change"))
 
 
 def release_revisions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Later fetches whose actual value differs from the value first released."""
-    return revisions(release_table(_pages(spark, folder)))
+    return revisions(cut_lineage(release_table(_pages(spark, folder))))

@@ -66,10 +66,8 @@ def student_inner_join(students: DataFrame, other_names: DataFrame, visas: DataF
 
 
 def payload_fanout_report(students: DataFrame, other_names: DataFrame, visas: DataFrame) -> DataFrame:
-    """Rows per key of the student outer join next to each table's rows for that key."""
-    joined = student_outer_join(students, other_names, visas)
-    counts = fanout(joined, {"base_rows": students, "other_name_rows": other_names, "visa_rows": visas}, STUDENT_KEYS)
-    return counts.select(*STUDENT_KEYS, "rows", "base_rows", "other_name_rows", "visa_rows")
+    """Rows per key of the student outer join next to each table's rows for that key, without joining."""
+    return fanout({"base_rows": students, "other_name_rows": other_names, "visa_rows": visas}, STUDENT_KEYS)
 
 
 def payload_row_count(payloads: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame:

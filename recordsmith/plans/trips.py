@@ -29,6 +29,7 @@ MESSAGE_SCHEMA = text_schema(MESSAGE_FIELDS)
 BIGINT_FIELDS = ["id", "VendorID", "PULocationID", "DOLocationID"]
 _WALL_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _INTEGER_RE = r"^\s*[+-]?\d+\s*$"
+_NUMBER_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def trip_order(trips: DataFrame) -> list[Column]:
@@ -99,7 +100,7 @@ def typed_trips(decoded: DataFrame) -> DataFrame:
         elif name == "store_and_fwd_flag":
             out.append(F.col(name))
         else:
-            out.append(c.try_cast("double").alias(name))
+            out.append(F.when(c.rlike(_NUMBER_RE), c.try_cast("double")).alias(name))
     return decoded.select(*out)
 
 

@@ -10,7 +10,7 @@ from recordsmith.sources.files import file_stem, list_files
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False,
-             null_value: str | None = None, multiline: bool = False) -> DataFrame:
+             null_value: str | None = None, multiline: bool = True) -> DataFrame:
     """Read header CSV.
 
     * no schema, ``infer=False``: every column is text;
@@ -21,8 +21,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
       null alongside empty cells. Declared non-nullable fields are not enforced
       by the read; see ``functions.cleaning.enforce_not_null``.
 
-    ``multiline`` allows quoted line breaks but makes each file one split, so it
-    is off unless the extract needs it.
+    Quoted values may hold line breaks, which makes each file one split: large
+    extracts should come as several files. ``multiline=False`` splits files that
+    are known to have one row per line.
     """
     reader = spark.read.option("header", True).option("multiLine", multiline).option("escape", '"')
     if null_value is not None:

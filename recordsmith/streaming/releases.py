@@ -52,7 +52,7 @@ def _earlier_ledger(spark: SparkSession, ledger_root: str, batch_id: int) -> Dat
 
 
 def _fresh_sends(spark: SparkSession, pages: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
-    sends = P.first_sends(P.poll_winners(P.candidates(P.release_table(pages))))
+    sends = P.first_sends(P.poll_winners(P.candidates(P.release_table(P.poll_pages(pages)))))
     earlier = _earlier_ledger(spark, ledger_root, batch_id)
     return sends if earlier is None else new_only(sends, earlier, P.KEY)
 

@@ -54,6 +54,9 @@ def test_enforce_not_null_declares_and_checks(spark):
     bad = spark.createDataFrame([(1, None)], "id bigint, name string")
     with pytest.raises(Exception, match="name"):
         C.enforce_not_null(bad, ["name"]).collect()
+    for use in (lambda df: df.count(), lambda df: df.limit(1).collect(), lambda df: df.select("id").collect()):
+        with pytest.raises(ValueError, match="name"):
+            use(C.enforce_not_null(bad, ["name"]))
 
 
 def test_clean_text_turns_exact_na_and_blank_into_null(spark):

@@ -67,12 +67,12 @@ def test_reachable_ends_cycles_and_stops_at_unstored_pages(spark):
     assert got == {base + "1/": 0, base + "2/": 1, base + "3/": 2, "https://quotes.example.test/s1/page/1/": 0}
 
 
-def test_walk_stops_at_a_depth_bound(spark):
+def test_walk_goes_round_a_cycle_once(spark):
     from recordsmith.plans.quotes import next_links, stored_pages, walk
 
     base = "https://quotes.example.test/s9/page/"
     rows = [(base + "1/", 200, link("../2/")), (base + "2/", 200, link("../3/")), (base + "3/", 200, link("../1/"))]
     stored = stored_pages(pages_df(spark, rows))
     edges = next_links(stored).select("src_url", "dst_url")
-    got = {r.url: r.depth for r in walk(stored.select("url"), edges, max_depth=1).collect()}
-    assert got == {base + "1/": 0, base + "2/": 1}
+    got = {r.url: r.depth for r in walk(stored.select("url"), edges).collect()}
+    assert got == {base + "1/": 0, base + "2/": 1, base + "3/": 2}
