@@ -168,11 +168,10 @@ def sample_probabilities(keys: np.ndarray, counts: np.ndarray, customers: np.nda
         parent_tables = seat(guests, np.full(words, (STRENGTH + above * all_parent) * new_word), np.full(words, new_word), above, rng)
         all_parent = buckets * parent_tables.sum()
         parent = (guests - above * parent_tables + (STRENGTH + above * all_parent) * new_word) / (STRENGTH + all_guests)
-        there = np.minimum(buckets * np.bincount(context, tables, CONTEXTS), customers)
-        back_off = ((STRENGTH + below * there)[context]) * parent[word]
-        tables = seat(counts, back_off, parent[word], below, rng)
+        back_off = lambda: (STRENGTH + below * np.minimum(buckets * np.bincount(context, tables, CONTEXTS), customers))[context] * parent[word]
+        tables = seat(counts, back_off(), parent[word], below, rng)
         if sweep >= BURN_IN:
-            total += (counts - below * tables + back_off) / (STRENGTH + customers[context])
+            total += (counts - below * tables + back_off()) / (STRENGTH + customers[context])
     return total / (SWEEPS - BURN_IN), uses[word], known
 
 
