@@ -29,6 +29,11 @@ AGENCY_REFERENCE = {"localEducationAgencyId": "localEducationAgencyId"}
 SCHOOL_YEAR_REFERENCE = {"schoolYearTypeReference_schoolYear": "schoolYear"}
 # Collection name for each child table of a school.
 CHILD_COLLECTIONS = {"school_addresses": "addresses"}
+# Children of the directory payload and how each of their rows is packed (see wrap_child_expr).
+DIRECTORY_SHAPES = {
+    "addresses": "array", "gradeLevels": "array", "internationalAddresses": "array", "identificationCodes": "text",
+    "indicators": "array_text", "institutionTelephones": "text", "schoolCategories": "text", "educationOrganizationCategories": "array",
+}
 
 
 def school_base(schools: DataFrame) -> DataFrame:
@@ -37,12 +42,9 @@ def school_base(schools: DataFrame) -> DataFrame:
     return with_reference(out, "schoolYearTypeReference", SCHOOL_YEAR_REFERENCE)
 
 
-def packed_child(child: DataFrame, name: str, keep_columns: bool = False) -> DataFrame:
-    """Keys plus ``name``: a one-element array with the JSON text of the row's non-key columns."""
-    packed = wrap_child_expr(non_key_columns(child, KEYS), "array").alias(name)
-    if keep_columns:
-        return child.select("*", packed)
-    return child.select(*KEYS, packed)
+def packed_child(child: DataFrame, name: str, shape: str = "array") -> DataFrame:
+    """Keys plus ``name``: the row's non-key columns packed as ``shape``, by default an array with their JSON text."""
+    return child.select(*KEYS, wrap_child_expr(non_key_columns(child, KEYS), shape).alias(name))
 
 
 def staged_payload(schools: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,16 +54,17 @@ def staged_payload(schools: DataFrame, children: Mapping[str, DataFrame]) -> Dat
     return to_payload(joined, KEYS)
 
 
-def directory_payload(tables: Mapping[str, DataFrame], base_name: str = "schools") -> DataFrame:
+def directory_payload(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``schoolId, primaryKey, payload`` from a folder's school tables, full-outer-joined.
 
-    The base gains ``localEducationAgencyReference``; each child keeps its columns
-    and gains its packed collection. ``tables`` is iterated in name order.
+    ``schools`` is the base and gains ``localEducationAgencyReference``. Addresses have a table of
+    their own; ``school_children`` holds the other children, told apart by ``collection``.
     """
-    base = tables[base_name].withColumn("localEducationAgencyReference", object_json(AGENCY_REFERENCE))
-    children = [packed_child(df, CHILD_COLLECTIONS.get(name, name), keep_columns=True)
-                for name, df in sorted(tables.items()) if name != base_name]
-    joined = join_all([base, *children], KEYS, "outer")
+    base = tables["schools"].withColumn("localEducationAgencyReference", object_json(AGENCY_REFERENCE))
+    others = tables["school_children"]
+    rows = {name: others.where(F.col("collection") == name).drop("collection") for name in DIRECTORY_SHAPES}
+    rows["addresses"] = tables["school_addresses"]
+    joined = join_all([base, *[packed_child(rows[name], name, shape) for name, shape in DIRECTORY_SHAPES.items()]], KEYS, "outer")
     return joined.select(
         "schoolId",
         F.to_json(F.struct(*[F.col(k) for k in KEYS])).alias("primaryKey"),
@@ -138,27 +141,55 @@ WITH b AS (
               AS localEducationAgencyReference
   FROM schools),
 a AS (
-  SELECT *,
+  SELECT schoolId, Operation,
          [json_merge_patch('{}', json_object(
             'addressTypeDescriptor', addressTypeDescriptor, 'streetNumberName', streetNumberName, 'city', city,
             'stateAbbreviationDescriptor', stateAbbreviationDescriptor, 'postalCode', postalCode,
             'nameOfCounty', nameOfCounty))::VARCHAR] AS addresses
-  FROM school_addresses)
-SELECT coalesce(b.schoolId, a.schoolId) AS schoolId,
-       json_merge_patch('{}', json_object('schoolId', coalesce(b.schoolId, a.schoolId),
-                                          'Operation', coalesce(b.Operation, a.Operation))) AS primaryKey,
+  FROM school_addresses),
+c AS (
+  SELECT schoolId, Operation, collection,
+         json_merge_patch('{}', json_object(
+            'gradeLevelDescriptor', gradeLevelDescriptor,
+            'internationalAddressTypeDescriptor', internationalAddressTypeDescriptor, 'addressLine1', addressLine1,
+            'addressLine2', addressLine2, 'countryDescriptor', countryDescriptor,
+            'educationOrganizationIdentificationSystemDescriptor', educationOrganizationIdentificationSystemDescriptor,
+            'identificationCode', identificationCode, 'indicatorDescriptor', indicatorDescriptor,
+            'indicatorGroupDescriptor', indicatorGroupDescriptor, 'indicatorLevelDescriptor', indicatorLevelDescriptor,
+            'designatedBy', designatedBy, 'indicatorValue', indicatorValue,
+            'institutionTelephoneNumberTypeDescriptor', institutionTelephoneNumberTypeDescriptor,
+            'telephoneNumber', telephoneNumber, 'schoolCategoryDescriptor', schoolCategoryDescriptor,
+            'educationOrganizationCategoryDescriptor', educationOrganizationCategoryDescriptor))::VARCHAR AS packed
+  FROM school_children),
+c1 AS (SELECT schoolId, Operation, [packed] AS gradeLevels FROM c WHERE collection = 'gradeLevels'),
+c2 AS (SELECT schoolId, Operation, [packed] AS internationalAddresses FROM c WHERE collection = 'internationalAddresses'),
+c3 AS (SELECT schoolId, Operation, packed AS identificationCodes FROM c WHERE collection = 'identificationCodes'),
+c4 AS (SELECT schoolId, Operation, '[' || packed || ']' AS indicators FROM c WHERE collection = 'indicators'),
+c5 AS (SELECT schoolId, Operation, packed AS institutionTelephones FROM c WHERE collection = 'institutionTelephones'),
+c6 AS (SELECT schoolId, Operation, packed AS schoolCategories FROM c WHERE collection = 'schoolCategories'),
+c7 AS (SELECT schoolId, Operation, [packed] AS educationOrganizationCategories FROM c WHERE collection = 'educationOrganizationCategories')
+SELECT schoolId,
+       json_merge_patch('{}', json_object('schoolId', schoolId, 'Operation', Operation)) AS primaryKey,
        json_merge_patch('{}', json_object(
-         'nameOfInstitution', b.nameOfInstitution, 'shortNameOfInstitution', b.shortNameOfInstitution,
-         'localEducationAgencyId', b.localEducationAgencyId,
-         'administrativeFundingControlDescriptor', b.administrativeFundingControlDescriptor,
-         'schoolYearTypeReference_schoolYear', b.schoolYearTypeReference_schoolYear,
-         'charterStatusDescriptor', b.charterStatusDescriptor,
-         'operationalStatusDescriptor', b.operationalStatusDescriptor, 'schoolTypeDescriptor', b.schoolTypeDescriptor,
-         'webSite', b.webSite, 'tx_NumberOfBullyingIncidents', b.tx_NumberOfBullyingIncidents,
-         'tx_NumberOfCyberbullyingIncidentsc', b.tx_NumberOfCyberbullyingIncidentsc,
-         'localEducationAgencyReference', b.localEducationAgencyReference,
-         'addressTypeDescriptor', a.addressTypeDescriptor, 'streetNumberName', a.streetNumberName, 'city', a.city,
-         'stateAbbreviationDescriptor', a.stateAbbreviationDescriptor, 'postalCode', a.postalCode,
-         'nameOfCounty', a.nameOfCounty, 'addresses', a.addresses)) AS payload
-FROM b FULL JOIN a ON b.schoolId = a.schoolId AND b.Operation = a.Operation
+         'nameOfInstitution', nameOfInstitution, 'shortNameOfInstitution', shortNameOfInstitution,
+         'localEducationAgencyId', localEducationAgencyId,
+         'administrativeFundingControlDescriptor', administrativeFundingControlDescriptor,
+         'schoolYearTypeReference_schoolYear', schoolYearTypeReference_schoolYear,
+         'charterStatusDescriptor', charterStatusDescriptor,
+         'operationalStatusDescriptor', operationalStatusDescriptor, 'schoolTypeDescriptor', schoolTypeDescriptor,
+         'webSite', webSite, 'tx_NumberOfBullyingIncidents', tx_NumberOfBullyingIncidents,
+         'tx_NumberOfCyberbullyingIncidentsc', tx_NumberOfCyberbullyingIncidentsc,
+         'localEducationAgencyReference', localEducationAgencyReference, 'addresses', addresses,
+         'gradeLevels', gradeLevels, 'internationalAddresses', internationalAddresses,
+         'identificationCodes', identificationCodes, 'indicators', indicators,
+         'institutionTelephones', institutionTelephones, 'schoolCategories', schoolCategories,
+         'educationOrganizationCategories', educationOrganizationCategories)) AS payload
+FROM b FULL JOIN a USING (schoolId, Operation)
+FULL JOIN c1 USING (schoolId, Operation)
+FULL JOIN c2 USING (schoolId, Operation)
+FULL JOIN c3 USING (schoolId, Operation)
+FULL JOIN c4 USING (schoolId, Operation)
+FULL JOIN c5 USING (schoolId, Operation)
+FULL JOIN c6 USING (schoolId, Operation)
+FULL JOIN c7 USING (schoolId, Operation)
 """

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "calendars", "calendar_grades", "schools", "school_addresses", "students", "student_other_names",
+    "calendars", "calendar_grades", "schools", "school_addresses", "school_children", "students", "student_other_names",
     "student_visas", "ssa_links", "ssa_grad_plans", "trips", "trip_topic", "crawl_pages",
 ]
 
