@@ -43,7 +43,7 @@ FAN_IN = 8
 REMEMBERED = 500_000
 
 #: Texts that are tokenised together.
-TEXTS = 500
+TEXTS = 1_000
 
 PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                              ("ids_crc32", pa.int64()), ("offset", pa.int64())]))
@@ -78,11 +78,14 @@ class WordEncoder:
         """Ids of words that follow a space."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        found = [self.known.get(w) or self.older.get(w) for w in words]
-        new = [i for i, ids in enumerate(found) if ids is None]
+        found = list(map(self.known.get, words))
+        unused = [i for i, ids in enumerate(found) if ids is None]
+        for i in unused:
+            found[i] = self.older.get(words[i])
+        new = [i for i in unused if found[i] is None]
         for i, ids in zip(new, self._ids([" " + words[i] for i in new])):
             found[i] = ids
-        self.known.update(zip(words, found))
+        self.known.update((words[i], found[i]) for i in unused)
         return found
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
