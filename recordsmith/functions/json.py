@@ -111,20 +111,39 @@ def text_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
+# A bare number and what stands before it since the last one; text inside strings is passed over whole.
+_BARE_NUMBER = (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\[\s\S])*+")*+)'
+                r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,\]}])")
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _object_or_null(text: Column, schema: T.StructType) -> Column:
+    """Struct of text fields parsed from ``text``; null unless the whole text is one JSON object.
+
+    Numbers are quoted first, so that they keep their digits as written. The object is read
+    as the first of two array elements: anything after it would spoil or displace the second.
+    """
+    end = schema.names[0]
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    both = F.from_json(F.concat(F.lit("["), quoted, F.lit(',{"%s":"end of text"}]' % end)), T.ArrayType(schema), _STRICT)
+    whole = text.rlike(r"^\s*\{") & (F.size(both) == 2) & (F.get(both, F.lit(1))[end] == "end of text")
+    return F.when(whole, F.get(both, F.lit(0)))
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses as a JSON object (not an array, scalar or bad text)."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    return _object_or_null(text, text_schema(["id"])).isNotNull()
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Struct parsed from JSON text by ``schema``.
+    """Struct parsed from JSON text by ``schema``, whose fields are text.
 
-    String fields take the text of strings and the token text of numbers and
-    booleans; missing fields are null and unknown ones dropped. Text that is
-    null, empty, cut off or not a JSON object gives a struct of nulls.
+    Fields take the text of strings and the token of numbers and booleans exactly as
+    written; missing fields are null and unknown ones dropped. Text that is null, empty,
+    cut off or not a JSON object gives a struct of nulls.
     """
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.when(is_json_object(text), F.from_json(text, schema)).otherwise(nulls)
+    return F.coalesce(_object_or_null(text, schema), nulls)
 
 
 def json_to_columns(df: DataFrame, text_col: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:

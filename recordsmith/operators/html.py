@@ -274,6 +274,13 @@ def _quote_blocks_of(root: Node) -> list[dict]:
     return out
 
 
+def _detail_links_of(root: Node, url: str) -> list[str]:
+    """Addresses of the links directly inside a span of a quote block, made absolute; malformed ones are left out."""
+    hrefs = [a.attrs.get("href") for block in root.elements() if block.tag == "div" and block.has_class("quote")
+             for span in block.child_elements("span") for a in span.child_elements("a")]
+    return [link for link in (resolve(url, href) for href in hrefs) if link is not None]
+
+
 QUOTE_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
@@ -372,6 +379,7 @@ QUOTE_PAGE_SCHEMA = T.StructType(
         T.StructField("dst_url", T.StringType()),
         T.StructField("dst_host", T.StringType()),
         T.StructField("quotes", T.ArrayType(T.StructType([f for f in QUOTE_SCHEMA.fields if f.name != "page_id"]))),
+        T.StructField("details", T.ArrayType(T.StructType([T.StructField("url", T.StringType()), T.StructField("host", T.StringType())]))),
     ]
 )
 
@@ -384,11 +392,12 @@ def _quote_page_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             root = parse_html(html)
             dst = resolve(url, _next_link_of(root))
             out.append({"page_id": page_id, "url": url, "dst_url": dst, "dst_host": host_of(dst),
-                        "quotes": _quote_blocks_of(root)})
+                        "quotes": _quote_blocks_of(root),
+                        "details": [{"url": link, "host": host_of(link)} for link in _detail_links_of(root, url)]})
         yield pd.DataFrame(out, columns=names)
 
 
 def extract_quote_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, the absolute next link (dst_url, dst_host) and all quote blocks of each page, in one parse."""
+    """page_id, url, the absolute next link (dst_url, dst_host), all quote blocks and their detail links, in one parse."""
     prepared = spread(pages.where(F.col("html").isNotNull()).select("page_id", "url", "html"))
     return prepared.mapInPandas(_quote_page_batches, QUOTE_PAGE_SCHEMA)

@@ -22,6 +22,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from recordsmith.functions import releases as R
 from recordsmith.operators.html import extract_release_rows
@@ -150,16 +151,53 @@ def snapshot_pivot(spark: SparkSession, pages: DataFrame, **allow) -> DataFrame:
     return snaps.select("page_id", R.wall_text("fetched_ts", spark).alias("Timestamp"), "snapshot")
 
 
-def indicator_messages(spark: SparkSession, pages: DataFrame, **allow) -> tuple[DataFrame, DataFrame]:
-    """(messages, ledger): one message per poll with only never-sent releases, and the sent keys."""
-    table = release_table(poll_pages(pages))
-    sends = cut_lineage(first_sends(poll_winners(candidates(table, **allow))))
+def indicator_messages(spark: SparkSession, pages: DataFrame, sent: DataFrame | None = None, **allow) -> tuple[DataFrame, DataFrame]:
+    """(messages, ledger): one message per poll with only never-sent releases, and the keys that they send.
+
+    Keys in ``sent``, an earlier ledger, are not sent again.
+    """
+    unsent = candidates(release_table(poll_pages(pages)), **allow)
+    if sent is not None:
+        unsent = new_only(unsent, sent, KEY)
+    sends = cut_lineage(first_sends(poll_winners(unsent)))
     snaps = with_snapshots(polls(pages), sends)
     messages = snaps.select("page_id", "fetched_ts", message_text(spark, F.col("fetched_ts"), F.col("snapshot")).alias("message"))
     ledger = sends.select(*KEY, F.col("fetched_ts").alias("first_sent_ts"))
     return messages, ledger
 
 
+def publish_feed(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+    """Publish one message per poll, holding what the ledger under ``root`` lacks, and extend that ledger.
+
+    Returns the messages as stored. A run that is repeated, or that takes old polls again, sends nothing twice.
+    """
+    store = LedgerStore(spark, f"{root}/ledger", LEDGER_SCHEMA)
+    sent = store.read()
+    messages, ledger = indicator_messages(spark, pages, sent)
+    path = scratch_path(spark, "indicator-feed-run")
+    messages.write.parquet(path)
+    feed = spark.read.parquet(path)
+    Topics(path=f"{root}/topic").publish(
+        feed.select(F.lit(None).cast("binary").alias("key"), F.col("message").cast("binary").alias("value")), SNAPSHOT_TOPIC)
+    store.replace(ledger if sent is None else sent.unionByName(ledger))
+    return feed
+
+
+def indicator_history(table: DataFrame) -> DataFrame:
+    """Per indicator (country and event) and schedule time, the latest known values and the actual of the release before.
+
+    The latest poll with an actual value counts, there with its first row; each series holds
+    one row per release, so the window that looks one release back stays small.
+    """
+    known = table.where((F.col("schedule_ts") <= F.col("fetched_ts")) & F.col("actual").isNotNull()
+                        & F.col("country").isNotNull() & F.col("event_name").isNotNull())
+    series, values = ["country", "event_name"], ["actual", "previous", "forecast", "page_id", "row_pos"]
+    latest = known.groupBy(*series, "schedule_ts").agg(
+        F.max_by(F.struct(*values), F.struct("fetched_ts", "page_id", -F.col("row_pos"))).alias("v"))
+    before = F.lag("v.actual").over(Window.partitionBy(*series).orderBy("schedule_ts"))
+    return latest.select(*series, "schedule_ts", "v.actual", "v.previous", "v.forecast", before.alias("prior_actual"), "v.page_id", "v.row_pos")
+
+
 def dedup_first(table: DataFrame) -> DataFrame:
     """One row per (schedule_text, event_key), the first by (fetched_ts, page_id, row_pos)."""
     rows = table.where(F.col("schedule_text").isNotNull() & F.col("event_key").isNotNull())
@@ -262,15 +300,19 @@ def snapshot_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_feed_job(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: write the sent-key ledger, publish one message per poll, return the published feed."""
-    messages, ledger = indicator_messages(spark, _pages(spark, folder))
-    root = scratch_path(spark, "indicator-feed")
-    messages.write.parquet(f"{root}/feed")
-    feed = spark.read.parquet(f"{root}/feed")
-    LedgerStore(spark, f"{root}/ledger", LEDGER_SCHEMA).replace(ledger)
-    topics = Topics(path=f"{root}/topic")
-    topics.publish(feed.select(F.lit(None).cast("binary").alias("key"), F.col("message").cast("binary").alias("value")),
-                   SNAPSHOT_TOPIC)
-    return feed
+    return publish_feed(spark, _pages(spark, folder), scratch_path(spark, "indicator-feed"))
+
+
+def indicator_feed_resume_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two backfills with one ledger: the polls before July 2024, then all polls; returns the second feed."""
+    root, pages = scratch_path(spark, "indicator-feed"), _pages(spark, folder)
+    publish_feed(spark, pages.where(F.col("fetched_ts") < F.lit(LEDGER_CUTOFF)), root)
+    return publish_feed(spark, pages, root)
+
+
+def indicator_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Time series of every indicator from the stored polls."""
+    return indicator_history(release_table(poll_pages(_pages(spark, folder))))
 
 
 def revisions(table: DataFrame) -> DataFrame:

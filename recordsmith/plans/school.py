@@ -13,13 +13,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.functions.json import non_key_columns, object_json, to_payload, with_reference, wrap_child_expr
 from recordsmith.operators.joins import join_all
-from recordsmith.operators.entity import Child, EntitySpec, Reference
+from recordsmith.operators.entity import Child, Collections, EntitySpec, Reference
 from recordsmith.operators.entity import nested_documents as entity_documents
 from recordsmith.session import load
 from recordsmith.sources.tables import read_table_dir
@@ -82,6 +83,11 @@ SCHOOL_DOCUMENT = EntitySpec(
 )
 
 
+# The same with the seven kinds of rows that school_children holds.
+SCHOOL_FULL_DOCUMENT = replace(SCHOOL_DOCUMENT, children=[
+    *SCHOOL_DOCUMENT.children, Collections("school_children", "collection", [n for n in DIRECTORY_SHAPES if n != "addresses"])])
+
+
 def nested_documents(schools: DataFrame, addresses: DataFrame) -> DataFrame:
     """``schoolId, Operation, document`` for every key in either table (orphans included)."""
     return entity_documents(SCHOOL_DOCUMENT, schools, {"school_addresses": addresses})
@@ -104,6 +110,12 @@ def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     return nested_documents(load(spark, folder, "schools"), load(spark, folder, "school_addresses"))
 
 
+def full_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per school with all eight of its child collections; child rows without a school are kept."""
+    tables = {name: load(spark, folder, name) for name in ("school_addresses", "school_children")}
+    return entity_documents(SCHOOL_FULL_DOCUMENT, load(spark, folder, "schools"), tables)
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB dialect)
 # json_merge_patch('{}', ...) drops null members, as Spark's to_json does for struct fields.
 

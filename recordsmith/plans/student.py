@@ -17,6 +17,7 @@ the plan can be built: one aggregate pass per child table, returning one row.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from recordsmith.functions.cleaning import clean_text, na_to_null, trim_columns
 from recordsmith.functions.json import non_key_columns, with_reference, wrap_child_expr
 from recordsmith.operators.joins import join_all
 from recordsmith.operators.profile import columns_within
-from recordsmith.operators.entity import Child, EntitySpec, Reference
+from recordsmith.operators.entity import Child, Collections, EntitySpec, Reference
 from recordsmith.operators.entity import nested_documents as entity_documents
 from recordsmith.session import load, scratch_path
 from recordsmith.sources.csv import read_csv
@@ -118,6 +119,12 @@ STUDENT_DOCUMENT = EntitySpec(
 )
 
 
+# The same with the three kinds of rows that student_children holds.
+STUDENT_FULL_DOCUMENT = replace(STUDENT_DOCUMENT, children=[
+    *STUDENT_DOCUMENT.children,
+    Collections("student_children", "collection", ["identificationDocuments", "crisisEvents", "studentCensusBlockGroups"])])
+
+
 def nested_documents(students: DataFrame, other_names: DataFrame, visas: DataFrame) -> DataFrame:
     """``studentUniqueId, Operation, document`` per distinct cleaned student row; students without children kept."""
     return entity_documents(STUDENT_DOCUMENT, clean_text(students),
@@ -201,3 +208,9 @@ def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Nested documents built from the tables in ``folder``."""
     return nested_documents(load(spark, folder, "students"), load(spark, folder, "student_other_names"),
                             load(spark, folder, "student_visas"))
+
+
+def full_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One document per student with all five of its child collections; students without children are kept."""
+    tables = {name: clean_text(load(spark, folder, name)) for name in ("student_other_names", "student_visas", "student_children")}
+    return entity_documents(STUDENT_FULL_DOCUMENT, clean_text(load(spark, folder, "students")), tables)

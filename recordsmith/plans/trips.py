@@ -7,13 +7,15 @@ a Parquet folder of message rows unless given another transport.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordsmith.functions.json import decode_json, is_json_object, text_schema
 from recordsmith.functions.text import format_timestamps
 from recordsmith.operators.rows import ascending_nulls_first, first_n, first_per_key, with_row_ids
-from recordsmith.session import load, scratch_path, table_path
+from recordsmith.session import cut_lineage, load, scratch_path, table_path
 from recordsmith.sources.topics import Topics, to_messages
 
 TRIP_TOPIC = "trips.green.v1"
@@ -27,7 +29,7 @@ MESSAGE_FIELDS = [
 ]
 MESSAGE_SCHEMA = text_schema(MESSAGE_FIELDS)
 BIGINT_FIELDS = ["id", "VendorID", "PULocationID", "DOLocationID"]
-_WALL_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_WALL_TIME_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 _INTEGER_RE = r"^\s*[+-]?\d+\s*$"
 _NUMBER_RE = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -64,9 +66,12 @@ def roundtrip(spark: SparkSession, trips: DataFrame, topics: Topics, topic: str,
     return decode_trip_messages(topics.read(spark, topic), keep=[])
 
 
-def dedup_messages(messages: DataFrame) -> DataFrame:
-    """One message per non-null key, the earliest by (timestamp, partition, offset); null-key messages all kept."""
-    cols = ["key", "value", "partition", "offset", "timestamp"]
+def dedup_messages(messages: DataFrame, carried: Sequence[str] = ("value",)) -> DataFrame:
+    """One message per non-null key, the earliest by (timestamp, partition, offset); null-key messages all kept.
+
+    Returns those columns, the key and the ``carried`` ones.
+    """
+    cols = ["key", *carried, "partition", "offset", "timestamp"]
     keyed = messages.where(F.col("key").isNotNull()).select(*cols)
     best = first_per_key(keyed, ["key"], ["timestamp", "partition", "offset"])
     return best.select(*cols).unionByName(messages.where(F.col("key").isNull()).select(*cols))
@@ -75,7 +80,7 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 def quarantine_reason(value: Column) -> Column:
     """``null_value``, ``bad_json`` or ``missing_id`` for an undecodable message; null otherwise."""
     text = value.cast("string")
-    trip_id = F.get_json_object(text, "$.id")
+    trip_id = decode_json(text, text_schema(["id"]))["id"]
     return (
         F.when(text.isNull() | (text == F.lit("")), F.lit("null_value"))
         .when(~is_json_object(text), F.lit("bad_json"))
@@ -88,9 +93,9 @@ def classify(messages: DataFrame) -> DataFrame:
     return messages.withColumn("reason", quarantine_reason(F.col("value")))
 
 
-def typed_trips(decoded: DataFrame) -> DataFrame:
-    """Text fields to types: ids and zones bigint, times wall-clock timestamps, the rest double."""
-    out = []
+def typed_trips(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` columns, then text fields to types: ids and zones bigint, times wall-clock timestamps, the rest double."""
+    out = [F.col(k) for k in keep]
     for name in MESSAGE_FIELDS:
         c = F.btrim(F.col(name))
         if name in BIGINT_FIELDS:
@@ -106,12 +111,37 @@ def typed_trips(decoded: DataFrame) -> DataFrame:
 
 def ingest(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed trips, quarantine): redeliveries dropped, undecodable messages set aside with their raw value."""
-    marked = classify(dedup_messages(messages))
+    marked = cut_lineage(classify(dedup_messages(messages)))  # both outputs read it
     quarantine = marked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value")
     good = marked.where(F.col("reason").isNull())
     return typed_trips(decode_trip_messages(good, keep=[])), quarantine
 
 
+def delivery_lag(messages: DataFrame) -> DataFrame:
+    """Per day of drop-off: messages and the smallest, median, 99th percentile and largest lag in seconds.
+
+    The lag runs from the drop-off, read as UTC, to the message's timestamp. Redeliveries count
+    again; messages without a valid drop-off time do not. All lags are numbered in one
+    distributed sort, where a day's percentiles stand at known places however many it has.
+    """
+    dropoff = decode_json(F.col("value").cast("string"), text_schema(["lpep_dropoff_datetime"]))["lpep_dropoff_datetime"]
+    timed = messages.select("timestamp", dropoff.alias("dropoff")).where(F.col("dropoff").rlike(_WALL_TIME_RE))
+    instant = F.concat("dropoff", F.lit("Z")).try_cast("timestamp")
+    lags = timed.where(instant.isNotNull()).select(
+        F.substring("dropoff", 1, 10).cast("date").alias("day"),
+        ((F.unix_micros("timestamp") - F.unix_micros(instant)) / 1e6).alias("lag"))
+    placed = cut_lineage(with_row_ids(lags, ascending_nulls_first(["day", "lag"])))
+    days = placed.groupBy("day").agg(F.min("id").alias("first"), F.count("*").alias("messages"),
+                                     F.min("lag").alias("min_lag"), F.max("lag").alias("max_lag"))
+    found = {}
+    for percent in (50, 99):
+        place = F.expr(f"first + (messages * {percent} + 99) div 100 - 1")
+        wanted = days.select(place.alias("id"))
+        found[percent] = placed.join(wanted, on="id").select("day", F.col("lag").alias(f"p{percent}_lag"))
+    return days.join(found[50], on="day").join(found[99], on="day").select(
+        "day", "messages", "min_lag", "p50_lag", "p99_lag", "max_lag")
+
+
 # ------------------------------------------------------------------ jobs over a folder of tables
 
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,20 +213,19 @@ def trip_topic_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_topic_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write typed trips and the quarantine table; return the typed trips as stored.
-
-    Both outputs come from one de-duplicated, classified pass over the topic,
-    kept for the two writes instead of being recomputed for each.
-    """
-    marked = classify(dedup_messages(_topic(folder).read(spark, TRIP_TOPIC))).persist()
+    """Write typed trips and the quarantine table; return the typed trips as stored."""
+    trips, quarantine = ingest(_topic(folder).read(spark, TRIP_TOPIC))
     root = scratch_path(spark, "trip-ingest")
-    marked.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "key", "value").write.parquet(
-        f"{root}/quarantine")
-    typed_trips(decode_trip_messages(marked.where(F.col("reason").isNull()), keep=[])).write.parquet(f"{root}/trips")
-    marked.unpersist()
+    quarantine.write.parquet(f"{root}/quarantine")
+    trips.write.parquet(f"{root}/trips")
     return spark.read.parquet(f"{root}/trips")
 
 
+def trip_topic_delivery_lag_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How late trip messages arrive, per day of drop-off."""
+    return delivery_lag(_topic(folder).read(spark, TRIP_TOPIC))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB dialect)
 
 PARQUET_SCAN_SQL = "SELECT * FROM trips"
@@ -225,6 +254,19 @@ TOPIC_BATCH_SCAN_SQL = """
 SELECT "partition", "offset", decode(value) AS json FROM trip_topic WHERE topic = 'trips.green.v1'
 """
 
+TRIP_TOPIC_DELIVERY_LAG_SQL = """
+WITH m AS (
+  SELECT "timestamp" AS arrived,
+         CASE WHEN json_valid(decode(value)) THEN json_extract_string(decode(value), '$.lpep_dropoff_datetime') END AS dropoff
+  FROM trip_topic WHERE topic = 'trips.green.v1'),
+l AS (
+  SELECT try_strptime(dropoff, '%Y-%m-%d %H:%M:%S') AS t, (epoch_us(arrived) - epoch_us(t)) / 1e6 AS lag
+  FROM m WHERE regexp_full_match(dropoff, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}'))
+SELECT t::DATE AS day, count(*) AS messages, min(lag) AS min_lag, quantile_disc(lag, 0.5) AS p50_lag,
+       quantile_disc(lag, 0.99) AS p99_lag, max(lag) AS max_lag
+FROM l WHERE t IS NOT NULL GROUP BY 1
+"""
+
 TRIP_TOPIC_DEDUP_SQL = """
 SELECT decode(key) AS key_text, "partition", "offset", "timestamp", decode(value) AS json
 FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset") AS rn
