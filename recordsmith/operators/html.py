@@ -135,17 +135,12 @@ class _TreeBuilder(HTMLParser):
 def spread(pages: DataFrame) -> DataFrame:
     """Give the Python parse every core.
 
-    A page table read as fewer partitions than the session's parallelism (a few
-    large files or row groups) is hash-partitioned on ``page_id`` first; page ids
-    are unique, so the pages spread evenly, and hashing (unlike round-robin) needs
-    no sort of the raw HTML to stay deterministic when a task is retried. A table
-    that already has enough partitions is left alone.
+    Pages are hash-partitioned on ``page_id``: ids are unique, so the pages of a few large
+    files or of one busy site spread evenly, and a retried task gets the same pages again.
+    Moving a page costs far less than parsing it.
     """
     ship_package(pages.sparkSession)
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
-        return pages.repartition(target, "page_id")
-    return pages
+    return pages.repartition("page_id")
 
 
 def parse_html(html: str) -> Node:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.operators.joins import join_all
 from recordsmith.operators.profile import fanout, orphan_counts, profile_cells, text_profile_rows
-from recordsmith.plans.school import SCHOOL_STAGED_PAYLOAD_SQL, staged_payload_job
+from recordsmith.plans.school import SCHOOL_STAGED_PAYLOAD_SQL
 from recordsmith.session import load
 
 ENTITY_TABLES = [
@@ -70,13 +70,14 @@ def payload_fanout_report(students: DataFrame, other_names: DataFrame, visas: Da
     return fanout({"base_rows": students, "other_name_rows": other_names, "visa_rows": visas}, STUDENT_KEYS)
 
 
-def payload_row_count(payloads: DataFrame, base: DataFrame, keys: list[str]) -> DataFrame:
-    """payload_rows, base_rows and distinct_keys (a null key part counts as a value), as one row."""
-    per_key = payloads.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    base_rows = base.count()
-    return per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("payload_rows"),
-        F.lit(base_rows).cast("bigint").alias("base_rows"),
+def payload_row_count(tables: dict[str, DataFrame], base: str, keys: list[str]) -> DataFrame:
+    """payload_rows, base_rows and distinct_keys (a null key part counts as a value) of the tables' outer join, as one row.
+
+    The payload's size follows from the rows per key, so no payload is built.
+    """
+    return fanout(tables, keys).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("payload_rows"),
+        F.coalesce(F.sum(base), F.lit(0)).alias("base_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
     )
 
@@ -117,7 +118,7 @@ def join_all_inner_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_row_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, base row count and distinct keys of the literal school payloads."""
-    return payload_row_count(staged_payload_job(spark, folder), load(spark, folder, "schools"), ["schoolId", "Operation"])
+    return payload_row_count(_tables(spark, folder, ["schools", "school_addresses"]), "schools", ["schoolId", "Operation"])
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB dialect)

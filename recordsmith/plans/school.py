@@ -23,7 +23,6 @@ from recordsmith.operators.joins import join_all
 from recordsmith.operators.entity import Child, Collections, EntitySpec, Reference
 from recordsmith.operators.entity import nested_documents as entity_documents
 from recordsmith.session import load
-from recordsmith.sources.tables import read_table_dir
 
 KEYS = ["schoolId", "Operation"]
 AGENCY_REFERENCE = {"localEducationAgencyId": "localEducationAgencyId"}
@@ -101,8 +100,8 @@ def staged_payload_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directory_payload_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``school*`` table of ``folder``, each file its own table, in sorted name order."""
-    return directory_payload(read_table_dir(spark, folder, prefix="school"))
+    """Schools joined with the rows of both child tables of ``folder``."""
+    return directory_payload({name: load(spark, folder, name) for name in ("schools", "school_addresses", "school_children")})
 
 
 def nested_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from recordsmith.operators.ledger import new_only
 from recordsmith.plans import releases as P
 from recordsmith.session import scratch_path, table_path
 from recordsmith.sources.files import exists, stream_location
+from recordsmith.sources.topics import Topics
 
 PAGE_SCHEMA = T.StructType(
     [
@@ -78,9 +79,14 @@ class NewReleaseBatches:
 
 
 class SnapshotBatches:
-    """``foreachBatch`` handler: one snapshot message per poll of the batch, new releases only."""
+    """``foreachBatch`` handler: one snapshot message per poll of the batch, new releases only.
 
-    def __init__(self, out_root: str, ledger_root: str):
+    The messages also go to ``topics``, if given, keyed by page. A replayed batch publishes
+    the same messages under the same keys again, as any topic may deliver a message twice.
+    """
+
+    def __init__(self, out_root: str, ledger_root: str, topics: Topics | None = None):
+        self.topics = topics
         self.out_root = out_root
         self.ledger_root = ledger_root
 
@@ -91,8 +97,11 @@ class SnapshotBatches:
         snaps = P.with_snapshots(P.polls(pages), fresh)
         messages = snaps.select("page_id", "fetched_ts",
                                 P.message_text(spark, F.col("fetched_ts"), F.col("snapshot")).alias("message"))
-        _write_partition(messages, self.out_root, batch_id)
+        written = spark.read.parquet(_write_partition(messages, self.out_root, batch_id))
         _write_partition(fresh.select(*P.KEY, F.col("fetched_ts").alias("first_sent_ts")), self.ledger_root, batch_id)
+        if self.topics:
+            self.topics.publish(written.select(F.col("page_id").cast("string").cast("binary").alias("key"),
+                                               F.col("message").cast("binary").alias("value")), P.SNAPSHOT_TOPIC)
         fresh.unpersist()
         pages.unpersist()
 
@@ -115,6 +124,7 @@ def stream_new_releases_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored pages; return the published snapshot per poll."""
     root = scratch_path(spark, "snapshot-stream")
-    run(spark, table_path(folder, "crawl_pages"), SnapshotBatches(f"{root}/topic", f"{root}/ledger"), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/topic").select("page_id", "fetched_ts", "message")
+    run(spark, table_path(folder, "crawl_pages"), SnapshotBatches(f"{root}/out", f"{root}/ledger", Topics(path=f"{root}/topic")),
+        f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/out").select("page_id", "fetched_ts", "message")
 
