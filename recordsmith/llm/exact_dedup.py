@@ -106,7 +106,8 @@ def content_runs(df: DataFrame, text_col: str = "text", id_col: str = "doc_id",
     """Sort ``df`` by content and name the run of equal texts of every row.
 
     Returns ``row`` (the other columns as a struct), ``body`` (the text, if ``keep_text``),
-    ``digest``, ``home_part`` and ``home_run`` (together the group of equal texts) and
+    ``digest``, ``part`` and ``run`` (together the copies that one sorted partition holds),
+    ``home_part`` and ``home_run`` (together the whole group of equal texts) and
     ``kept`` (true for one row of each group: that with the smallest or largest id, null ids
     last). Null texts equal the empty text. Repeated rows count as copies of each other.
     """
@@ -131,16 +132,21 @@ def content_runs(df: DataFrame, text_col: str = "text", id_col: str = "doc_id",
             .withColumn("kept", F.col("first") & F.col("home_run").isNull())
             .withColumn("home_run", F.coalesce("home_run", "run"))
             .withColumn("home_part", F.coalesce("home_part", "part"))
-            .drop("part", "run", "first", "start_text", "end_text"))
+            .drop("first", "start_text", "end_text"))
 
 
 def label_copies(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", keep: str = "smallest") -> DataFrame:
-    """One row per document with the id of the copy that stays, the group's size, ``kept`` and the text's SHA-256."""
+    """One row per document with the id of the copy that stays, the group's size, ``kept`` and the text's SHA-256.
+
+    Totals of a group are looked up by sorted partition, so a group that fills many partitions stays spread out.
+    """
     runs = content_runs(df.select(id_col, text_col), text_col, id_col, keep, keep_text=False)
     doc = F.col(f"row.`{id_col}`")
-    best = F.min(doc) if keep == "smallest" else F.max(doc)
-    groups = runs.groupBy("home_part", "home_run").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
-    return runs.join(groups, ["home_part", "home_run"]).select(
+    best = F.min if keep == "smallest" else F.max
+    parts = runs.groupBy("part", "run", "home_part", "home_run").agg(best(doc).alias("best"), F.count("*").alias("n"))
+    group = Window.partitionBy("home_part", "home_run")  # one row per partition that holds copies
+    totals = parts.select("part", "run", best("best").over(group).alias("keep_id"), F.sum("n").over(group).alias("group_size"))
+    return runs.join(totals, ["part", "run"]).select(
         doc.alias(id_col), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
