@@ -56,7 +56,8 @@ def _grow(pages: DataFrame, level: int) -> DataFrame:
     kids = pages.where("segment is not null").groupBy(*node, "segment").agg(
         F.count("*").alias("n"), F.count_if(F.col("label") == "block").alias("bad"), F.count("label").alias("known"))
     totals = kids.groupBy(*node).agg(F.sum("n").alias("total"))
-    literal = kids.join(totals, node).where(F.col("n") >= F.greatest(F.lit(LEAST), SHARE * F.col("total")))
+    # rare segments, most of a busy host's, go before they are dealt out by host
+    literal = kids.where(F.col("n") >= LEAST).join(totals, node).where(F.col("n") >= SHARE * F.col("total"))
     # at most 1 / SHARE literal branches under a node, so these windows are short
     by_share = Window.partitionBy(*node).orderBy(F.col("bad") / F.greatest("known", F.lit(1)), "segment")
     apart = F.abs(F.col("bad") / F.col("known") - F.lag("bad").over(by_share) / F.lag("known").over(by_share))
