@@ -3,21 +3,21 @@
 ``new_only`` suppresses rows whose key is in the ledger (a revision under an old
 key is never re-sent); ``merge_ledger`` adds new keys, old entries winning.
 ``LedgerStore`` keeps the ledger as versioned Parquet folders: a merge writes a
-complete new version beside the old one and then moves it into place, so a
-reader always sees one whole version, never a half-written one.
+new version beside the old one, and readers pass over a version until Spark has
+put its ``_SUCCESS`` marker there as the last step. Nothing is renamed, so this
+also holds on object stores.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsmith.sources.files import exists, list_dirs, rename
+from recordsmith.sources.files import exists, list_dirs
 
 _VERSION = re.compile(r"^v(\d{10})$")
 
@@ -59,18 +59,14 @@ class LedgerStore:
 
     def read(self) -> DataFrame | None:
         """The latest complete version, or ``None`` when no ledger has been stored."""
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v{max(versions):010d}")
+        for version in sorted(self._versions(), reverse=True):
+            path = f"{self.root}/v{version:010d}"
+            if exists(self.spark, f"{path}/_SUCCESS"):
+                return self.spark.read.schema(self.schema).parquet(path)
+        return None
 
     def replace(self, ledger: DataFrame) -> str:
-        """Store ``ledger`` as the next version; returns its path."""
-        versions = self._versions()
-        target = f"{self.root}/v{(max(versions) + 1 if versions else 1):010d}"
-        staging = f"{self.root}/_staging-{uuid.uuid4().hex}"
-        ledger.write.parquet(staging)
-        if exists(self.spark, target):
-            raise RuntimeError(f"ledger version {target} appeared during the write")
-        rename(self.spark, staging, target)
+        """Store ``ledger`` as the next version; returns its path. Fails if another writer has taken that number."""
+        target = f"{self.root}/v{max(self._versions(), default=0) + 1:010d}"
+        ledger.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
         return target

@@ -42,6 +42,16 @@ def test_ledger_store_versions(spark):
     assert store.read().count() == 2
 
 
+def test_ledger_readers_pass_over_an_unfinished_version(spark):
+    store = LedgerStore(spark, f"{shared_root(spark)}/ledger-test-{uuid.uuid4().hex}", SCHEMA)
+    one, two = (spark.createDataFrame([("a", "x", ts(1)), ("b", "y", ts(2))][:n], SCHEMA) for n in (1, 2))
+    store.replace(one)
+    # a writer that was lost before its last step
+    two.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store.root}/v0000000002")
+    assert store.read().count() == 1
+    assert store.replace(two).endswith("v0000000003") and store.read().count() == 2
+
+
 def pages_df(spark, rows):
     fetched = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     data = [(i, url, fetched, status, html) for i, (url, status, html) in enumerate(rows)]
