@@ -26,6 +26,9 @@ DEPTH = 4
 #: Share of its node's pages that a segment needs to stay literal, and the least number of them.
 SHARE, LEAST = 0.02, 5
 
+#: Parts that the pages of one host or template are dealt to when they are joined.
+SALTS = 32
+
 #: Smoothed share of blocked pages from which a template is rejected; a template without labels has one half.
 PURITY = 0.9
 
@@ -49,6 +52,11 @@ def rule_of(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     return rule, verdict
 
 
+def _for_each_salt(small: DataFrame) -> DataFrame:
+    """A copy of each row for every ``salt`` that pages have, so that a busy host's pages meet them in many tasks."""
+    return small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
 def _grow(pages: DataFrame, level: int) -> DataFrame:
     """Extend each page's template by its segment at ``level``: literal, merged with its like, or a wildcard."""
     node = ["host", "template"]
@@ -66,7 +74,7 @@ def _grow(pages: DataFrame, level: int) -> DataFrame:
     literal = literal.withColumn("alike", alike).withColumn("class", F.sum(F.when(F.col("alike"), 0).otherwise(1)).over(by_share))
     named = literal.withColumn("branch", F.array_join(F.sort_array(F.collect_set("segment").over(Window.partitionBy(*node, "class"))), "|"))
     step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
-    return (pages.join(named.select(*node, "segment", "branch"), [*node, "segment"], "left")
+    return (pages.join(_for_each_salt(named.select(*node, "segment", "branch")), [*node, "segment", "salt"], "left")
             .withColumn("template", F.concat("template", step)).drop("branch", "segment"))
 
 
@@ -85,12 +93,12 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col:
              .withColumns({"rule": rule, "ruled": verdict})
              .withColumn("label", F.coalesce("label", "ruled") if not label_col else F.col("label"))
              .withColumns({"segments": F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts),
-                           "template": F.lit("")}))
+                           "template": F.lit(""), "salt": F.pmod(F.xxhash64("id", "path"), F.lit(SALTS)).cast("int")}))
     for level in range(DEPTH + 1):
         pages = cut_lineage(_grow(pages, level))
     known = pages.where("label is not null").groupBy("host", "template").agg(
         ((F.count_if(F.col("label") == "block") + 1) / (F.count("*") + 2)).alias("purity"))
-    judged = pages.join(known, ["host", "template"], "left").withColumn("purity", F.coalesce("purity", F.lit(0.5)))
+    judged = pages.join(_for_each_salt(known), ["host", "template", "salt"], "left").withColumn("purity", F.coalesce("purity", F.lit(0.5)))
     learnt = F.when(F.col("purity") >= PURITY, "block").otherwise("allow")
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"), "template", "purity")
 
