@@ -55,12 +55,13 @@ def term_hashes(text: Column) -> Column:
 
 @dataclass
 class FactorizationMachine:
-    """Bias, a weight per term and a factor vector per term; ``terms`` maps a hashed term to its row."""
+    """Bias, a weight per term and a factor vector per term; ``terms`` maps a hashed term to its row, ``learnt`` counts the texts it was fitted on."""
 
     terms: dict[int, int]
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    learnt: int
 
     def logit(self, rows: list[int]) -> float:
         """Log odds of a text that holds the terms in ``rows``."""
@@ -95,7 +96,7 @@ def fit_machine(terms: list[int], rows: list[list[int]], labels: list[int], fact
             m += 0.1 * (g - m)
             s += 0.001 * (g * g - s)
             p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
-    return FactorizationMachine(index, float(params[0][0]), params[1].astype(np.float64), params[2].astype(np.float64))
+    return FactorizationMachine(index, float(params[0][0]), params[1].astype(np.float64), params[2].astype(np.float64), len(rows))
 
 
 def train(df: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id", label_col: str = "toxic",
@@ -133,7 +134,9 @@ def toxicity(text: Column, model: FactorizationMachine) -> Column:
 
 
 def drop_toxic(df: DataFrame, model: FactorizationMachine, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``df`` that score below ``threshold``; null texts count as empty."""
+    """The rows of ``df`` that score below ``threshold``, or all if the model has learnt from no text; null texts count as empty."""
+    if not model.learnt:
+        return df
     return python_ready(df).where(toxicity(text_or_empty(text_col), model) < threshold)
 
 
