@@ -155,9 +155,9 @@ def near_links(prints: DataFrame, radius: int, crowd: int = CROWD) -> DataFrame:
 
 def label_near_copies(df: DataFrame, shingle_words: int, radius: int, text_col: str = "text", id_col: str = "doc_id",
                       crowd: int = CROWD) -> DataFrame:
-    """``id_col``, ``print`` (the fingerprint), ``tie`` (a hash of the text) and ``component_id`` of each document.
+    """``id_col``, ``print`` (the fingerprint), ``tie`` (a hash of the text), ``root`` and ``component_id`` of each document.
 
-    ``component_id`` is the smallest id that links reach from the document, itself included;
+    ``root`` is the fingerprint that names the document's group. ``component_id`` is the smallest id that links reach from the document, itself included;
     null ids count only where a component has no other. Null texts count as empty, and texts
     without words share fingerprint 0. Repeated rows get equal results.
     """
@@ -167,21 +167,23 @@ def label_near_copies(df: DataFrame, shingle_words: int, radius: int, text_col:
     roots = connected_components(near_links(firsts.select(F.col("print").alias("a")), radius, crowd))
     rooted = firsts.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("print", "component_id"), "print").select(
-        F.col("id").alias(id_col), "print", "tie", "component_id")
+    return prints.join(rooted.join(smallest, "root").select("print", "root", "component_id"), "print").select(
+        F.col("id").alias(id_col), "print", "tie", "root", "component_id")
 
 
 def drop_near_copies(df: DataFrame, shingle_words: int, radius: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``df`` with one document of each group of linked texts, that with the smallest id; all its columns stay.
 
-    Repeated rows and rows that share the smallest id of a group count as one. Rows with a
-    null id cannot be told apart and all stay.
+    Repeated rows and rows that share the smallest id of a group count as one; unrelated texts
+    under one id belong to different groups, which each keep theirs. Rows with a null id cannot
+    be told apart and all stay.
     """
     labels = label_near_copies(df, shingle_words, radius, text_col, id_col)
-    chosen = (labels.where(F.col(id_col) == F.col("component_id")).groupBy("component_id").agg(F.min("tie").alias("_tie"))
-              .withColumnRenamed("component_id", "_id"))
-    is_chosen = (F.col(id_col) == F.col("_id")) & (F.xxhash64(text_or_empty(text_col)) == F.col("_tie"))
-    named = df.where(F.col(id_col).isNotNull()).join(chosen, is_chosen, "left_semi").dropDuplicates([id_col])
+    chosen = (labels.where(F.col(id_col) == F.col("component_id")).groupBy("root", F.col("component_id").alias("_id")).agg(F.min("tie").alias("_tie"))
+              .select("_id", "_tie"))
+    tied = df.where(F.col(id_col).isNotNull()).withColumn("_text_hash", F.xxhash64(text_or_empty(text_col)))
+    is_chosen = (F.col(id_col) == F.col("_id")) & (F.col("_text_hash") == F.col("_tie"))
+    named = tied.join(chosen, is_chosen, "left_semi").dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
     return named.unionByName(df.where(F.col(id_col).isNull()))
 
 

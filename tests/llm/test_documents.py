@@ -84,6 +84,13 @@ def test_one_near_copy_stays(docs):
     assert ids.count(6) == 1 and {1, 3, 5, 8} <= set(ids) and not {2, 4, 9} & set(ids) and ids.count(None) == 2
 
 
+def test_groups_that_share_their_smallest_id_each_keep_a_document(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(300)) for w in "ab")
+    rows = [(1, one), (2, one), (1, other), (3, other), (1, other)]
+    kept = simhash_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), 4, 4)
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (1, other)]
+
+
 def test_mixing_meets_targets(docs, spark):
     many = spark.range(4000).selectExpr("id AS doc_id", "repeat('w ', cast(1 + id % 50 AS int)) AS text", "if(id % 10 < 7, 'big', if(id % 10 < 9, 'mid', null)) AS source")
     plan = source_mixing.planned_copies(many).selectExpr("row.source", "size", "source_size", "target", "copies").toPandas()
