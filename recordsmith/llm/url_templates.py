@@ -1,10 +1,11 @@
 """URL filter from path templates.
 
-The paths of each host form a tree. At every level a segment stays as it is if a fair share
-of its node's pages has it; all others, such as article numbers, become one wildcard.
-Literal branches with labels whose shares of blocked pages do not differ beyond chance are
-merged. A template is rejected if its smoothed share of blocked pages is high. Explicit
-rules go first and, where no other labels are given, serve as the labels.
+The paths of each host form a tree. At every level a segment stays as it is if enough pages
+have it, however busy the host is; all others, such as article numbers, become one wildcard.
+Literal branches are merged if neither their shares of labelled pages nor those of blocked
+pages differ from their siblings' beyond chance. A template is rejected if its smoothed share
+of blocked pages is high and its labels speak for a fair part of its pages. Explicit rules go
+first and, where no other labels are given, serve as the labels.
 """
 
 from __future__ import annotations
@@ -13,18 +14,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from recordsmith.session import cut_lineage, load
 
 #: Verdict and rule (host and path) for hosts with all their subdomains.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-#: Segments of a path that a template tells apart; what follows counts as one more.
-DEPTH = 4
-
-#: Share of its node's pages that a segment needs to stay literal, and the least number of them.
-SHARE, LEAST = 0.02, 5
+#: Pages that a segment needs to stay literal; fewer could not have a template rejected by themselves.
+LEAST = 5
 
 #: Parts that the pages of one host or template are dealt to when they are joined.
 SALTS = 32
@@ -32,6 +29,10 @@ SALTS = 32
 #: Smoothed share of blocked pages from which a template is rejected; a template without labels has one half.
 PURITY = 0.9
 
+#: A template is rejected only if its share of labelled pages is at least this part of its host's. Rules label every page
+#: that they mean, so where they are the labels, this part of the template's pages must have one.
+FAIR = 0.5
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a url; both empty without ``://``."""
@@ -57,25 +58,48 @@ def _for_each_salt(small: DataFrame) -> DataFrame:
     return small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
 
 
+def _differs(part: str, whole: str) -> Column:
+    """Whether the share ``part`` / ``whole`` of a branch is beyond chance another than that of its siblings together."""
+    others, n = F.col(f"all_{part}") - F.col(part), F.col(f"all_{whole}") - F.col(whole)
+    apart = F.abs(F.try_divide(part, whole) - F.try_divide(others, n))
+    chance = F.sqrt(0.5 * F.log(F.lit(40.0))) * (F.try_divide(F.lit(1), F.sqrt(whole)) + F.try_divide(F.lit(1), F.sqrt(n)))
+    return F.coalesce(apart >= chance, F.lit(False))
+
+
 def _grow(pages: DataFrame, level: int) -> DataFrame:
     """Extend each page's template by its segment at ``level``: literal, merged with its like, or a wildcard."""
     node = ["host", "template"]
     pages = pages.withColumn("segment", F.get("segments", F.lit(level)))
-    kids = pages.where("segment is not null").groupBy(*node, "segment").agg(
+    kids = pages.groupBy(*node, "segment").agg(
         F.count("*").alias("n"), F.count_if(F.col("label") == "block").alias("bad"), F.count("label").alias("known"))
-    totals = kids.groupBy(*node).agg(F.sum("n").alias("total"))
     # rare segments, most of a busy host's, go before they are dealt out by host
-    literal = kids.where(F.col("n") >= LEAST).join(totals, node).where(F.col("n") >= SHARE * F.col("total"))
-    # at most 1 / SHARE literal branches under a node, so these windows are short
-    by_share = Window.partitionBy(*node).orderBy(F.col("bad") / F.greatest("known", F.lit(1)), "segment")
-    apart = F.abs(F.col("bad") / F.col("known") - F.lag("bad").over(by_share) / F.lag("known").over(by_share))
-    chance = F.sqrt(0.5 * F.log(F.lit(40.0))) * (1 / F.sqrt("known") + 1 / F.sqrt(F.lag("known").over(by_share)))
-    alike = F.coalesce((F.col("known") > 0) & (F.lag("known").over(by_share) > 0) & (apart < chance), F.lit(False))
-    literal = literal.withColumn("alike", alike).withColumn("class", F.sum(F.when(F.col("alike"), 0).otherwise(1)).over(by_share))
-    named = literal.withColumn("branch", F.array_join(F.sort_array(F.collect_set("segment").over(Window.partitionBy(*node, "class"))), "|"))
-    step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
-    return (pages.join(_for_each_salt(named.select(*node, "segment", "branch")), [*node, "segment", "salt"], "left")
-            .withColumn("template", F.concat("template", step)).drop("branch", "segment"))
+    totals = kids.groupBy(*node).agg(*[F.sum(c).alias(f"all_{c}") for c in ("n", "bad", "known")])
+    literal = (kids.where(F.col("n") >= LEAST).join(totals, node)
+               .withColumn("own", _differs("known", "n") | _differs("bad", "known")))
+    # the merged branch has the names of its first and last segment; without labels there is nothing to share
+    merged = literal.where("not own").groupBy(*node).agg(
+        F.min("segment").alias("first"), F.max("segment").alias("last"), F.count("*").alias("many"), F.sum("known").alias("told"))
+    name = F.concat("first", F.when(F.col("many") > 2, "|..|").otherwise("|"), "last")
+    named = literal.select(*node, "segment", "own").join(merged.where("many > 1 AND told > 0").select(*node, name.alias("name")), node, "left").select(
+        *node, "segment", F.when(F.col("own"), F.col("segment")).otherwise(F.coalesce("name", "segment")).alias("branch"))
+    return (pages.join(_for_each_salt(named), [*node, "segment", "salt"], "left")
+            .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("branch", F.lit("*")))).drop("branch", "segment"))
+
+
+def _templates(pages: DataFrame) -> DataFrame:
+    """``pages`` with the template of their whole path."""
+    level, done = 0, []
+    while True:
+        ended = F.size("segments") <= level
+        done.append(pages.where(ended))
+        pages = pages.where(~ended)
+        if pages.count() < LEAST:  # no segment can be literal any more
+            break
+        pages, level = cut_lineage(_grow(pages, level)), level + 1
+    rest = pages.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("segments") - level)))
+    for part in done:
+        rest = rest.unionByName(part)
+    return rest
 
 
 def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col: str = "url", id_col: str = "page_id",
@@ -92,14 +116,17 @@ def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col:
     pages = (df.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), label.alias("label"))
              .withColumns({"rule": rule, "ruled": verdict})
              .withColumn("label", F.coalesce("label", "ruled") if not label_col else F.col("label"))
-             .withColumns({"segments": F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts),
-                           "template": F.lit(""), "salt": F.pmod(F.xxhash64("id", "path"), F.lit(SALTS)).cast("int")}))
-    for level in range(DEPTH + 1):
-        pages = cut_lineage(_grow(pages, level))
-    known = pages.where("label is not null").groupBy("host", "template").agg(
-        ((F.count_if(F.col("label") == "block") + 1) / (F.count("*") + 2)).alias("purity"))
+             .withColumns({"segments": parts, "template": F.lit(""), "salt": F.pmod(F.xxhash64("id", "path"), F.lit(SALTS)).cast("int")}))
+    pages = _templates(cut_lineage(pages))
+    counts = pages.groupBy("host", "template").agg(F.count("*").alias("n"), F.count("label").alias("known"), F.count_if(F.col("label") == "block").alias("bad"))
+    usual = F.lit(1.0)
+    if label_col:
+        hosts = counts.groupBy("host").agg((F.sum("known") / F.sum("n")).alias("usual"))
+        counts, usual = counts.where("known > 0").join(hosts, "host"), F.col("usual")
+    known = counts.where("known > 0").select("host", "template", ((F.col("bad") + 1) / (F.col("known") + 2)).alias("purity"),
+                                             (F.col("known") >= FAIR * usual * F.col("n")).alias("fair"))
     judged = pages.join(_for_each_salt(known), ["host", "template", "salt"], "left").withColumn("purity", F.coalesce("purity", F.lit(0.5)))
-    learnt = F.when(F.col("purity") >= PURITY, "block").otherwise("allow")
+    learnt = F.when((F.col("purity") >= PURITY) & F.col("fair"), "block").otherwise("allow")
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"), "template", "purity")
 
 
