@@ -227,14 +227,16 @@ def pack_documents(df: DataFrame, tokenizer: str, capacity: int = TOKENS, end_id
     packed = cut_lineage(source.mapInArrow(_pack_texts(tokenizer, end_id, capacity), SCHEMA))
     tasks, level, done = packed.rdd.getNumPartitions(), 0, [packed.where("full")]
     rest, left = packed.where("not full"), packed.where("not full").count()
-    while tasks > 1 and left > 1:
-        tasks, level = max(-(-tasks // FAN_IN), -(-left // BATCH)), level + 1
-        packed = cut_lineage(rest.select("used", "pieces").repartition(tasks).mapInArrow(_pack_again(level, capacity), SCHEMA))
+    while left > 1:
+        fewer, level = max(-(-tasks // FAN_IN), -(-left // BATCH)), level + 1
+        packed = cut_lineage(rest.select("used", "pieces").repartition(fewer).mapInArrow(_pack_again(level, capacity), SCHEMA))
         done.append(packed.where("full"))
         rest, before = packed.where("not full"), left
         left = rest.count()
-        if left > 0.99 * before:
+        # leftovers of different tasks may still fit together as long as fewer tasks follow
+        if fewer == 1 or (packed.count() == before and fewer >= tasks):
             break
+        tasks = fewer
     for sequences in done:
         rest = rest.unionByName(sequences)
     return rest.select("sequence_id", F.explode("pieces").alias("p")).select(

@@ -121,6 +121,12 @@ def test_packing_round_trip(docs):
         assert at <= 2048
 
 
+def test_small_leftovers_of_distant_tasks_share_a_sequence(spark):
+    docs = spark.range(0, 128, 1, 64).selectExpr("id AS doc_id", "trim(repeat('a ', if(id IN (0, 127), 6, 13))) AS text")
+    rows = packing.pack_documents(docs, packing.tokenizer_file(), capacity=20).collect()
+    assert len(rows) == 128 and len({r.sequence_id for r in rows}) == 127
+
+
 def test_words_encode_like_whole_texts():
     encoder = packing.shared_encoder(packing.tokenizer_file())
     rng = np.random.default_rng(3)
