@@ -100,6 +100,11 @@ def _share(count: int) -> int:
     return round(count * math.log2(count) * UNIT) if count else 0
 
 
+def _counted(counts: Column, code: Column, by: int) -> Column:
+    """``counts`` with that of ``code`` changed."""
+    return F.concat(F.slice(counts, F.lit(1), code), F.array(F.get(counts, code) + by), F.slice(counts, code + 2, F.size(counts)))
+
+
 def is_random(candidate: Column, alphabet: str, bits: float, window: int = WINDOW) -> Column:
     """Whether some window of ``candidate``, a text over ``alphabet``, has an entropy of ``bits`` or more a character."""
     steps = F.array(*[F.lit(_share(n + 1) - _share(n)).cast("long") for n in range(window)])
@@ -114,9 +119,8 @@ def is_random(candidate: Column, alphabet: str, bits: float, window: int = WINDO
         entered = F.get(steps, F.get(counts, new) - (new == old).cast("int"))
         total = state["sum"] - left + entered
         seen = F.least(state["seen"] + 1, F.lit(window))
-        return F.struct(
-            F.transform(counts, lambda n, code: n + (code == new).cast("int") - (code == old).cast("int")).alias("counts"),
-            total.alias("sum"), seen.alias("seen"), (state["random"] | ((seen == window) & (total <= most))).alias("random"))
+        return F.struct(_counted(F.when(old >= 0, _counted(counts, old, -1)).otherwise(counts), new, 1).alias("counts"),
+                        total.alias("sum"), seen.alias("seen"), (state["random"] | ((seen == window) & (total <= most))).alias("random"))
 
     start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0).cast("long").alias("sum"),
                      F.lit(0).alias("seen"), F.lit(False).alias("random"))

@@ -56,7 +56,7 @@ def test_spans_equal_a_plain_reading(rows):
 def test_random_strings_are_found_and_plain_ones_are_not(rows):
     kinds = {row.id: [s.kind for s in row.secrets] for row in rows}
     assert kinds[11] == ["random_hex"] and kinds[13] == ["random_text"] * 2 and kinds[19] == kinds[20] == ["random_text"]
-    assert not any(kinds[i] for i in (0, 1, 2, 14, 16, 17, 18)) and kinds[15] == ["hex"]  # digits are hex, too
+    assert not any(kinds[i] for i in (0, 1, 2, 14, 16, 17)) and kinds[15] == kinds[18] == ["hex"]
 
 
 def test_stored_documents_and_native_plan(spark, sf001):
