@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -33,13 +34,17 @@ BURST, FULL, WORDS = 1 << 14, 1 << 20, 1 << 20
 #: Bits of the map of frequent phrases.
 KNOWN_BITS = 1 << 26
 
-#: Bytes of a word's id.
-ID = 4
+#: How far the second word's hash is shifted to tell the order of a pair.
+PAIR_SHIFT = 26
+
+#: Bytes of a word's id, of text and phrases that are counted in one go, and groups that the phrases below a first word are dealt to.
+ID, TEXT_BYTES, BLOCK, GROUPS = 4, 1 << 22, 1 << 18, 4
 
 #: Lower-cases A-Z and turns every mark that ends a piece into a full stop, which no word can hold.
 _MARKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
 
-RUNS_DDL = "lang string, head string, rest string, count long"
+#: Phrases that share a first word: their other words, split by full stops, and counts.
+RUNS_DDL = "lang string, head string, group int, rests string, counts array<long>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -52,131 +57,169 @@ class Branch(dict):
 
 
 class PhraseTrie:
-    """Counts of phrases, given as the ids of their words in ``ID`` big-endian bytes each."""
+    """Counts of phrases. A container's keys are the ids of the words below it, ``ID`` bytes each."""
 
     def __init__(self, burst: int = BURST) -> None:
-        self.root: dict[bytes, Any] = {}
+        self.root: Branch | Counter = Counter()
         self.burst, self.size = burst, 0
 
-    def add(self, phrases: list[bytes]) -> None:
-        for rest in phrases:
-            above, node = None, self.root
-            while type(node) is Branch:
-                word, rest = rest[:ID], rest[ID:]
-                above, node = node, node.get(word)
-                if node is None:
-                    node = above[word] = {}
-            count = node.get(rest)
-            if count:
-                node[rest] = count + 1
-                continue
-            node[rest] = 1
-            self.size += 1
-            if len(node) > self.burst:
-                branch = Branch()
-                for phrase, count in node.items():
-                    branch.setdefault(phrase[:ID], {})[phrase[ID:]] = count
-                if above is None:
-                    self.root = branch
-                else:
-                    above[word] = branch
+    def add(self, phrases: np.ndarray) -> None:
+        """Count phrases of one length, a row of word ids each."""
+        self.root = self._add(self.root, phrases)
+
+    def _add(self, node: Branch | Counter, phrases: np.ndarray) -> Branch | Counter:
+        if type(node) is not Branch:
+            return self._count(node, _keys(phrases))
+        if not phrases.shape[1]:  # phrases that end here stand under 0, which is no word's id
+            node[0] = self._count(node.get(0, Counter()), _keys(phrases))
+            return node
+        phrases = phrases[np.argsort(phrases[:, 0], kind="stable")]
+        firsts, rest = phrases[:, 0], phrases[:, 1:]
+        starts = np.flatnonzero(np.diff(firsts, prepend=-1))
+        keys = _keys(rest)
+        for word, start, end in zip(firsts[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+            below = node.get(word)
+            if type(below) is Branch:
+                self._add(below, rest[start:end])
+            else:
+                node[word] = self._count(Counter() if below is None else below, keys[start:end])
+        return node
+
+    def _count(self, node: Counter, keys: list[bytes]) -> Branch | Counter:
+        size = len(node)
+        node.update(keys)
+        self.size += len(node) - size
+        if len(node) <= self.burst or all(len(key) <= ID for key in node):
+            return node
+        branch = Branch()
+        for key, count in node.items():
+            branch.setdefault(int.from_bytes(key[:ID]), Counter())[key[ID:]] = count
+        return branch
 
     def take(self, share: float = 1.0) -> Iterator[tuple[bytes, int]]:
         """Take out the largest subtrees, together at least ``share`` of all phrases."""
-        trees = [(_weight(node), word) for word, node in self.root.items()] if type(self.root) is Branch else []
+        if type(self.root) is not Branch:
+            yield from self.root.items()
+            self.root, self.size = Counter(), 0
+            return
         keep = self.size * (1 - share)
-        for weight, word in sorted(trees, reverse=True):
+        for weight, word in sorted(((_weight(node), word) for word, node in self.root.items()), reverse=True):
             if self.size <= keep:
                 return
             self.size -= weight
-            yield from _phrases(self.root.pop(word), word)
-        yield from _phrases(self.root, b"")
-        self.root, self.size = {}, 0
+            yield from _phrases(self.root.pop(word), _id(word))
+
+
+def _keys(phrases: np.ndarray) -> list[bytes]:
+    size = phrases.shape[1] * ID
+    return phrases.astype(">u4").view(f"V{size}").ravel().tolist() if size else [b""] * len(phrases)
+
 
+def _id(word: int) -> bytes:
+    return word.to_bytes(ID) if word else b""
 
-def _weight(node: dict) -> int:
+
+def _weight(node: Branch | Counter) -> int:
     return sum(map(_weight, node.values())) if type(node) is Branch else len(node)
 
 
-def _phrases(node: dict, before: bytes) -> Iterator[tuple[bytes, int]]:
-    for rest, below in node.items():
-        if type(node) is Branch:
-            yield from _phrases(below, before + rest)
-        else:
-            yield before + rest, below
+def _phrases(node: Branch | Counter, before: bytes) -> Iterator[tuple[bytes, int]]:
+    if type(node) is Branch:
+        for word, below in node.items():
+            yield from _phrases(below, before + _id(word))
+    else:
+        yield from ((before + key, count) for key, count in node.items())
 
 
 class Words(dict):
     """Ids of the words of one language; 0 for words that are in no frequent phrase, and for the end of a piece."""
 
     def __init__(self, lang: bytes, known: np.ndarray) -> None:
-        self.lang, self.known, self.names = lang, known, [b""]
+        self.lang, self.known, self.names, self.hashes = lang, known, [b""], [0]
         self[b"."] = 0
 
-    def is_known(self, phrase: bytes) -> bool:
-        at = xxh64_intdigest(self.lang + b" " + phrase, 42) % KNOWN_BITS
-        return bool(self.known[at >> 3] >> (at & 7) & 1)
-
     def __missing__(self, word: bytes) -> int:
-        new = self[word] = len(self.names) if self.is_known(word) else 0
+        code = xxh64_intdigest(self.lang + b" " + word, 42)
+        at = code % KNOWN_BITS
+        new = self[word] = len(self.names) if self.known[at >> 3] >> (at & 7) & 1 else 0
         if new:
             self.names.append(word)
+            self.hashes.append(code)
         return new
 
 
-class Pairs(dict):
-    """Whether two words in a row, given as one number, can be part of a frequent phrase."""
-
-    def __init__(self, words: Words) -> None:
-        self.words = words
-
-    def __missing__(self, pair: int) -> bool:
-        names = self.words.names
-        found = self[pair] = self.words.is_known(names[pair >> 32] + b" " + names[pair & 0xFFFFFFFF])
-        return found
-
-
 class PhraseCounter:
     """Counts the phrases of one language in one task."""
 
     def __init__(self, lang: bytes, known: np.ndarray, shortest: int, longest: int) -> None:
-        self.words, self.trie, self.shortest, self.longest = Words(lang, known), PhraseTrie(), shortest, longest
-        self.pairs = Pairs(self.words) if shortest > 2 else None
+        self.lang, self.known, self.shortest, self.longest = lang, known, shortest, longest
+        self.words, self.trie = Words(lang, known), PhraseTrie()
 
-    def blocks(self, text: bytes) -> Iterator[list[bytes]]:
+    def blocks(self, text: bytes) -> Iterator[np.ndarray]:
         """All phrases of a text that can be frequent, some at a time."""
         words = words_of(text)
         ids = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         joined = (ids[:-1] > 0) & (ids[1:] > 0)
-        if self.pairs is not None:
-            at = np.flatnonzero(joined)
-            joined[at] = np.fromiter(map(self.pairs.__getitem__, (ids[at] << 32 | ids[at + 1]).tolist()), bool, at.size)
-        data, starts = ids.astype(">u4").tobytes(), joined
+        if self.shortest > 2:  # pairs of words are known by now
+            codes = np.array(self.words.hashes, np.uint64)[ids]
+            at = _pair_place(codes[:-1], codes[1:])
+            joined &= (self.known[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+        starts = joined
         for size in range(2, self.longest + 1):
             starts = starts[:-1] & joined[size - 2:] if size > 2 else starts
-            places = np.flatnonzero(starts) * ID if size >= self.shortest else starts[:0]
-            for i in range(0, places.size, BURST):
-                yield [data[p:p + size * ID] for p in places[i:i + BURST].tolist()]
+            places = np.flatnonzero(starts) if size >= self.shortest else starts[:0]
+            for i in range(0, places.size, BLOCK):
+                yield ids[places[i:i + BLOCK, None] + np.arange(size)]
 
-    def run(self, share: float) -> list[tuple[bytes, bytes, int]]:
-        """Phrases that leave the trie, sorted: the first two words, the others, the count."""
-        names, found = self.words.names, []
+    def runs(self, share: float) -> Iterator[pa.RecordBatch]:
+        """Subtrees that leave the trie, one row for each first word and ``group`` of second words, the phrases sorted."""
+        by_size: dict[int, tuple[list[bytes], list[int]]] = {}
         for phrase, count in self.trie.take(share):
-            words = [names[int.from_bytes(phrase[i:i + ID])] for i in range(0, len(phrase), ID)]
-            found.append((b" ".join(words[:2]), b" ".join([b"", *words[2:]]), count))
-        return sorted(found)
-
-
-def _batch(lang: bytes, rows: list[tuple[bytes, bytes, int]]) -> Iterator[pa.RecordBatch]:
-    for i in range(0, len(rows), BURST):
-        head, rest, count = zip(*rows[i:i + BURST])
-        texts = [pa.array(x, pa.binary()).cast(pa.string()) for x in ([lang] * len(head), head, rest)]
-        yield pa.RecordBatch.from_arrays([*texts, pa.array(count, pa.int64())], ["lang", "head", "rest", "count"])
+            phrases, counts = by_size.setdefault(len(phrase) // ID, ([], []))
+            phrases.append(phrase)
+            counts.append(count)
+        names = pa.array(self.words.names, pa.binary())
+        rank = np.empty(len(names), np.int64)
+        rank[pc.sort_indices(names).to_numpy()] = np.arange(len(names))
+        groups = (np.array(self.words.hashes, np.uint64) >> np.uint64(56)).astype(np.int64) % GROUPS
+        for size, (phrases, counts) in by_size.items():
+            ids = np.frombuffer(b"".join(phrases), ">u4").reshape(-1, size).astype(np.int64)
+            ids_by_rank = rank[ids].T
+            order = np.lexsort([*ids_by_rank[:0:-1], groups[ids[:, 1]], ids_by_rank[0]])
+            ids, numbers = ids[order], np.array(counts, np.int64)[order]
+            row = ids[:, 0] * GROUPS + groups[ids[:, 1]]
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            for i in range(0, starts.size, BURST):
+                cuts = [*starts[i:i + BURST].tolist(), starts[i + BURST] if i + BURST < starts.size else len(row)]
+                here = ids[cuts[0]:cuts[-1]]
+                rest = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in here[:, 1:].T), b" ")
+                offsets, first = pa.array(np.array(cuts) - cuts[0], pa.int32()), ids[cuts[:-1]]
+                yield _rows(self.lang, names.take(pa.array(first[:, 0])), groups[first[:, 1]], pc.binary_join(pa.ListArray.from_arrays(offsets, rest), b"."),
+                            pa.ListArray.from_arrays(offsets, pa.array(numbers[cuts[0]:cuts[-1]])))
+
+
+def _pair_place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Where the bitmap of frequent phrases has a pair of words, from their hashes."""
+    return ((first ^ second >> np.uint64(PAIR_SHIFT)) % np.uint64(KNOWN_BITS)).astype(np.int64)
+
+
+def _rows(lang: bytes, heads: pa.Array, groups: np.ndarray, rests: pa.Array, counts: pa.Array) -> pa.RecordBatch:
+    texts = [x.cast(pa.string()) for x in (pa.array([lang] * len(heads), pa.binary()), heads, rests)]
+    return pa.RecordBatch.from_arrays([*texts[:2], pa.array(groups, pa.int32()), texts[2], counts], ["lang", "head", "group", "rests", "counts"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
+    """Texts of one language, joined as pieces of a longer text."""
+    held: dict[bytes, list[bytes]] = {}
+    size = 0
     for batch in batches:
-        yield from zip(*(batch.column(name).cast(pa.binary()).to_pylist() for name in ("lang", "text")))
+        for lang, text in zip(*(batch.column(name).cast(pa.binary()).to_pylist() for name in ("lang", "text"))):
+            held.setdefault(lang, []).append(text)
+            size += len(text)
+            if size > TEXT_BYTES:
+                yield from ((name, b".".join(texts)) for name, texts in held.items())
+                held, size = {}, 0
+    yield from ((name, b".".join(texts)) for name, texts in held.items())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +230,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
             found.pop(b".", None)
             found[b""] = found.total()
-            yield from _batch(lang, sorted((word, b"", count) for word, count in found.items()))
+            rows = sorted(found.items())
+            for i in range(0, len(rows), BURST):
+                words, numbers = zip(*rows[i:i + BURST])
+                one_each = pa.array(range(len(words) + 1), pa.int32())
+                yield _rows(lang, pa.array(words, pa.binary()), np.zeros(len(words), int), pa.array([b""] * len(words)),
+                            pa.ListArray.from_arrays(one_each, pa.array(numbers, pa.int64())))
         counts.clear()
 
     for lang, text in _texts(batches):
@@ -197,7 +245,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from out()
 
 
-def _count_phrases(known, shortest: int, longest: int, full: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _count_phrases(known: Broadcast, shortest: int, longest: int, full: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[bytes, PhraseCounter] = {}
         for lang, text in _texts(batches):
@@ -206,29 +254,32 @@ def _count_phrases(known, shortest: int, longest: int, full: int) -> Callable[[I
             for block in counters[lang].blocks(text):
                 counters[lang].trie.add(block)
                 if sum(c.trie.size for c in counters.values()) > full:
-                    largest = max(counters, key=lambda c: counters[c].trie.size)
-                    yield from _batch(largest, counters[largest].run(0.5))
-            if sum(len(c.words) + len(c.pairs or ()) for c in counters.values()) > 2 * WORDS:
-                for name, counter in counters.items():
-                    yield from _batch(name, counter.run(1.0))
+                    yield from max(counters.values(), key=lambda c: c.trie.size).runs(0.5)
+            if sum(len(c.words) for c in counters.values()) > WORDS:
+                for counter in counters.values():
+                    yield from counter.runs(1.0)
                 counters.clear()
-        for name, counter in counters.items():
-            yield from _batch(name, counter.run(1.0))
+        for counter in counters.values():
+            yield from counter.runs(1.0)
 
     return count
 
 
 def _merged(runs: DataFrame, at_least: int) -> DataFrame:
     """Runs added up by the phrases' first words; phrases that are frequent, and the number of all words."""
-    totals = runs.repartition("lang", "head").groupBy("lang", "head", "rest").agg(F.sum("count").alias("count"))
+    prefix = ["lang", "head", "group"]
+    phrases = runs.repartition(*prefix).select(*prefix, F.explode(F.arrays_zip(F.split("rests", "\\.").alias("rest"), F.col("counts").alias("count"))).alias("one"))
+    totals = phrases.select(*prefix, "one.rest", "one.count").groupBy(*prefix, "rest").agg(F.sum("count").alias("count"))
     frequent = totals.where((F.col("count") >= at_least) | (F.col("head") == ""))
-    return cut_lineage(frequent.select("lang", F.concat("head", "rest").alias("phrase"), "count"))
+    return cut_lineage(frequent.select("lang", F.concat_ws(" ", "head", F.nullif("rest", F.lit(""))).alias("phrase"), "count"))
 
 
 def _known(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of ``phrases``. At most ``KNOWN_BITS`` / 64 rows reach Spark's driver, however many phrases there are."""
-    at = F.pmod(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), F.lit(KNOWN_BITS))
-    marks = phrases.select(at.alias("at")).selectExpr("at DIV 64 AS place", "shiftleft(1L, int(at % 64)) AS mark")
+    """The bitmap of frequent words and pairs. At most ``KNOWN_BITS`` / 64 rows reach Spark's driver, however many phrases there are."""
+    words = F.split("phrase", " ")
+    code = lambda i: F.xxhash64(F.concat_ws(" ", "lang", F.get(words, F.lit(i))))
+    place = F.when(F.size(words) > 1, code(0).bitwiseXOR(F.shiftrightunsigned(code(1), PAIR_SHIFT))).otherwise(code(0))
+    marks = phrases.select(F.pmod(place, F.lit(KNOWN_BITS)).alias("at")).selectExpr("at DIV 64 AS place", "shiftleft(1L, int(at % 64)) AS mark")
     rows = marks.groupBy("place").agg(F.bit_or("mark").alias("marks")).toArrow()
     bits = np.zeros(KNOWN_BITS // 64, "<i8")
     bits[rows.column("place").to_numpy()] = rows.column("marks").to_numpy()
