@@ -37,14 +37,20 @@ KNOWN_BITS = 1 << 26
 #: How far the second word's hash is shifted to tell the order of a pair.
 PAIR_SHIFT = 26
 
-#: Bytes of a word's id, of text and phrases that are counted in one go, and groups that the phrases below a first word are dealt to.
-ID, TEXT_BYTES, BLOCK, GROUPS = 4, 1 << 22, 1 << 18, 4
+#: Bytes of a word's id.
+ID = 4
+
+#: Bytes of text, and phrases, that are counted in one go, and rows of runs that leave a task in one go.
+TEXT_BYTES, BLOCK, ROWS = 1 << 22, 1 << 18, 1 << 12
+
+#: Prefix partitions of the phrases of a language, and those that the phrases below one first word are dealt to.
+PREFIXES, SPREAD = 1 << 14, 4
 
 #: Lower-cases A-Z and turns every mark that ends a piece into a full stop, which no word can hold.
 _MARKS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
 
-#: Phrases that share a first word: their other words, split by full stops, and counts.
-RUNS_DDL = "lang string, head string, group int, rests string, counts array<long>"
+#: Part of a run: the phrases of one prefix partition, split by full stops, and their counts.
+RUNS_DDL = "lang string, prefix long, phrases string, counts array<long>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -172,30 +178,39 @@ class PhraseCounter:
                 yield ids[places[i:i + BLOCK, None] + np.arange(size)]
 
     def runs(self, share: float) -> Iterator[pa.RecordBatch]:
-        """Subtrees that leave the trie, one row for each first word and ``group`` of second words, the phrases sorted."""
+        """Subtrees that leave the trie as sorted runs."""
         by_size: dict[int, tuple[list[bytes], list[int]]] = {}
         for phrase, count in self.trie.take(share):
             phrases, counts = by_size.setdefault(len(phrase) // ID, ([], []))
             phrases.append(phrase)
             counts.append(count)
-        names = pa.array(self.words.names, pa.binary())
+        names, codes = pa.array(self.words.names, pa.binary()), np.array(self.words.hashes, np.uint64)
         rank = np.empty(len(names), np.int64)
         rank[pc.sort_indices(names).to_numpy()] = np.arange(len(names))
-        groups = (np.array(self.words.hashes, np.uint64) >> np.uint64(56)).astype(np.int64) % GROUPS
         for size, (phrases, counts) in by_size.items():
             ids = np.frombuffer(b"".join(phrases), ">u4").reshape(-1, size).astype(np.int64)
-            ids_by_rank = rank[ids].T
-            order = np.lexsort([*ids_by_rank[:0:-1], groups[ids[:, 1]], ids_by_rank[0]])
-            ids, numbers = ids[order], np.array(counts, np.int64)[order]
-            row = ids[:, 0] * GROUPS + groups[ids[:, 1]]
-            starts = np.flatnonzero(np.diff(row, prepend=-1))
-            for i in range(0, starts.size, BURST):
-                cuts = [*starts[i:i + BURST].tolist(), starts[i + BURST] if i + BURST < starts.size else len(row)]
-                here = ids[cuts[0]:cuts[-1]]
-                rest = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in here[:, 1:].T), b" ")
-                offsets, first = pa.array(np.array(cuts) - cuts[0], pa.int32()), ids[cuts[:-1]]
-                yield _rows(self.lang, names.take(pa.array(first[:, 0])), groups[first[:, 1]], pc.binary_join(pa.ListArray.from_arrays(offsets, rest), b"."),
-                            pa.ListArray.from_arrays(offsets, pa.array(numbers[cuts[0]:cuts[-1]])))
+            prefixes = _prefix(codes[ids[:, 0]], codes[ids[:, 1]])
+            order = np.lexsort([*rank[ids].T[::-1], prefixes])
+            texts = pc.binary_join_element_wise(*(names.take(pa.array(column)) for column in ids[order].T), b" ")
+            yield from _runs(self.lang, prefixes[order], texts, np.array(counts, np.int64)[order])
+
+
+def _prefix(first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
+    """The prefix partition of phrases, from the hashes of their first two words; those below one first word go to ``SPREAD`` partitions."""
+    shift = np.uint64(40)
+    return ((first >> shift) % np.uint64(PREFIXES // SPREAD) * np.uint64(SPREAD) + (np.uint64(second) >> shift) % np.uint64(SPREAD)).astype(np.int64)
+
+
+def _runs(lang: bytes, prefixes: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Phrases sorted by prefix partition, one row for each partition."""
+    starts = np.flatnonzero(np.diff(prefixes, prepend=-1))
+    for i in range(0, starts.size, ROWS):
+        cuts = np.append(starts[i:i + ROWS], starts[i + ROWS] if i + ROWS < starts.size else len(prefixes))
+        offsets, begin, end = pa.array(cuts - cuts[0], pa.int32()), int(cuts[0]), int(cuts[-1])
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, phrases[begin:end]), b".").cast(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(texts), pa.binary()).cast(pa.string()), pa.array(prefixes[cuts[:-1]]), texts,
+             pa.ListArray.from_arrays(offsets, pa.array(counts[begin:end]))], ["lang", "prefix", "phrases", "counts"])
 
 
 def _pair_place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -203,11 +218,6 @@ def _pair_place(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return ((first ^ second >> np.uint64(PAIR_SHIFT)) % np.uint64(KNOWN_BITS)).astype(np.int64)
 
 
-def _rows(lang: bytes, heads: pa.Array, groups: np.ndarray, rests: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-    texts = [x.cast(pa.string()) for x in (pa.array([lang] * len(heads), pa.binary()), heads, rests)]
-    return pa.RecordBatch.from_arrays([*texts[:2], pa.array(groups, pa.int32()), texts[2], counts], ["lang", "head", "group", "rests", "counts"])
-
-
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
     """Texts of one language, joined as pieces of a longer text."""
     held: dict[bytes, list[bytes]] = {}
@@ -230,12 +240,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
             found.pop(b".", None)
             found[b""] = found.total()
-            rows = sorted(found.items())
-            for i in range(0, len(rows), BURST):
-                words, numbers = zip(*rows[i:i + BURST])
-                one_each = pa.array(range(len(words) + 1), pa.int32())
-                yield _rows(lang, pa.array(words, pa.binary()), np.zeros(len(words), int), pa.array([b""] * len(words)),
-                            pa.ListArray.from_arrays(one_each, pa.array(numbers, pa.int64())))
+            words = sorted(found)
+            prefixes = _prefix(np.array([xxh64_intdigest(word) for word in words], np.uint64))
+            order = np.argsort(prefixes, kind="stable")
+            yield from _runs(lang, prefixes[order], pa.array(words, pa.binary()).take(pa.array(order)), np.array([found[w] for w in words])[order])
         counts.clear()
 
     for lang, text in _texts(batches):
@@ -266,12 +274,11 @@ def _count_phrases(known: Broadcast, shortest: int, longest: int, full: int) ->
 
 
 def _merged(runs: DataFrame, at_least: int) -> DataFrame:
-    """Runs added up by the phrases' first words; phrases that are frequent, and the number of all words."""
-    prefix = ["lang", "head", "group"]
-    phrases = runs.repartition(*prefix).select(*prefix, F.explode(F.arrays_zip(F.split("rests", "\\.").alias("rest"), F.col("counts").alias("count"))).alias("one"))
-    totals = phrases.select(*prefix, "one.rest", "one.count").groupBy(*prefix, "rest").agg(F.sum("count").alias("count"))
-    frequent = totals.where((F.col("count") >= at_least) | (F.col("head") == ""))
-    return cut_lineage(frequent.select("lang", F.concat_ws(" ", "head", F.nullif("rest", F.lit(""))).alias("phrase"), "count"))
+    """Runs added up by prefix partition; phrases that are frequent, and the number of all words."""
+    one = F.explode(F.arrays_zip(F.split("phrases", "\\.").alias("phrase"), F.col("counts").alias("count")))
+    phrases = runs.repartition("lang", "prefix").select("lang", "prefix", one.alias("one"))
+    totals = phrases.select("lang", "prefix", "one.*").groupBy("lang", "prefix", "phrase").agg(F.sum("count").alias("count"))
+    return cut_lineage(totals.where((F.col("count") >= at_least) | (F.col("phrase") == "")).select("lang", "phrase", "count"))
 
 
 def _known(phrases: DataFrame) -> np.ndarray:
