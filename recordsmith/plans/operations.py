@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordsmith.functions import cleaning as C
 from recordsmith.functions import json as J
-from recordsmith.functions.prune import prune_json_text, repair_json_text, unnest_json_text
+from recordsmith.functions.json_text import prune_json_text, repair_json_text, unnest_json_text
 from recordsmith.operators.joins import JoinStep, join_chain
 from recordsmith.operators.profile import drop_null_columns, null_profile
 from recordsmith.operators.rows import collect_children
@@ -166,19 +166,19 @@ def csv_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 def payload_repair_job(spark: SparkSession, folder: str) -> DataFrame:
     """Literal school payloads with embedded JSON text unnested and empty values pruned."""
     staged = school.staged_payload_job(spark, folder)
-    return staged.select("schoolId", "Operation", repair_json_text("payload").alias("payload"))
+    return staged.select("schoolId", "Operation", repair_json_text(F.col("payload")).alias("payload"))
 
 
 def unnest_encoded_json_job(spark: SparkSession, folder: str) -> DataFrame:
     """Literal SSA payloads with embedded JSON text turned into real nesting."""
     payloads = ssa.literal_payload(load(spark, folder, "ssa_links"), load(spark, folder, "ssa_grad_plans"))
-    return payloads.select("studentUniqueId", "Operation", unnest_json_text("payload").alias("payload"))
+    return payloads.select("studentUniqueId", "Operation", unnest_json_text(F.col("payload")).alias("payload"))
 
 
 def prune_empty_json_job(spark: SparkSession, folder: str) -> DataFrame:
     """Unnested SSA payloads with null members, {} and [] removed bottom-up."""
     unnested = unnest_encoded_json_job(spark, folder)
-    return unnested.select("studentUniqueId", "Operation", prune_json_text("payload").alias("payload"))
+    return unnested.select("studentUniqueId", "Operation", prune_json_text(F.col("payload")).alias("payload"))
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB dialect)

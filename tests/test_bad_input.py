@@ -4,7 +4,7 @@ import json
 
 from pages import polls_df, scenario
 from recordsmith.functions import releases as R
-from recordsmith.functions.prune import prune_tree, unnest_tree
+from plain_json import prune_tree, unnest_tree
 from recordsmith.operators.html import host_of, resolve
 from recordsmith.operators.profile import fanout
 from recordsmith.plans import releases as P

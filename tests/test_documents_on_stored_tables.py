@@ -8,7 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from recordsmith.functions.prune import prune_tree
+from plain_json import prune_tree
 from recordsmith.plans import calendar, school, ssa, student
 
 

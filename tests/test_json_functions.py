@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from recordsmith.functions import json as J
-from recordsmith.functions.prune import prune_tree, unnest_tree, with_document_json
+from recordsmith.functions.prune import with_document_json
+from plain_json import prune_tree, unnest_tree
 
 
 def test_reference_object_omits_nulls(spark):
@@ -116,12 +117,12 @@ def test_unnest_is_idempotent_and_undoes_encoding(value):
 
 
 def test_text_udfs_on_spark(spark):
-    from recordsmith.functions.prune import prune_json_text, repair_json_text, unnest_json_text
+    from recordsmith.functions.json_text import prune_json_text, repair_json_text, unnest_json_text
 
     payload = json.dumps({"r": '{"a": null, "b": []}', "z": "123", "n": None})
     df = spark.createDataFrame([(payload,), (None,)], "p string")
-    row = df.select(unnest_json_text("p").alias("u"), prune_json_text("p").alias("p2"),
-                    repair_json_text("p").alias("r")).collect()
+    row = df.select(unnest_json_text(F.col("p")).alias("u"), prune_json_text(F.col("p")).alias("p2"),
+                    repair_json_text(F.col("p")).alias("r")).collect()
     assert json.loads(row[0].u) == {"r": {"a": None, "b": []}, "z": "123", "n": None}
     assert json.loads(row[0].p2) == {"r": '{"a": null, "b": []}', "z": "123"}
     assert json.loads(row[0].r) == {"z": "123"}
