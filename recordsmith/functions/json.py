@@ -117,7 +117,7 @@ _BARE_NUMBER = (r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\[\s\S])*+")*+)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _object_or_null(text: Column, schema: T.StructType) -> Column:
+def object_or_null(text: Column, schema: T.StructType) -> Column:
     """Struct of text fields parsed from ``text``; null unless the whole text is one JSON object.
 
     Numbers are quoted first, so that they keep their digits as written. The object is read
@@ -126,13 +126,8 @@ def _object_or_null(text: Column, schema: T.StructType) -> Column:
     end = schema.names[0]
     quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
     both = F.from_json(F.concat(F.lit("["), quoted, F.lit(',{"%s":"end of text"}]' % end)), T.ArrayType(schema), _STRICT)
-    whole = text.rlike(r"^\s*\{") & (F.size(both) == 2) & (F.get(both, F.lit(1))[end] == "end of text")
-    return F.when(whole, F.get(both, F.lit(0)))
-
-
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` parses as a JSON object (not an array, scalar or bad text)."""
-    return _object_or_null(text, text_schema(["id"])).isNotNull()
+    first = lambda parsed: F.when((F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[end] == "end of text"), F.get(parsed, F.lit(0)))
+    return F.when(text.rlike(r"^\s*\{"), F.get(F.transform(F.array(both), first), F.lit(0)))
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
@@ -143,7 +138,7 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
     cut off or not a JSON object gives a struct of nulls.
     """
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.coalesce(_object_or_null(text, schema), nulls)
+    return F.coalesce(object_or_null(text, schema), nulls)
 
 
 def json_to_columns(df: DataFrame, text_col: str, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:

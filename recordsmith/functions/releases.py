@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SCHEDULE_ZONE = "America/New_York"
-MESSAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # The default allow lists of the indicator feed: one country, every importance
 # level, and the thirteen tracked event names.
@@ -99,9 +98,12 @@ def allowed(country: Column | str, importance: Column | str, name: Column | str,
     return F.coalesce(cond, F.lit(False))
 
 
-def wall_text(ts: Column | str, spark: SparkSession, zone: str = SCHEDULE_ZONE,
-              fmt: str = MESSAGE_TIME_FORMAT) -> Column:
-    """An instant rendered as wall-clock text in ``zone``, whatever the session zone."""
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    local = F.convert_timezone(F.lit(session_zone), F.lit(zone), _c(ts).cast("timestamp_ntz"))
-    return F.date_format(local, fmt)
+def wall_text(ts: Column | str, zone: str = SCHEDULE_ZONE) -> Column:
+    """An instant as wall-clock text (``yyyy-MM-dd HH:mm:ss``) in ``zone``, whatever the session zone.
+
+    The instant is counted from the epoch in UTC and never read as a local time of the
+    session, which has hours that occur twice or not at all.
+    """
+    seconds = F.make_dt_interval(secs=F.unix_seconds(_c(ts)).cast("decimal(18,6)"))
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")

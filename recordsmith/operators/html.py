@@ -135,12 +135,15 @@ class _TreeBuilder(HTMLParser):
 def spread(pages: DataFrame) -> DataFrame:
     """Give the Python parse every core.
 
-    Pages are hash-partitioned on ``page_id``: ids are unique, so the pages of a few large
-    files or of one busy site spread evenly, and a retried task gets the same pages again.
-    Moving a page costs far less than parsing it.
+    A table with at least as many splits as cores is parsed where it is read. Only one with
+    fewer (a few large files) is hash-partitioned on ``page_id`` first: ids are unique, so
+    pages spread evenly, and a retried task gets the same pages again.
     """
     ship_package(pages.sparkSession)
-    return pages.repartition("page_id")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.isStreaming or pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
 
 
 def parse_html(html: str) -> Node:

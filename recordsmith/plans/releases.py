@@ -132,13 +132,13 @@ def with_snapshots(poll_rows: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select("page_id", "fetched_ts", F.coalesce(F.col("snapshot"), empty).alias("snapshot"))
 
 
-def message_text(spark: SparkSession, ts: Column, snapshot: Column) -> Column:
+def message_text(ts: Column, snapshot: Column) -> Column:
     """``{"Timestamp": <New York wall time>, <event_key>: {Actual, Prev_actual_diff, Forc_actual_diff}, ...}``.
 
     The measures are serialised by ``to_json`` with nulls kept; the timestamp
     member is spliced in front of them.
     """
-    stamp = F.concat(F.lit('{"Timestamp":"'), R.wall_text(ts, spark), F.lit('"'))
+    stamp = F.concat(F.lit('{"Timestamp":"'), R.wall_text(ts), F.lit('"'))
     members = F.regexp_extract(F.to_json(snapshot, {"ignoreNullFields": "false"}), r"^\{(.*)\}$", 1)
     return F.when(F.size(snapshot) > 0, F.concat(stamp, F.lit(","), members, F.lit("}"))).otherwise(
         F.concat(stamp, F.lit("}")))
@@ -148,7 +148,7 @@ def snapshot_pivot(spark: SparkSession, pages: DataFrame, **allow) -> DataFrame:
     """``page_id, Timestamp, snapshot`` for every poll over all of its accepted releases."""
     table = release_table(poll_pages(pages))
     snaps = with_snapshots(polls(pages), candidates(table, **allow))
-    return snaps.select("page_id", R.wall_text("fetched_ts", spark).alias("Timestamp"), "snapshot")
+    return snaps.select("page_id", R.wall_text("fetched_ts").alias("Timestamp"), "snapshot")
 
 
 def indicator_messages(spark: SparkSession, pages: DataFrame, sent: DataFrame | None = None, **allow) -> tuple[DataFrame, DataFrame]:
@@ -161,7 +161,7 @@ def indicator_messages(spark: SparkSession, pages: DataFrame, sent: DataFrame |
         unsent = new_only(unsent, sent, KEY)
     sends = cut_lineage(first_sends(poll_winners(unsent)))
     snaps = with_snapshots(polls(pages), sends)
-    messages = snaps.select("page_id", "fetched_ts", message_text(spark, F.col("fetched_ts"), F.col("snapshot")).alias("message"))
+    messages = snaps.select("page_id", "fetched_ts", message_text(F.col("fetched_ts"), F.col("snapshot")).alias("message"))
     ledger = sends.select(*KEY, F.col("fetched_ts").alias("first_sent_ts"))
     return messages, ledger
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.functions.json import decode_json, is_json_object, text_schema
+from recordsmith.functions.json import decode_json, object_or_null, text_schema
 from recordsmith.functions.text import format_timestamps
 from recordsmith.operators.rows import ascending_nulls_first, first_n, first_per_key, with_row_ids
 from recordsmith.session import cut_lineage, load, scratch_path, table_path
@@ -80,12 +80,9 @@ def dedup_messages(messages: DataFrame, carried: Sequence[str] = ("value",)) ->
 def quarantine_reason(value: Column) -> Column:
     """``null_value``, ``bad_json`` or ``missing_id`` for an undecodable message; null otherwise."""
     text = value.cast("string")
-    trip_id = decode_json(text, text_schema(["id"]))["id"]
-    return (
-        F.when(text.isNull() | (text == F.lit("")), F.lit("null_value"))
-        .when(~is_json_object(text), F.lit("bad_json"))
-        .when(trip_id.isNull(), F.lit("missing_id"))
-    )
+    fault = lambda trip: F.when(trip.isNull(), "bad_json").when(trip["id"].isNull(), "missing_id")
+    return F.when(text.isNull() | (text == F.lit("")), F.lit("null_value")).otherwise(
+        F.get(F.transform(F.array(object_or_null(text, text_schema(["id"]))), fault), F.lit(0)))
 
 
 def classify(messages: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ class SnapshotBatches:
         fresh = _fresh_sends(spark, pages, self.ledger_root, batch_id).persist()
         snaps = P.with_snapshots(P.polls(pages), fresh)
         messages = snaps.select("page_id", "fetched_ts",
-                                P.message_text(spark, F.col("fetched_ts"), F.col("snapshot")).alias("message"))
+                                P.message_text(F.col("fetched_ts"), F.col("snapshot")).alias("message"))
         written = spark.read.parquet(_write_partition(messages, self.out_root, batch_id))
         _write_partition(fresh.select(*P.KEY, F.col("fetched_ts").alias("first_sent_ts")), self.ledger_root, batch_id)
         if self.topics:
