@@ -135,13 +135,13 @@ class _TreeBuilder(HTMLParser):
 def spread(pages: DataFrame) -> DataFrame:
     """Give the Python parse every core.
 
-    A table with at least as many splits as cores is parsed where it is read. Only one with
-    fewer (a few large files) is hash-partitioned on ``page_id`` first: ids are unique, so
+    A table with at least as many splits as cores is parsed where it is read. One with fewer
+    (a few large files), or a stream, is hash-partitioned on ``page_id`` first: ids are unique, so
     pages spread evenly, and a retried task gets the same pages again.
     """
     ship_package(pages.sparkSession)
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.isStreaming or pages.rdd.getNumPartitions() >= cores:
+    if not pages.isStreaming and pages.rdd.getNumPartitions() >= cores:
         return pages
     return pages.repartition(cores, "page_id")
 

@@ -28,6 +28,7 @@ from recordsmith.functions import releases as R
 from recordsmith.operators.html import extract_release_rows
 from recordsmith.operators import releases as ops
 from recordsmith.operators.ledger import LedgerStore, merge_ledger, new_only
+from recordsmith.operators.outbox import Outbox
 from recordsmith.operators.rows import first_per_key
 from recordsmith.session import cut_lineage, load, scratch_path
 from recordsmith.sources.topics import Topics
@@ -43,6 +44,13 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("first_sent_ts", T.TimestampType()),
     ]
 )
+FEED_SCHEMA = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("fetched_ts", T.TimestampType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
 
 
 def release_table(pages: DataFrame) -> DataFrame:
@@ -166,21 +174,35 @@ def indicator_messages(spark: SparkSession, pages: DataFrame, sent: DataFrame |
     return messages, ledger
 
 
-def publish_feed(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+def feed_outbox(spark: SparkSession, root: str, topics: Topics | None = None) -> Outbox:
+    """The stored runs of the feed under ``root``, with the topic they are published to."""
+    return Outbox(spark, f"{root}/feed", topics or Topics(path=f"{root}/topic"), SNAPSHOT_TOPIC, FEED_SCHEMA, LEDGER_SCHEMA, "page_id")
+
+
+def publish_feed(spark: SparkSession, pages: DataFrame, root: str, topics: Topics | None = None, only_later: bool = False) -> DataFrame:
     """Publish one message per poll, holding what the ledger under ``root`` lacks, and extend that ledger.
 
-    Returns the messages as stored. A run that is repeated, or that takes old polls again, sends nothing twice.
+    Returns the messages of this run. A run that is repeated, or that takes old polls again, sends
+    no release twice. A run that broke off is finished first, wherever it did; with ``only_later``
+    polls up to the last stored one are then left out, so that each poll has one message.
     """
-    store = LedgerStore(spark, f"{root}/ledger", LEDGER_SCHEMA)
-    sent = store.read()
-    messages, ledger = indicator_messages(spark, pages, sent)
-    path = scratch_path(spark, "indicator-feed-run")
-    messages.write.parquet(path)
-    feed = spark.read.parquet(path)
-    Topics(path=f"{root}/topic").publish(
-        feed.select(F.lit(None).cast("binary").alias("key"), F.col("message").cast("binary").alias("value")), SNAPSHOT_TOPIC)
-    store.replace(ledger if sent is None else sent.unionByName(ledger))
-    return feed
+    outbox = feed_outbox(spark, root, topics)
+    outbox.recover()
+    if only_later:
+        last = outbox.messages().agg(F.max(F.struct("fetched_ts", "page_id")).alias("last")).first().last
+        if last:
+            pages = pages.where((F.col("fetched_ts") > last.fetched_ts) | ((F.col("fetched_ts") == last.fetched_ts) & (F.col("page_id") > last.page_id)))
+    return outbox.publish(outbox.store(*indicator_messages(spark, pages, outbox.ledger())))
+
+
+def sent_events(messages: DataFrame) -> DataFrame:
+    """One row per event in the messages of a feed's topic: its poll, the poll's time, the event and its measures."""
+    measures = "struct<" + ",".join(f"{name}:double" for name in MEASURE_NAMES.values()) + ">"
+    text = F.col("value").cast("string")
+    read = messages.select(F.regexp_extract(F.col("key").cast("string"), r"/(-?\d+)$", 1).cast("long").alias("page_id"),
+                           F.get_json_object(text, "$.Timestamp").alias("poll_time"), F.explode(F.from_json(text, "map<string,string>")).alias("event_key", "text"))
+    events = read.where("event_key <> 'Timestamp'").withColumn("m", F.from_json("text", measures))
+    return events.select("page_id", "poll_time", "event_key", *[F.col(f"m.{dst}").alias(src) for src, dst in MEASURE_NAMES.items()])
 
 
 def indicator_history(table: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordsmith.sources.files import stream_location
+from recordsmith.sources.files import exists, stream_location
 
 _POSITION_BITS = 33
 
@@ -67,6 +67,8 @@ class Topics:
         if self.format == "kafka":
             return (spark.read.format("kafka").options(**self.options).option("subscribe", topic)
                     .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
+        if not exists(spark, self._table(topic)):  # nothing was ever published
+            return spark.createDataFrame([], MESSAGE_SCHEMA)
         rows = spark.read.format(self.format).schema(MESSAGE_SCHEMA).load(self._table(topic))
         return rows.where(F.col("topic") == F.lit(topic))
 

@@ -1,22 +1,26 @@
 """Release feed over a stream of calendar polls.
 
-Each micro-batch runs the batch release logic on the polls it holds, then:
-
-* removes keys already in the ledger *from earlier batches only*;
-* writes its output and its new ledger keys to partitions named by its batch
-  id, overwriting them.
-
-A replayed batch therefore rewrites the same partitions with the same rows, and
-a restart resumes from the checkpoint's offsets, so the final outputs are the
-same for any batch split, any replay and any restart. The ledger grows by the
-number of distinct keys sent, not by the number of polls.
+``send_new_releases`` keeps the keys already sent in the stream's own keyed state, which a
+batch reads only for the keys it holds: batches stay as fast as the first however many there
+were, and a restart or a replayed batch finds the state of the last checkpoint. The state
+grows by the number of distinct keys sent; for very many, run the session with Spark's
+RocksDB state store.
+
+``SnapshotBatches`` writes a message per poll. It removes keys sent by earlier batches, and
+writes its output and its new ledger keys to partitions named by its batch id, so a replayed
+batch rewrites the same partitions with the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from recordsmith.operators.ledger import new_only
 from recordsmith.plans import releases as P
@@ -34,6 +38,7 @@ PAGE_SCHEMA = T.StructType(
     ]
 )
 SENT_COLUMNS = ["schedule_text", "event_key", "page_id", "row_pos", "actual", "prev_actual_diff", "forc_actual_diff"]
+SENT_SCHEMA = "schedule_text string, event_key string, page_id long, row_pos int, actual double, prev_actual_diff double, forc_actual_diff double"
 
 
 def page_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,18 +69,21 @@ def _write_partition(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-class NewReleaseBatches:
-    """``foreachBatch`` handler: emit each release key once, from the first poll that had it."""
+def _first_send(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The first of a key's rows by poll and position, if no earlier batch had the key."""
+    if not state.exists:
+        rows = pd.concat(frames).sort_values(["fetched_ts", "page_id", "row_pos"], kind="stable")
+        state.update((True,))
+        yield rows.head(1)[SENT_COLUMNS]
 
-    def __init__(self, out_root: str, ledger_root: str):
-        self.out_root = out_root
-        self.ledger_root = ledger_root
 
-    def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        spark = pages.sparkSession
-        fresh = _fresh_sends(spark, pages, self.ledger_root, batch_id)
-        written = spark.read.parquet(_write_partition(fresh.select(*SENT_COLUMNS, "fetched_ts"), self.out_root, batch_id))
-        _write_partition(written.select(*P.KEY, F.col("fetched_ts").alias("first_sent_ts")), self.ledger_root, batch_id)
+def send_new_releases(pages: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Emit each release key of the polls available now once, from the first poll that has it, to the table ``out``."""
+    rows = P.candidates(P.release_table(P.poll_pages(pages))).select(*SENT_COLUMNS, "fetched_ts")
+    sends = rows.groupBy(*P.KEY).applyInPandasWithState(_first_send, SENT_SCHEMA, "sent boolean", "append", GroupStateTimeout.NoTimeout)
+    query = sends.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
+    query.awaitTermination()
+    return query
 
 
 class SnapshotBatches:
@@ -92,7 +100,6 @@ class SnapshotBatches:
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         spark = pages.sparkSession
-        pages = pages.persist()
         fresh = _fresh_sends(spark, pages, self.ledger_root, batch_id).persist()
         snaps = P.with_snapshots(P.polls(pages), fresh)
         messages = snaps.select("page_id", "fetched_ts",
@@ -103,7 +110,6 @@ class SnapshotBatches:
             self.topics.publish(written.select(F.col("page_id").cast("string").cast("binary").alias("key"),
                                                F.col("message").cast("binary").alias("value")), P.SNAPSHOT_TOPIC)
         fresh.unpersist()
-        pages.unpersist()
 
 
 def run(spark: SparkSession, pages_path: str, handler, checkpoint: str, max_files_per_trigger: int | None = None):
@@ -117,8 +123,8 @@ def run(spark: SparkSession, pages_path: str, handler, checkpoint: str, max_file
 def stream_new_releases_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored pages; return every release key emitted, once."""
     root = scratch_path(spark, "release-stream")
-    run(spark, table_path(folder, "crawl_pages"), NewReleaseBatches(f"{root}/out", f"{root}/ledger"), f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/out").select(*SENT_COLUMNS)
+    send_new_releases(page_stream(spark, table_path(folder, "crawl_pages")), f"{root}/out", f"{root}/checkpoint")
+    return spark.read.schema(SENT_SCHEMA).parquet(f"{root}/out")
 
 
 def stream_snapshots_job(spark: SparkSession, folder: str) -> DataFrame:

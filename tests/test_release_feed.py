@@ -2,9 +2,12 @@ import json
 import os
 import uuid
 
+import pytest
+
 from pages import calendar_page, polls_df, row, scenario, utc
 from recordsmith.plans import releases as P
 from recordsmith.session import shared_root
+from recordsmith.sources.topics import Topics
 from recordsmith.streaming import releases as S
 
 
@@ -66,13 +69,57 @@ def test_stream_with_restart_matches_the_batch_feed(spark):
 
 
 def test_stream_new_releases_emits_each_key_once(spark):
-    polls = scenario()
+    polls = scenario() + [(15, utc(2, 13), calendar_page(row(4, "2024/07/02 08:30:00", "Retail Sales", "0.2%")))]
     root = f"{shared_root(spark)}/new-stream-{uuid.uuid4().hex}"
-    write_poll_files(spark, f"{root}/pages", polls)
-    handler = run_stream(spark, f"{root}/pages", root, S.NewReleaseBatches)
-    rows = spark.read.parquet(handler.out_root).collect()
-    assert [(r.schedule_text, r.event_key, r.page_id, r.actual) for r in rows] == [
-        ("2024/07/01 08:30:00", "Core_CPI", 12, 0.3)]
+    for part in (polls[:3], polls[3:]):  # the second start goes on from the checkpoint
+        write_poll_files(spark, f"{root}/pages", part)
+        S.send_new_releases(S.page_stream(spark, f"{root}/pages", max_files_per_trigger=1), f"{root}/out", f"{root}/checkpoint")
+        rows = spark.read.parquet(f"{root}/out").collect()
+    assert [(r.schedule_text, r.event_key, r.page_id, r.actual) for r in sorted(rows)] == [
+        ("2024/07/01 08:30:00", "Core_CPI", 12, 0.3), ("2024/07/02 08:30:00", "Retail_Sales", 15, 0.2)]
+
+
+class Broken(Exception):
+    """Stands for a lost connection."""
+
+
+class BreakingTopics(Topics):
+    """A topic whose next sends break off: before, in the middle of or after their messages."""
+
+    breaks = []
+
+    def publish(self, messages, topic):
+        how = self.breaks.pop(0) if self.breaks else None
+        if how == "middle":
+            super().publish(messages.where("crc32(key) % 2 = 0"), topic)
+        elif how != "before":
+            super().publish(messages, topic)
+        if how:
+            raise Broken(how)
+
+
+@pytest.mark.parametrize("breaks", [["before"], ["middle", "middle", "after"], ["after", "before"]])
+def test_a_feed_that_breaks_off_sends_every_message_once(spark, breaks):
+    polls, root = polls_df(spark, scenario()), f"{shared_root(spark)}/broken-feed-{uuid.uuid4().hex}"
+    topics = BreakingTopics(path=f"{root}/topic")
+    topics.breaks = list(breaks)
+    for _ in breaks:
+        with pytest.raises(Broken):
+            P.publish_feed(spark, polls.where("page_id <= 12"), root, topics, only_later=True)
+    P.publish_feed(spark, polls, root, topics, only_later=True)
+    sent = [json.loads(r.value) for r in topics.read(spark, P.SNAPSHOT_TOPIC).collect()]
+    key = lambda m: m["Timestamp"]
+    assert sorted(sent, key=key) == sorted(messages(spark, scenario()).values(), key=key)
+
+
+def test_a_run_without_its_marker_does_not_count(spark):
+    polls, root = polls_df(spark, scenario()), f"{shared_root(spark)}/cut-feed-{uuid.uuid4().hex}"
+    outbox = P.feed_outbox(spark, root)
+    run = outbox.store(*P.indicator_messages(spark, polls))
+    os.remove(f"{root}/feed/stored/{run}/_SUCCESS".replace("file:", ""))
+    P.publish_feed(spark, polls, root, only_later=True)
+    events = P.sent_events(outbox.topics.read(spark, P.SNAPSHOT_TOPIC)).collect()
+    assert [(r.page_id, r.poll_time, r.event_key, r.actual, r.forc_actual_diff) for r in events] == [(12, "2024-07-01 09:00:00", "Core_CPI", 0.3, None)]
 
 
 def test_revisions_list_changed_values_after_the_first_release(spark):
