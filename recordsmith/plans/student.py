@@ -29,8 +29,8 @@ from recordsmith.operators.joins import join_all
 from recordsmith.operators.profile import columns_within
 from recordsmith.operators.entity import Child, Collections, EntitySpec, Reference
 from recordsmith.operators.entity import nested_documents as entity_documents
-from recordsmith.session import load, scratch_path
-from recordsmith.sources.csv import read_csv
+from recordsmith.session import cut_lineage, load, scratch_path
+from recordsmith.sources.csv import field_count, read_csv, read_csv_records
 
 KEYS = ["studentUniqueId", "Operation"]
 PERSON_REFERENCE = ["personId", "sourceSystemDescriptor"]
@@ -184,8 +184,30 @@ def csv_ingest(spark: SparkSession, extracts: Mapping[str, DataFrame], out_folde
     return paths
 
 
+def set_malformed_aside(spark: SparkSession, csv_folder: str, out_folder: str,
+                        names=("students", "student_other_names", "student_visas")) -> dict[str, str]:
+    """Read ``NAME.csv`` extracts by their declared columns; write a clean table for each and the malformed records as raw text.
+
+    Returns the paths written, keyed by table name and ``quarantine``, whose columns are
+    ``extract``, ``fields`` (the record's number of fields) and ``record``. Nothing is loaded
+    cut short or filled up with nulls. Every file is parsed once.
+    """
+    paths = {name: f"{out_folder}/{name}" for name in (*names, "quarantine")}
+    for name in names:
+        rows = cut_lineage(read_csv_records(spark, f"{csv_folder.rstrip('/')}/{name}.csv", SCHEMAS[name], null_value="NA", malformed="record"))
+        rows.where("record IS NULL").drop("record").write.mode("overwrite").parquet(paths[name])
+        aside = rows.where("record IS NOT NULL").select(F.lit(name).alias("extract"), field_count(F.col("record")).alias("fields"), "record")
+        aside.write.mode("overwrite" if name == names[0] else "append").parquet(paths["quarantine"])
+    return paths
+
+
 # ------------------------------------------------------------------ jobs over a folder of extracts
 
+def malformed_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Ingest the three extracts; return the records that were set aside."""
+    return spark.read.parquet(set_malformed_aside(spark, csv_folder, scratch_path(spark, "student-records"))["quarantine"])
+
+
 def core_payload_from_csv(spark: SparkSession, csv_folder: str) -> DataFrame:
     """Core student payloads from the CSV extracts in a folder."""
     t = read_extracts(spark, csv_folder)

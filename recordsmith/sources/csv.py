@@ -3,7 +3,8 @@ files, and writing payload tables back out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordsmith.sources.files import file_stem, list_files
@@ -35,6 +36,26 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, null_value: str | None = None,
+                     malformed: str = "malformed_record") -> DataFrame:
+    """Read header CSV by a declared schema, with each malformed record's text as in the file in the column ``malformed``.
+
+    A record is malformed if it has more or fewer fields than the schema; that column is null for
+    all others. Commas, doubled quotes and line breaks inside quotes belong to the value. Records
+    end in a line feed. Spark fills the column while it parses, so all columns have to be read.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("lineSep", "\n")
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", malformed))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.schema(T.StructType([*schema.fields, T.StructField(malformed, T.StringType())])).csv(path)
+
+
+def field_count(record: Column) -> Column:
+    """The number of fields in a CSV record's text."""
+    return F.size(F.split(F.regexp_replace(record, '"[^"]*"', ""), ",", -1))
+
+
 def read_csv_dir(spark: SparkSession, folder: str, infer: bool = False,
                  schema: T.StructType | None = None) -> dict[str, DataFrame]:
     """Each ``*.csv`` file directly in ``folder`` as its own table, keyed by name without ``.csv``.
@@ -63,8 +84,6 @@ def csv_directory_summary(spark: SparkSession, folder: str) -> DataFrame:
     """
     from functools import reduce
 
-    from pyspark.sql import functions as F
-
     tables = read_csv_dir(spark, folder)
     if not tables:
         schema = "name string, columns array<string>, n_rows bigint"

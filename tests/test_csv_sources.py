@@ -65,3 +65,16 @@ def test_csv_sink_overwrites_and_round_trips_json(spark):
     write_csv(spark.createDataFrame(rows, "PAYLOAD string, K string"), path)
     back = sorted(tuple(r) for r in read_csv(spark, path).collect())
     assert back == sorted(rows)
+
+
+def test_records_with_a_wrong_number_of_fields_are_set_aside_as_written(spark):
+    root = folder(spark)
+    # made-up rows, some of them broken on purpose
+    good = ['"I","1","a, ""b""\nc\\"', '"I","2",', ',,', '"I","3","\r\nx"']
+    bad = ['"I","4"', '"I","5","a,b","x"', '"I","6\n"",","y",', '"I"']
+    write_text(f"{root}/student_visas.csv", "\n".join(["Operation,studentUniqueId,visaDescriptor", *[r for pair in zip(good, bad) for r in pair]]) + "\n")
+    paths = student.set_malformed_aside(spark, root, f"{root}/out", names=("student_visas",))
+    aside = {(r.extract, r.fields, r.record) for r in spark.read.parquet(paths["quarantine"]).collect()}
+    assert aside == {("student_visas", n, r) for n, r in zip((2, 4, 4, 1), bad)}
+    clean = {tuple(r) for r in spark.read.parquet(paths["student_visas"]).collect()}
+    assert clean == {("I", "1", 'a, "b"\nc\\'), ("I", "2", None), (None, None, None), ("I", "3", "\r\nx")}
