@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.llm.rows import documents, fold_of, python_ready, text_or_empty
+from recordsmith.llm.rows import documents, fold_of, labelled_sample, python_ready, text_or_empty
 from recordsmith.session import load
 
 #: Labelled documents that the field is fitted on at most, those with the smallest hashed ids, and the most characters of one of them.
@@ -175,12 +175,10 @@ def train(df: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
     Null labels are left out; of several labels of one document the smallest counts. Without
     labelled rows every text scores one half.
     """
-    # the sample is bounded, so it is broadcast and the documents stay where they are
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & (fold_of(id_col, folds) != 0))
     sample = (known.groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    text = text_or_empty(text_col)
-    told = df.where(F.length(text) <= SAMPLE_CHARS).join(F.broadcast(sample), F.col(id_col) == F.col("_id")).select("_id", "label", text.cast("binary").alias("text"))
+    told = labelled_sample(df, sample, text_col, id_col).where(F.length("text") <= SAMPLE_CHARS).withColumn("text", F.col("text").cast("binary"))
     rows = sorted(told.toLocalIterator(), key=lambda r: (r["_id"], bytes(r["text"])))
     return fit_field([bytes(r["text"]) for r in rows], [r["label"] for r in rows])
 

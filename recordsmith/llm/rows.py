@@ -32,10 +32,21 @@ def fold_of(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def labelled_sample(df: DataFrame, labels: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """``_id``, ``label`` and ``text`` of the documents that ``labels`` (``_id``, ``label``; a bounded sample) names.
+
+    One row for each id, with the smallest text where an id is repeated. The sample is
+    broadcast, so the documents stay where they are.
+    """
+    texts = df.select(F.col(f"`{id_col}`").alias("_id"), text_or_empty(text_col).alias("text"))
+    return texts.join(F.broadcast(labels), "_id").groupBy("_id").agg(F.max("label").alias("label"), F.min("text").alias("text"))
+
+
 def packed(df: DataFrame, but: tuple[str, ...] = ()) -> Column:
     """All columns of ``df`` except ``but`` as one struct, so that names added beside it cannot clash."""
     kept = [F.col(f"`{name}`") for name in df.columns if name not in but]
-    return F.struct(F.lit(True).alias("_row"), *kept)
+    filler = "_" * (1 + max(map(len, df.columns), default=0))  # longer than any name; a struct needs a field
+    return F.struct(F.lit(True).alias(filler), *kept)
 
 
 def unpacked(columns: list[str], struct: str, instead: dict[str, str] | None = None) -> list[Column]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recordsmith.llm.components import connected_components
-from recordsmith.llm.rows import documents, python_ready, text_or_empty
+from recordsmith.llm.rows import documents, packed, python_ready, text_or_empty, unpacked
 from recordsmith.session import cut_lineage
 
 BITS = 64
@@ -179,12 +179,10 @@ def drop_near_copies(df: DataFrame, shingle_words: int, radius: int, text_col: s
     be told apart and all stay.
     """
     labels = label_near_copies(df, shingle_words, radius, text_col, id_col)
-    chosen = (labels.where(F.col(id_col) == F.col("component_id")).groupBy("root", F.col("component_id").alias("_id")).agg(F.min("tie").alias("_tie"))
-              .select("_id", "_tie"))
-    tied = df.where(F.col(id_col).isNotNull()).withColumn("_text_hash", F.xxhash64(text_or_empty(text_col)))
-    is_chosen = (F.col(id_col) == F.col("_id")) & (F.col("_text_hash") == F.col("_tie"))
-    named = tied.join(chosen, is_chosen, "left_semi").dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
-    return named.unionByName(df.where(F.col(id_col).isNull()))
+    chosen = labels.where(F.col(id_col) == F.col("component_id")).groupBy("root", F.col("component_id").alias("id")).agg(F.min("tie").alias("tie"))
+    rows = df.select(packed(df).alias("row"), F.col(f"`{id_col}`").alias("id"), F.xxhash64(text_or_empty(text_col)).alias("tie"))
+    named = rows.where("id IS NOT NULL").join(chosen, ["id", "tie"], "left_semi").dropDuplicates(["id", "tie"])
+    return named.unionByName(rows.where("id IS NULL")).select(unpacked(df.columns, "row"))
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

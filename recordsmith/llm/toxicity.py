@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from recordsmith.llm.rows import documents, fold_of, python_ready, text_or_empty
+from recordsmith.llm.rows import documents, fold_of, labelled_sample, python_ready, text_or_empty
 from recordsmith.session import cut_lineage, load
 
 #: A-Z to lower case, ASCII punctuation to spaces.
@@ -106,12 +106,10 @@ def train(df: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
     Null labels are left out; of several labels of one document the largest counts. Without
     labelled rows every text scores one half.
     """
-    # the sample is bounded, so it is broadcast and the documents stay where they are
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & (fold_of(id_col, folds) != 0))
     sample = (known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    told = cut_lineage(python_ready(df).join(F.broadcast(sample), F.col(id_col) == F.col("_id")).select("label", text_or_empty(text_col).alias("text"))
-                       .select("label", term_hashes(F.col("text")).alias("terms")))
+    told = cut_lineage(labelled_sample(python_ready(df), sample, text_col, id_col).select("label", term_hashes(F.col("text")).alias("terms")))
     n, bad = told.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = bad / n if n else 0.5
     gain = (F.col("bad") - F.col("n") * share) ** 2 / (F.col("n") * (1 - F.col("n") / (n + 1.0)))

@@ -11,11 +11,12 @@ first and, where no other labels are given, serve as the labels.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordsmith.session import cut_lineage, load
+from recordsmith.session import cut_lineage, load, scratch_path
 
 #: Verdict and rule (host and path) for hosts with all their subdomains.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -29,6 +30,9 @@ SALTS = 32
 #: Smoothed share of blocked pages from which a template is rejected; a template without labels has one half.
 PURITY = 0.9
 
+#: Segments after which shared ones are skipped in one go; most paths end before.
+DEEP = 3
+
 #: A template is rejected only if its share of labelled pages is at least this part of its host's. Rules label every page
 #: that they mean, so where they are the labels, this part of the template's pages must have one.
 FAIR = 0.5
@@ -66,10 +70,28 @@ def _differs(part: str, whole: str) -> Column:
     return F.coalesce(apart >= chance, F.lit(False))
 
 
-def _grow(pages: DataFrame, level: int) -> DataFrame:
-    """Extend each page's template by its segment at ``level``: literal, merged with its like, or a wildcard."""
+def _skip_shared(pages: DataFrame) -> DataFrame:
+    """Extend templates by all segments that the pages of their node share, and end those that can only get wildcards.
+
+    The first and the last of a node's paths in order show what all of them share. A node with
+    fewer than ``LEAST`` pages has no literal segments below it.
+    """
     node = ["host", "template"]
-    pages = pages.withColumn("segment", F.get("segments", F.lit(level)))
+    ends = pages.groupBy(*node).agg(F.count("*").alias("n"), F.min("segments").alias("first"), F.max("segments").alias("last"))
+    differs = F.array_position(F.zip_with("first", "last", lambda a, b: a.eqNullSafe(b)), False)
+    shared = F.when(differs > 0, differs - 1).otherwise(F.least(F.size("first"), F.size("last"))).cast("int")
+    wide = ends.where(F.col("n") >= LEAST).select(*node, shared.alias("shared"))
+    literal = F.concat_ws("", F.transform(F.slice("segments", F.lit(1), F.col("shared")), lambda s: F.concat(F.lit("/"), s)))
+    added = F.when(F.col("shared").isNull(), F.repeat(F.lit("/*"), F.size("segments"))).otherwise(literal)
+    left = F.slice("segments", F.coalesce("shared", F.size("segments")) + 1, F.size("segments"))
+    return (pages.join(_for_each_salt(wide), [*node, "salt"], "left")
+            .withColumns({"template": F.concat("template", added), "segments": left}).drop("shared"))
+
+
+def _grow(pages: DataFrame) -> DataFrame:
+    """Extend each page's template by its next segment: literal, merged with its like, or a wildcard."""
+    node = ["host", "template"]
+    pages = pages.withColumn("segment", F.get("segments", F.lit(0)))
     kids = pages.groupBy(*node, "segment").agg(
         F.count("*").alias("n"), F.count_if(F.col("label") == "block").alias("bad"), F.count("label").alias("known"))
     # rare segments, most of a busy host's, go before they are dealt out by host
@@ -83,23 +105,26 @@ def _grow(pages: DataFrame, level: int) -> DataFrame:
     named = literal.select(*node, "segment", "own").join(merged.where("many > 1 AND told > 0").select(*node, name.alias("name")), node, "left").select(
         *node, "segment", F.when(F.col("own"), F.col("segment")).otherwise(F.coalesce("name", "segment")).alias("branch"))
     return (pages.join(_for_each_salt(named), [*node, "segment", "salt"], "left")
-            .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("branch", F.lit("*")))).drop("branch", "segment"))
+            .withColumn("template", F.concat("template", F.lit("/"), F.coalesce("branch", F.lit("*")))).drop("branch", "segment")
+            .withColumn("segments", F.slice("segments", F.lit(2), F.size("segments"))))
+
+
+def _stored(pages: DataFrame) -> DataFrame:
+    """``pages`` written and read again, which cuts their plan and starts Spark's estimate of their size afresh."""
+    path = scratch_path(pages.sparkSession, "url-templates")
+    pages.write.parquet(path)
+    return pages.sparkSession.read.schema(pages.schema).parquet(path)
 
 
 def _templates(pages: DataFrame) -> DataFrame:
     """``pages`` with the template of their whole path."""
-    level, done = 0, []
+    done, level = [], 0
     while True:
-        ended = F.size("segments") <= level
-        done.append(pages.where(ended))
-        pages = pages.where(~ended)
-        if pages.count() < LEAST:  # no segment can be literal any more
-            break
-        pages, level = cut_lineage(_grow(pages, level)), level + 1
-    rest = pages.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("segments") - level)))
-    for part in done:
-        rest = rest.unionByName(part)
-    return rest
+        done.append(pages.where(F.size("segments") == 0))
+        pages = pages.where(F.size("segments") > 0)
+        if pages.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        pages, level = _stored(_grow(pages) if level < DEEP else _skip_shared(_grow(pages))), level + 1
 
 
 def judge_urls(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_col: str = "url", id_col: str = "page_id",

@@ -132,8 +132,10 @@ def test_words_encode_like_whole_texts():
     rng = np.random.default_rng(3)
     texts = ["".join(rng.choice(list("ab,' \n\t \x1cé1"), rng.integers(0, 14))) for _ in range(3000)]
     import pyarrow as pa
+    texts += ["a <|endoftext|> b", "a<|endoftext|>b", " <|endoftext|>", "<|endoftext|> <|endoftext|>  x", "a <|endof text|> b", *("<|endoftext|>".join(texts[i:i + 4]) for i in range(900))]
     got = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
-    assert got == [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    plain = Tokenizer.from_file(packing.tokenizer_file())
+    assert got == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_pipeline_keeps_one_of_each(spark, sf0001):
