@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +71,10 @@ class WordEncoder:
         self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(ids)}I", *ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for ids in (e.ids,)]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ends = [0, *accumulate(map(len, ids))]
+        flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
+        return [flat[a * WIDTH:b * WIDTH] for a, b in pairwise(ends)]
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow a space."""
@@ -104,11 +107,14 @@ class WordEncoder:
         following = self._words(coded.dictionary.to_pylist())
         codes[first] = np.arange(len(first)) + len(following)  # a text's first word has no space before it
         pool = following + starting
-        size = np.fromiter(map(len, pool), np.int64, len(pool)) // WIDTH
-        start = np.cumsum(size) - size
+        size = np.fromiter(map(len, pool), np.int32, len(pool)) // WIDTH
+        start = np.cumsum(size, dtype=np.int32) - size
         taken = size[codes]
-        ends = np.cumsum(taken)
-        ids = np.frombuffer(b"".join(pool), "<u4")[np.repeat(start[codes] - ends + taken, taken) + np.arange(ends[-1])]
+        ends = np.cumsum(taken, dtype=np.int64)
+        place = np.int32 if ends[-1] < 1 << 31 else np.int64
+        at = np.repeat((start[codes] - ends + taken).astype(place), taken)
+        at += np.arange(ends[-1], dtype=place)
+        ids = np.frombuffer(b"".join(pool), "<u4")[at]
         return np.split(ids, ends[offsets[1:-1] - 1])
 
 
@@ -141,20 +147,21 @@ class _Packer:
         self.capacity, self.next_id = capacity, (level << 56) + (TaskContext.get().partitionId() << 32)
 
     def pack(self, sizes: list[int], items: list[list[tuple]]) -> pa.RecordBatch:
-        used, full, pieces = [], [], []
+        used, full, pieces, ends = [], [], [], [0]
         for members in best_fit(sizes, self.capacity):
-            at, held = 0, []
+            at = 0
             for i in members:
                 for *piece, _ in items[i]:
-                    held.append((*piece, at))
+                    pieces.append((*piece, at))
                     at += piece[3]
             used.append(at)
             full.append(self.capacity - at <= SLACK)
-            pieces.append(held)
+            ends.append(len(pieces))
         ids = range(self.next_id, self.next_id + len(used))
         self.next_id += len(used)
-        names = [f.name for f in PIECES.value_type]
-        rows = pa.array([[dict(zip(names, p)) for p in held] for held in pieces], PIECES)
+        fields = list(PIECES.value_type)
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*pieces) if pieces else [()] * len(fields), fields)]
+        rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=fields))
         return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(used, pa.int32()), pa.array(full, pa.bool_()), rows],
                                           ["sequence_id", "used", "full", "pieces"])
 
