@@ -6,11 +6,13 @@ vocabulary. Who sits at which table is sampled by Gibbs sweeps that empty each d
 tables and seat its customers again. The predictive probabilities of several sweeps are
 averaged.
 
-Documents are read once and cut into shards of tokens. Each task of the model holds a
-random share of all words with every context they occur in, gathers their counts from
-all shards, samples their seating and answers each shard with the probabilities it asked
-for. Table counts of a restaurant as a whole are estimated from the task's share of words.
-Nothing that grows with the vocabulary is broadcast.
+Documents are read once and cut into shards of tokens. The vocabulary is dealt at random to
+shares, as many as the texts' size asks for; a share holds its words with every context they
+occur in. A restaurant's tables are spread over all shares, so Spark adds them up between
+sweeps. A share keeps no seating: each pass repeats the sweeps before it from the same seed
+and the totals found then, which also lets a lost task start again. At last every share
+answers each shard with the probabilities it asked for. Nothing that grows with the
+vocabulary is broadcast.
 """
 
 from __future__ import annotations
@@ -42,6 +44,9 @@ END = xxh64_intdigest(b"\n") >> CONTEXT_BITS << CONTEXT_BITS
 #: Tokens of a shard.
 SHARD = 1_500_000
 
+#: Bytes of text for which the vocabulary gets one more share.
+SHARE_BYTES = 32 << 20
+
 SWEEPS, BURN_IN, STRENGTH = 6, 2, 1.0
 
 
@@ -123,7 +128,9 @@ def seat(customers: np.ndarray, opening: np.ndarray, chance: np.ndarray, discoun
     grows by ``discount * chance`` per table) against those who sit already less ``discount`` per
     table. Late customers of large dishes come in groups, within which the odds stay the same.
     """
-    order = np.argsort(-customers, kind="stable")
+    tables_of_all = np.minimum(customers, 1).astype(float)
+    several = np.flatnonzero(customers > 1)
+    order = several[np.argsort(-customers[several], kind="stable")]
     waiting, opening, chance = customers[order].astype(np.int64), opening[order], chance[order]
     tables, seated, group = np.minimum(waiting, 1).astype(float), 1, 1
     while n := int(np.searchsorted(-waiting, -seated, side="left")):
@@ -132,63 +139,108 @@ def seat(customers: np.ndarray, opening: np.ndarray, chance: np.ndarray, discoun
         tables[:n] += rng.binomial(coming, fresh / (fresh + seated + (coming - 1) / 2 - discount * tables[:n]))
         seated += group
         group = max(1, seated // 8)
-    out = np.empty_like(tables)
-    out[order] = tables
-    return out
+    tables_of_all[order] = tables
+    return tables_of_all
 
 
-def _discount(counts: np.ndarray) -> float:
+def _discount(ones: float, twos: float) -> float:
     """The usual estimate from how many counts are one and two."""
-    ones, twos = int((counts == 1).sum()), int((counts == 2).sum())
     return min(max(ones / max(ones + 2 * twos, 1), 0.1), 0.9)
 
 
-def sample_probabilities(keys: np.ndarray, counts: np.ndarray, customers: np.ndarray, buckets: int, seed: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Probability of each key, training count of its word, and number of words seen in training.
+class Share:
+    """One share of the vocabulary: distinct sorted ``keys`` with their training ``counts``.
 
-    ``keys`` are distinct and sorted, ``customers`` are all training tokens per context. The words
-    are one of ``buckets`` random shares of the vocabulary.
+    ``customers`` are all training tokens per context.
     """
-    rng = np.random.default_rng(seed)
-    _, word = np.unique(keys >> np.uint64(CONTEXT_BITS), return_inverse=True)
-    context = (keys & np.uint64(CONTEXTS - 1)).astype(np.int64)
-    words = int(word.max()) + 1 if len(word) else 0
-    uses = np.bincount(word, counts, words)
-    known = int((uses > 0).sum())
-    new_word = 1 / (buckets * known + 1)
-    tables = np.minimum(counts, 1).astype(float)
-    below = _discount(counts)
-    total = np.zeros(len(keys))
-    for sweep in range(SWEEPS):
-        guests = np.bincount(word, tables, words)  # each table of a context sends one customer to the parent
-        above = _discount(guests) if sweep == 0 else above
-        if sweep == 0:
-            parent_tables = np.minimum(guests, 1)
-        all_guests, all_parent = buckets * guests.sum(), buckets * parent_tables.sum()
-        parent_tables = seat(guests, np.full(words, (STRENGTH + above * all_parent) * new_word), np.full(words, new_word), above, rng)
-        all_parent = buckets * parent_tables.sum()
-        parent = (guests - above * parent_tables + (STRENGTH + above * all_parent) * new_word) / (STRENGTH + all_guests)
-        back_off = lambda: (STRENGTH + below * np.minimum(buckets * np.bincount(context, tables, CONTEXTS), customers))[context] * parent[word]
-        tables = seat(counts, back_off(), parent[word], below, rng)
-        if sweep >= BURN_IN:
-            total += (counts - below * tables + back_off()) / (STRENGTH + customers[context])
-    return total / (SWEEPS - BURN_IN), uses[word], known
-
-
-def _answer(customers: np.ndarray, buckets: int) -> Callable[[pa.Table], pa.Table]:
-    """Merge one bucket's keys of all shards, sample, and answer each shard in the order of its keys."""
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
-        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([_numbers(c) for c in asked["counts"].to_pylist()]), len(distinct)).astype(np.int64)
-        bucket = asked["bucket"][0].as_py()
-        chance, uses, known = sample_probabilities(distinct, counts, customers, buckets, bucket)
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        told = [np.split(x[at], cuts) for x in (np.log10(chance), uses)]
-        n = len(keys)
-        return pa.table({"shard": asked["shard"], "bucket": asked["bucket"], "chance": pa.array([_planes(x, "<f4") for x in told[0]], pa.binary()),
-                         "uses": pa.array([_planes(x, "<u8") for x in told[1]], pa.binary()), "known": pa.array([known] + [0] * (n - 1), pa.int64())})
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, customers: np.ndarray, seed: int):
+        names = keys >> np.uint64(CONTEXT_BITS)
+        self.word = np.cumsum(np.diff(names, prepend=names[:1]) != 0)
+        self.words = int(self.word[-1]) + 1
+        self.context = (keys & np.uint64(CONTEXTS - 1)).astype(np.int64)
+        self.counts, self.customers, self.seed = counts, customers, seed
+        self.uses = np.bincount(self.word, counts, self.words)
+
+    def _guests(self, tables: np.ndarray) -> np.ndarray:
+        """Customers of the parent: each table of a context sends one."""
+        return np.bincount(self.word, tables, self.words)
+
+    def sweep(self, totals: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Seat all customers once for each of ``totals``, the sums over all shares before each sweep.
+
+        Returns this share's part of the next totals (tables per context, tables of the parent, words
+        seen in training, contexts' and parent's dishes with one and with two customers) and the
+        probability of each key, averaged over the seatings after ``BURN_IN`` whose totals are known.
+        """
+        rng = np.random.default_rng(self.seed)
+        tables = np.minimum(self.counts, 1).astype(float)
+        guests = self._guests(tables)
+        parent_tables = np.minimum(guests, 1)
+        chance = np.zeros(len(tables))
+        for number, total in enumerate(totals):
+            per_context, (all_parent, known) = total[:CONTEXTS], total[CONTEXTS:CONTEXTS + 2]
+            below, above = _discount(*totals[0][-4:-2]), _discount(*totals[0][-2:])
+            new_word = 1 / (known + 1)
+            parent = (guests - above * parent_tables + (STRENGTH + above * all_parent) * new_word) / (STRENGTH + per_context.sum())
+            likely = parent[self.word]
+            back_off = (STRENGTH + below * per_context)[self.context] * likely
+            if number > BURN_IN:
+                chance += (self.counts - below * tables + back_off) / (STRENGTH + self.customers[self.context])
+            if number < SWEEPS:
+                # a dish's own tables leave the totals before its customers come in again
+                tables = seat(self.counts, back_off - below * tables * likely, likely, below, rng)
+                guests = self._guests(tables)
+                opening = (STRENGTH + above * (all_parent - parent_tables)) * new_word
+                parent_tables = seat(guests, opening, np.full(self.words, new_word), above, rng)
+        told = [np.bincount(self.context, tables, CONTEXTS), [parent_tables.sum(), (self.uses > 0).sum()],
+                [(x == n).sum() for x in (self.counts, guests) for n in (1, 2)]]
+        return np.concatenate(told), chance / max(len(totals) - 1 - BURN_IN, 1)
+
+
+def _merge(asked: pa.Table) -> pa.Table:
+    """One row for a share: its distinct keys, their counts, and which of them each shard asked for."""
+    keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.bincount(at, np.concatenate([_numbers(c) for c in asked["counts"].to_pylist()]), len(distinct))
+    places = [_planes(np.diff(x, prepend=0)) for x in np.split(at, np.cumsum([len(k) for k in keys])[:-1])]
+    return pa.table({"bucket": asked["bucket"][:1], "keys": pa.array([distinct.tobytes()], pa.binary()), "counts": pa.array([_planes(counts, "<u8")], pa.binary()),
+                     "shards": pa.array([asked["shard"].to_pylist()], pa.list_(pa.int64())), "places": pa.array([places], pa.list_(pa.binary()))})
+
+
+def _shares(batches: Iterator[pa.RecordBatch], customers: np.ndarray) -> Iterator[tuple[dict, Share]]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1).to_pylist()[0]
+            yield row, Share(np.frombuffer(row["keys"], np.uint64), _numbers(row["counts"], "<u8").astype(np.int64), customers, row["bucket"])
+
+
+def _totals(shares: DataFrame, customers: np.ndarray) -> list[np.ndarray]:
+    """Totals over all shares before the first sweep and after each; a few numbers per context."""
+    totals: list[np.ndarray] = []
+
+    def told(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine = sum((share.sweep(totals)[0] for _, share in _shares(batches, customers)), np.zeros(CONTEXTS + 6))
+        yield pa.RecordBatch.from_pydict({"place": pa.array(range(len(mine)), pa.int32()), "n": mine})
+
+    for _ in range(SWEEPS + 1):
+        total = np.zeros(CONTEXTS + 6)
+        for place, n in shares.select("bucket", "keys", "counts").mapInArrow(told, "place int, n double").groupBy("place").agg(F.sum("n")).collect():
+            total[place] = n
+        totals = [*totals, total]
+    return totals
+
+
+def _answers(customers: np.ndarray, totals: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Answer each shard in the order of its keys."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, share in _shares(batches, customers):
+            chance, uses = np.log10(share.sweep(totals)[1]), share.uses[share.word]
+            places = [np.cumsum(_numbers(x).astype(np.int64)) for x in row["places"]]
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array(row["shards"], pa.int64()), "bucket": pa.array([row["bucket"]] * len(places), pa.int32()),
+                "chance": pa.array([_planes(chance[x], "<f4") for x in places], pa.binary()), "uses": pa.array([_planes(uses[x], "<u8") for x in places], pa.binary())})
 
     return answer
 
@@ -215,8 +267,9 @@ def score_texts(df: DataFrame, folds: int = 10, text_col: str = "text", id_col:
     log10 probabilities of the whole text. Null texts are empty, repeated rows count each time.
     """
     spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = python_ready(df).select(F.col(id_col).cast("long").alias("id"), (fold_of(id_col, folds) == 0).alias("held_out"), text_or_empty(text_col).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = size // SHARE_BYTES + 1
     schema = ("shard long, bucket int, keys binary, counts binary, tokens binary, ids array<long>, held_out array<boolean>, "
               "sizes array<long>, customers array<long>")
     path = scratch_path(spark, "token-shards")
@@ -226,14 +279,16 @@ def score_texts(df: DataFrame, folds: int = 10, text_col: str = "text", id_col:
     customers = np.zeros(CONTEXTS)
     for context, n in tokens.select(F.posexplode("customers")).groupBy("pos").agg(F.sum("col")).collect():
         customers[context] = n
-    answer_schema = "shard long, bucket int, chance binary, uses binary, known long"
-    path = scratch_path(spark, "token-chances")
-    (shards.where("bucket >= 0").select("shard", "bucket", "keys", "counts").groupBy("bucket").applyInArrow(_answer(customers, buckets), answer_schema)
+    share_schema = "bucket int, keys binary, counts binary, shards array<long>, places array<binary>"
+    path = scratch_path(spark, "word-shares")
+    (shards.where("bucket >= 0").select("shard", "bucket", "keys", "counts").groupBy("bucket").applyInArrow(_merge, share_schema)
      .write.option("compression", "zstd").parquet(path))
-    answers = spark.read.schema(answer_schema).parquet(path)
-    train_tokens, vocabulary = int(customers.sum()), answers.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+    shares = spark.read.schema(share_schema).parquet(path)
+    totals = _totals(shares, customers)
+    answers = shares.mapInArrow(_answers(customers, totals), "shard long, bucket int, chance binary, uses binary")
+    train_tokens, vocabulary = int(customers.sum()), int(totals[0][CONTEXTS + 1])
     scored = (tokens.select("shard", "counts", "tokens", "ids", "held_out", "sizes").groupBy("shard")
-              .cogroup(answers.select("shard", "bucket", "chance", "uses").groupBy("shard"))
+              .cogroup(answers.groupBy("shard"))
               .applyInArrow(_score, "id long, held_out boolean, n_tokens long, n_known long, base double, score double"))
     norm = float(np.log10(train_tokens + 0.1 * (vocabulary + 1)))
     return scored.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
