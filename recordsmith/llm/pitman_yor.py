@@ -42,10 +42,10 @@ ENDING = 3
 END = xxh64_intdigest(b"\n") >> CONTEXT_BITS << CONTEXT_BITS
 
 #: Tokens of a shard.
-SHARD = 1_500_000
+SHARD = 1_000_000
 
 #: Bytes of text for which the vocabulary gets one more share.
-SHARE_BYTES = 32 << 20
+SHARE_BYTES = 16 << 20
 
 SWEEPS, BURN_IN, STRENGTH = 6, 2, 1.0
 
