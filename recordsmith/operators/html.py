@@ -259,13 +259,13 @@ def _quote_blocks_of(root: Node) -> list[dict]:
     for position, block in enumerate(blocks):
         spans = list(block.child_elements("span"))
         author = _first_text_of(
-            small for span in spans for small in span.child_elements("small") if small.has_class("author")
+            small for span in spans for small in span.elements() if small.tag == "small" and small.has_class("author")
         )
         text = _first_text_of(span for span in spans if span.has_class("text"))
         tags = [
             t
             for div in block.child_elements("div") if div.has_class("tags")
-            for a in div.child_elements("a") if a.has_class("tag")
+            for a in div.elements() if a.tag == "a" and a.has_class("tag")
             for t in a.texts()
         ]
         out.append({"position": position, "author": author, "raw_quote": text, "tags": tags})

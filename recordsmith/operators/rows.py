@@ -9,6 +9,8 @@ executor before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,6 +86,23 @@ def collect_distinct_children(df: DataFrame, keys: Sequence[str], name: str, fie
     return df.groupBy(*keys).agg(F.sort_array(F.collect_set(items)).alias(name))
 
 
+def children_in_parts(df: DataFrame, keys: Sequence[str], name: str, fields: Sequence[str], size: int) -> DataFrame:
+    """``keys``, ``part`` (from 1), ``parts`` and ``name``: every key's children in several bounded rows.
+
+    A part holds ``size`` children, the last one what is left; joined in order they give the whole
+    array. Children are sorted by the first of ``fields``, nulls first. A sort over all tasks numbers
+    them, so a key with millions of children is never in one task or row. Null is a key like any other.
+    """
+    numbered = with_row_ids(df.select(*keys, *fields), ascending_nulls_first([*keys, fields[0]]), "__id")
+    firsts = numbered.groupBy(*keys).agg(F.min("__id").alias("__first"), F.count("*").alias("__n"))
+    same = reduce(and_, [F.col(f"c.`{k}`").eqNullSafe(F.col(f"f.`{k}`")) for k in keys])
+    part = F.floor((F.col("__id") - F.col("__first")) / size).cast("int") + 1
+    parts = F.ceil(F.col("__n") / size).cast("int")
+    dealt = numbered.alias("c").join(firsts.alias("f"), same).select("c.*", part.alias("part"), parts.alias("parts"))
+    child = F.struct("__id", F.struct(*fields).alias("child"))
+    return dealt.groupBy(*keys, "part", "parts").agg(F.sort_array(F.collect_list(child)).getField("child").alias(name))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is first by ``order_by`` (ascending).
 

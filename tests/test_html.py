@@ -111,3 +111,11 @@ def test_extract_on_spark_keeps_page_ids_and_times(spark):
     assert rel[0].fetched_ts.replace(tzinfo=None) == dt.datetime(2024, 3, 16, 18, 0)
     q = H.extract_quote_blocks(pages).collect()
     assert [(r.page_id, r.position, r.tags) for r in q] == [(3, 0, ["z"])]
+
+
+def test_author_and_tags_may_stand_deeper_in_their_block():
+    (block,) = H.quote_blocks(
+        "<div class='quote'><span class='text'>Hm</span><span>by <b><small class='author'>A. Writer</small></b></span>"
+        "<div class='tags'><ul><li><a class='tag'>love</a><li><a class='tag x'>no</a></ul><a class='tag'>life</a></div></div>"
+        "<small class='author'>Other</small><a class='tag'>outside</a>")
+    assert (block["author"], block["raw_quote"], block["tags"]) == ("A. Writer", "Hm", ["love", "life"])
