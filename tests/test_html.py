@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from recordsmith.operators import html as H
 
 NBSP = "\u00a0"
@@ -119,3 +121,11 @@ def test_author_and_tags_may_stand_deeper_in_their_block():
         "<div class='tags'><ul><li><a class='tag'>love</a><li><a class='tag x'>no</a></ul><a class='tag'>life</a></div></div>"
         "<small class='author'>Other</small><a class='tag'>outside</a>")
     assert (block["author"], block["raw_quote"], block["tags"]) == ("A. Writer", "Hm", ["love", "life"])
+
+
+def test_records_leave_the_parser_in_small_batches():
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(500))})
+    schema = pa.schema({"page_id": pa.int64(), "n": pa.int32()})
+    batches = list(H.record_batches([pages], lambda page_id: [{"page_id": page_id, "n": n} for n in range(10)], schema))
+    assert max(b.num_rows for b in batches) == H.RECORDS_PER_BATCH
+    assert pa.Table.from_batches(batches).to_pylist() == [{"page_id": p, "n": n} for p in range(500) for n in range(10)]
