@@ -1,6 +1,7 @@
 """Extraction from small hand-written pages (made up for the tests)."""
 
 import datetime as dt
+import gc
 
 import pyarrow as pa
 
@@ -123,6 +124,17 @@ def test_author_and_tags_may_stand_deeper_in_their_block():
     assert (block["author"], block["raw_quote"], block["tags"]) == ("A. Writer", "Hm", ["love", "life"])
 
 
+def test_a_parsed_page_is_freed_without_the_garbage_collector():
+    html = page(*[row(n) for n in range(50)])
+    gc.collect()
+    gc.disable()
+    try:
+        H.release_rows(html)
+        assert not any(isinstance(o, H.Node) for o in gc.get_objects())
+    finally:
+        gc.enable()
+
+
 def test_records_leave_the_parser_in_small_batches():
     pages = pa.RecordBatch.from_pydict({"page_id": list(range(500))})
     schema = pa.schema({"page_id": pa.int64(), "n": pa.int32()})
