@@ -26,6 +26,13 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return [full for _, full in names]
 
 
+def largest_file(spark: SparkSession, path: str) -> int:
+    """Bytes of the file ``path``, or of the largest file directly in the folder ``path``; 0 if there is none."""
+    fs, hpath = _fs(spark, path)
+    return max((st.getLen() for st in fs.globStatus(hpath) or [] if st.isFile()), default=0) or max(
+        (st.getLen() for st in (fs.listStatus(hpath) if fs.exists(hpath) else []) if st.isFile()), default=0)
+
+
 def list_dirs(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     """Names of the sub-folders of ``folder`` starting with ``prefix``, sorted."""
     fs, path = _fs(spark, folder)

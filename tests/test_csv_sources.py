@@ -2,6 +2,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import types as T
 
 from recordsmith.plans import student
 from recordsmith.session import shared_root
@@ -78,3 +79,25 @@ def test_records_with_a_wrong_number_of_fields_are_set_aside_as_written(spark):
     assert aside == {("student_visas", n, r) for n, r in zip((2, 4, 4, 1), bad)}
     clean = {tuple(r) for r in spark.read.parquet(paths["student_visas"]).collect()}
     assert clean == {("I", "1", 'a, "b"\nc\\'), ("I", "2", None), (None, None, None), ("I", "3", "\r\nx")}
+
+
+@pytest.mark.parametrize("breaks", [False, True])
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_many_tasks_with_the_same_rows(spark, breaks, end):
+    root = folder(spark)
+    # made-up rows, with quotes, commas and, in one case, line breaks that run over the ends of splits
+    note = lambda n: f'say ""{n}"", {"x" * (n % 50)}' + (("\nand\n\n,more\r\n" * (n % 7)) if breaks else "")
+    write_text(f"{root}/t.csv", end.join(["id,note,last", *[f'{n},"{note(n)}",{"NA" if n % 3 else ""}' for n in range(3000)]]) + end)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for options in ({}, {"infer": True}, {"null_value": "NA"}, {"schema": T.StructType().add("id", "integer").add("note", "string").add("last", "string")}):
+            plain = read_csv(spark, f"{root}/t.csv", **options)
+            split = read_csv(spark, f"{root}/t.csv", split_above=1000, **options)
+            assert plain.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+            assert split.dtypes == plain.dtypes
+            assert sorted(map(repr, split.collect())) == sorted(map(repr, plain.collect()))
+        with pytest.raises(Exception):
+            read_csv(spark, f"{root}/t.csv", schema=T.StructType().add("id", "integer").add("text", "string").add("last", "string"), split_above=1000).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
