@@ -101,3 +101,10 @@ def test_a_large_file_is_read_by_many_tasks_with_the_same_rows(spark, breaks, en
             read_csv(spark, f"{root}/t.csv", schema=T.StructType().add("id", "integer").add("text", "string").add("last", "string"), split_above=1000).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_large_file_with_quotes_in_unquoted_values_keeps_its_rows(spark):
+    root = folder(spark)
+    write_text(f"{root}/t.csv", "size,note\n" + '5" pipe,a\n6,"b\nc"\n' * 200)  # made-up rows
+    rows = [tuple(r) for r in read_csv(spark, f"{root}/t.csv", split_above=1000).collect()]
+    assert sorted(rows) == sorted([('5" pipe', "a"), ("6", "b\nc")] * 200)
