@@ -42,6 +42,9 @@ FAN_IN = 8
 #: Words whose ids a worker remembers at least, if they are in use.
 REMEMBERED = 500_000
 
+#: New words that are tokenised as one text.
+JOINED = 100
+
 #: Texts that are tokenised together.
 TEXTS = 1_000
 
@@ -67,6 +70,9 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.opening = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)  # ids of tokens that start with a space
+        self.opening[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -76,6 +82,19 @@ class WordEncoder:
         flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
         return [flat[a * WIDTH:b * WIDTH] for a, b in pairwise(ends)]
 
+    def _new_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that follow a space: many words as one text, parted where a token starts with a space."""
+        found: dict[str, bytes] = {}
+        joined = [word for word in words if word and word == word.strip() and " " not in word]
+        parts = [joined[i:i + JOINED] for i in range(0, len(joined), JOINED)]
+        for part, ids in zip(parts, self._ids([" " + " ".join(part) for part in parts])):
+            starts = np.flatnonzero(self.opening[np.frombuffer(ids, "<u4")]).tolist()
+            if len(starts) == len(part):  # else a special token took the space before it
+                found.update(zip(part, (ids[a * WIDTH:b * WIDTH] for a, b in pairwise([*starts, len(ids) // WIDTH]))))
+        apart = [word for word in words if word not in found]
+        found.update(zip(apart, self._ids([" " + word for word in apart])))
+        return [found[word] for word in words]
+
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow a space."""
         if len(self.known) > REMEMBERED:
@@ -85,7 +104,7 @@ class WordEncoder:
         for i in unused:
             found[i] = self.older.get(words[i])
         new = [i for i in unused if found[i] is None]
-        for i, ids in zip(new, self._ids([" " + words[i] for i in new])):
+        for i, ids in zip(new, self._new_words([words[i] for i in new])):
             found[i] = ids
         self.known.update((words[i], found[i]) for i in unused)
         return found

@@ -145,3 +145,14 @@ def test_pipeline_keeps_one_of_each(spark, sf0001):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, docs, sf0001)
         assert after.columns == docs.columns and after.count() > 0, name
+
+
+def test_new_words_are_tokenised_together_with_the_ids_they_have_alone():
+    encoder = packing.WordEncoder(packing.tokenizer_file())
+    calls, ids_of = [], encoder._ids
+    encoder._ids = lambda texts: calls.append(len(texts)) or ids_of(texts)
+    words = [f"w{n}{mark}" for n in range(500) for mark in (",", "é", "'s", "<|endoftext|>")]
+    assert encoder._new_words(words) == ids_of([" " + word for word in words])
+    assert sum(calls) == len(words) // packing.JOINED
+    odd = ["a", "", "b\t", " c", "", "", "Ġ", "d\n\n", "e"]
+    assert encoder._new_words(odd) == ids_of([" " + word for word in odd])
