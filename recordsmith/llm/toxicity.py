@@ -9,6 +9,7 @@ scoring reads every whole text.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,9 @@ FOLD = bytes.maketrans((string.ascii_uppercase + string.punctuation).encode(), (
 #: Bytes of the word beginnings that count as terms too, so that an inflected insult is known by its stem.
 STEMS = (4, 5, 6)
 
+#: Texts whose terms are held at once.
+TEXTS = 100
+
 #: Labelled documents that the machine is fitted on at most, those with the smallest hashed ids.
 SAMPLE_ROWS = 20_000
 
@@ -43,14 +47,16 @@ def hashed_terms(text: bytes) -> list[int]:
     return [h - (1 << 64) if (h := xxh64_intdigest(term)) >> 63 else h for term in terms]
 
 
-def term_hashes(text: Column) -> Column:
-    """The hashed terms of a text column as an array of longs."""
-
-    @F.arrow_udf("array<long>")
-    def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array([hashed_terms(t) for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.int64()))
+def term_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``label`` and the hashed ``terms`` of each row's ``text``.
 
-    return hashes(text)
+    The terms take many times the memory of their text, so they leave in small batches.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(at, TEXTS)
+            terms = [hashed_terms(t) for t in part.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(terms, pa.list_(pa.int64()))], ["label", "terms"])
 
 
 @dataclass
@@ -109,7 +115,8 @@ def train(df: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & (fold_of(id_col, folds) != 0))
     sample = (known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    told = cut_lineage(labelled_sample(python_ready(df), sample, text_col, id_col).select("label", term_hashes(F.col("text")).alias("terms")))
+    texts = labelled_sample(python_ready(df), sample, text_col, id_col).select("label", "text")
+    told = cut_lineage(texts.mapInArrow(term_hashes, "label int, terms array<long>"))
     n, bad = told.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = bad / n if n else 0.5
     gain = (F.col("bad") - F.col("n") * share) ** 2 / (F.col("n") * (1 - F.col("n") / (n + 1.0)))
@@ -126,7 +133,7 @@ def toxicity(text: Column, model: FactorizationMachine) -> Column:
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t) for t in texts.cast(pa.binary()).to_pylist()], pa.float64())
+        return pa.array([model.score(t.as_py()) for t in texts.cast(pa.binary())], pa.float64())
 
     return scores(text)
 
