@@ -31,10 +31,12 @@ def sort_key(text: Column) -> Column:
 
     @F.arrow_udf("head binary, digest string")
     def keys(texts: pa.Array) -> pa.Array:
-        bodies = [t.lower() for t in texts.cast(pa.binary()).to_pylist()]
-        heads = pa.array([b[:HEAD_BYTES] for b in bodies], pa.binary())
-        digests = pa.array([hashlib.sha256(b).hexdigest() for b in bodies], pa.string())
-        return pa.StructArray.from_arrays([heads, digests], ["head", "digest"])
+        heads, digests = [], []
+        for t in texts.cast(pa.binary()):  # one text at a time, as a batch may hold many long ones
+            body = t.as_py().lower()
+            heads.append(body[:HEAD_BYTES])
+            digests.append(hashlib.sha256(body).hexdigest())
+        return pa.StructArray.from_arrays([pa.array(heads, pa.binary()), pa.array(digests, pa.string())], ["head", "digest"])
 
     return keys(text)
 

@@ -42,12 +42,18 @@ FAN_IN = 8
 #: Words whose ids a worker remembers at least, if they are in use.
 REMEMBERED = 500_000
 
+#: Bytes of the longest word that is remembered; longer ones hardly come again.
+LONGEST = 64
+
 #: New words that are tokenised as one text.
 JOINED = 100
 
 #: Texts that are tokenised together.
 TEXTS = 1_000
 
+#: Texts that the tokenizer gets in one call; what it returns takes many times the memory of the ids.
+AT_ONCE = 50
+
 PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                              ("ids_crc32", pa.int64()), ("offset", pa.int64())]))
 SCHEMA = ("sequence_id long, used int, full boolean, "
@@ -60,12 +66,18 @@ GAP = re.compile(r"(?<=\S) (?=\S)")
 WIDE = r"[\s\v\p{Z}\x1c-\x1f\x{85}] (?:[\s\v\p{Z}\x1c-\x1f\x{85}]|$)"
 
 
+def _sizes(ids: list[bytes]) -> np.ndarray:
+    """Number of tokens in each item."""
+    return np.fromiter(map(len, ids), np.int32, len(ids)) // WIDTH
+
+
 class WordEncoder:
     """Token ids of texts, looked up word by word.
 
     A byte-level vocabulary joins a word with the one space before it, so a text can be cut
-    there and each distinct word needs to be tokenised once. Words that have not been used
-    for long are forgotten.
+    there and each distinct word needs to be tokenised once. Words and ids are kept in flat
+    arrays, as a Python object for each would take several times the memory. Words that have
+    not been used for long are forgotten.
     """
 
     def __init__(self, path: str) -> None:
@@ -73,14 +85,20 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.opening = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)  # ids of tokens that start with a space
         self.opening[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = pa.array([], pa.string())
+        self.sizes = np.empty(0, np.int32)  # tokens of each word
+        self.ids = np.empty(0, "<u4")  # of all words, one after the other
+        self.used = np.empty(0, np.int64)  # the turn that needed the word last
+        self.turn = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = [0, *accumulate(map(len, ids))]
-        flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
-        return [flat[a * WIDTH:b * WIDTH] for a, b in pairwise(ends)]
+        found = []
+        for i in range(0, len(texts), AT_ONCE):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts[i:i + AT_ONCE], add_special_tokens=False)]
+            ends = [0, *accumulate(map(len, ids))]
+            flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
+            found += [flat[a * WIDTH:b * WIDTH] for a, b in pairwise(ends)]
+        return found
 
     def _new_words(self, words: list[str]) -> list[bytes]:
         """Ids of words that follow a space: many words as one text, parted where a token starts with a space."""
@@ -95,19 +113,21 @@ class WordEncoder:
         found.update(zip(apart, self._ids([" " + word for word in apart])))
         return [found[word] for word in words]
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that follow a space."""
-        if len(self.known) > REMEMBERED:
-            self.known, self.older = {}, self.known
-        found = list(map(self.known.get, words))
-        unused = [i for i, ids in enumerate(found) if ids is None]
-        for i in unused:
-            found[i] = self.older.get(words[i])
-        new = [i for i in unused if found[i] is None]
-        for i, ids in zip(new, self._new_words([words[i] for i in new])):
-            found[i] = ids
-        self.known.update((words[i], found[i]) for i in unused)
-        return found
+    def _forget(self) -> None:
+        """Keep the words that were used last, once there are twice as many as must be remembered."""
+        if len(self.words) > 2 * REMEMBERED:
+            kept = np.zeros(len(self.words), bool)
+            kept[np.argsort(-self.used, kind="stable")[:REMEMBERED]] = True
+            self.ids = self.ids[np.repeat(kept, self.sizes)]
+            self.words, self.sizes, self.used = self.words.filter(pa.array(kept)), self.sizes[kept], self.used[kept]
+
+    def _remember(self, words: pa.Array, ids: list[bytes]) -> None:
+        short = pc.less_equal(pc.binary_length(words), LONGEST)
+        ids = [i for i, s in zip(ids, short.to_pylist()) if s]
+        self.words = pa.concat_arrays([self.words, words.filter(short)])
+        self.sizes = np.concatenate([self.sizes, _sizes(ids)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), "<u4")])
+        self.used = np.concatenate([self.used, np.full(len(ids), self.turn)])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text."""
@@ -123,17 +143,27 @@ class WordEncoder:
         codes = coded.indices.to_numpy().astype(np.int64)
         first = offsets[:-1]
         starting = self._ids([coded.dictionary[i].as_py() for i in codes[first].tolist()])
-        following = self._words(coded.dictionary.to_pylist())
-        codes[first] = np.arange(len(first)) + len(following)  # a text's first word has no space before it
-        pool = following + starting
-        size = np.fromiter(map(len, pool), np.int32, len(pool)) // WIDTH
-        start = np.cumsum(size, dtype=np.int32) - size
+        self._forget()
+        self.turn += 1
+        distinct = coded.dictionary.cast(self.words.type)
+        found = pc.index_in(distinct, value_set=self.words)
+        unknown = distinct.filter(found.is_null())
+        following = self._new_words(unknown.to_pylist())
+        place = found.fill_null(-1).to_numpy().astype(np.int64)  # in the pool: known words, new ones, first words
+        self.used[place[place >= 0]] = self.turn
+        place[place < 0] = len(self.words) + np.arange(len(unknown))
+        codes = place[codes]
+        codes[first] = len(self.words) + len(unknown) + np.arange(len(first))  # a text's first word has no space before it
+        pool = np.concatenate([self.ids, np.frombuffer(b"".join(following + starting), "<u4")])
+        size = np.concatenate([self.sizes, _sizes(following + starting)])
+        self._remember(unknown, following)
+        start = np.cumsum(size, dtype=np.int64) - size
         taken = size[codes]
         ends = np.cumsum(taken, dtype=np.int64)
-        place = np.int32 if ends[-1] < 1 << 31 else np.int64
-        at = np.repeat((start[codes] - ends + taken).astype(place), taken)
-        at += np.arange(ends[-1], dtype=place)
-        ids = np.frombuffer(b"".join(pool), "<u4")[at]
+        kind = np.int32 if max(ends[-1], len(pool)) < 1 << 31 else np.int64
+        at = np.repeat((start[codes] - ends + taken).astype(kind), taken)
+        at += np.arange(ends[-1], dtype=kind)
+        ids = pool[at]
         return np.split(ids, ends[offsets[1:-1] - 1])
 
 

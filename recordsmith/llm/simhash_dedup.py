@@ -58,7 +58,7 @@ def simhash(text: Column, shingle_words: int) -> Column:
 
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
-        found = np.fromiter((fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()), np.uint64, len(texts))
+        found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts.cast(pa.binary())), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 
     return prints(text)

@@ -3,9 +3,11 @@
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -156,3 +158,27 @@ def test_new_words_are_tokenised_together_with_the_ids_they_have_alone():
     assert sum(calls) == len(words) // packing.JOINED
     odd = ["a", "", "b\t", " c", "", "", "Ġ", "d\n\n", "e"]
     assert encoder._new_words(odd) == ids_of([" " + word for word in odd])
+
+
+def test_remembered_words_take_little_memory():
+    encoder = packing.WordEncoder(packing.tokenizer_file())
+    batches = [pa.array([" ".join(f"w{n}" for n in range(a, a + 1000))]) for a in range(0, 100_000, 1000)]  # made-up words
+    arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        for texts in batches:
+            encoder.encode(texts)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 80 * 100_000
+
+
+def test_forgotten_and_long_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 20)
+    encoder, plain = packing.WordEncoder(packing.tokenizer_file()), Tokenizer.from_file(packing.tokenizer_file())
+    for turn in range(30):
+        texts = [" ".join(["often", "x" * 100, *(f"w{turn * k}é" for k in range(9))]), "", f"often {turn} often"]  # made-up texts
+        assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+        words = encoder.words.to_pylist()
+        assert "often" in words and "x" * 100 not in words and len(words) == len(set(words)) <= 2 * 20 + 12
